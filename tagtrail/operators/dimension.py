@@ -1,0 +1,24 @@
+"""Broadcasting a dimension only behind a size check.
+
+The airport table is small in practice, but nothing in the data model caps
+it.  ``broadcast_if_small`` counts at most ``max_rows + 1`` rows and adds a
+broadcast hint only when the table fits; a larger table falls back to a
+shuffle join, and adaptive query execution can still switch that join to a
+broadcast at run time from the measured size of the shuffled side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows above which a dimension is joined by shuffle instead of broadcast.
+# A four-column airport row is well under 200 bytes, so this bound keeps a
+# broadcast under about 100 MB.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(dim)`` when ``dim`` has at most ``max_rows`` rows, else ``dim`` unchanged."""
+    size = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if size <= max_rows else dim
