@@ -1,22 +1,7 @@
 """Jobs over a data folder: each takes a session and the folder and returns a DataFrame.
 
-Some jobs have a reference statement in SQL beside their code
-(``<job>.sql``), written for DuckDB over the same source tables registered
-as views under their names.  The tests run both and compare the rows.
+Several modules also hold reference statements in DuckDB SQL (constants
+ending in ``_SQL``) over the same source tables registered as views under
+their names.  They restate what a job returns without Spark, and the tests
+run both and compare the rows.
 """
-
-from __future__ import annotations
-
-from pathlib import Path
-
-_HERE = Path(__file__).parent
-
-
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have a reference statement."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
-
-
-def reference_sql(name: str) -> str:
-    """The reference statement of job ``name``."""
-    return (_HERE / f"{name}.sql").read_text()

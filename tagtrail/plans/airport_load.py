@@ -98,3 +98,108 @@ def load_airport_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = SnapshotTable(spark, f"{root}/quarantine", AIRPORT_REJECTS)
     load_into(table, inputs.airport_pages(spark, data_dir), quarantine)
     return table.read()
+
+
+# Reference statements in DuckDB SQL over the source tables registered as
+# views under their names; the tests compare them with the jobs above.
+
+# Pages in offset order with whether each ends the feed, the records of the
+# pages before the end, and the records' outcome.
+FEED_RECORDS_SQL = """
+pages AS (
+    SELECT page_offset, body,
+           NOT coalesce(json_valid(body) AND json_type(body) = 'OBJECT'
+                        AND json_type(body, '$.data') = 'ARRAY'
+                        AND json_array_length(body, '$.data') > 0, false) AS ends_feed
+    FROM airport_pages
+),
+kept_pages AS (
+    SELECT page_offset, body, CAST(json_array_length(body, '$.data') AS INTEGER) AS records FROM pages
+    WHERE page_offset < coalesce((SELECT min(page_offset) FROM pages WHERE ends_feed), 9223372036854775807)
+),
+positions AS (
+    SELECT page_offset, body, CAST(unnest(range(records)) AS INTEGER) AS pos FROM kept_pages
+),
+records AS (
+    SELECT page_offset, pos, json_extract(body, '$.data[' || pos || ']') AS rec FROM positions
+),
+flat AS (
+    SELECT page_offset, pos,
+           rec ->> '$.iata_code' AS iata_code,
+           rec ->> '$.airport_name' AS airport_name,
+           rec ->> '$.latitude' AS latitude,
+           CASE WHEN json_type(rec, '$.latitude') IS NULL OR json_type(rec, '$.latitude') = 'NULL' THEN 'none'
+                WHEN json_type(rec, '$.latitude') = 'VARCHAR' THEN 'string'
+                WHEN json_type(rec, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                ELSE lower(json_type(rec, '$.latitude')) END AS latitude_type,
+           rec ->> '$.longitude' AS longitude,
+           CASE WHEN json_type(rec, '$.longitude') IS NULL OR json_type(rec, '$.longitude') = 'NULL' THEN 'none'
+                WHEN json_type(rec, '$.longitude') = 'VARCHAR' THEN 'string'
+                WHEN json_type(rec, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                ELSE lower(json_type(rec, '$.longitude')) END AS longitude_type
+    FROM records
+),
+checked AS (
+    SELECT *,
+           coalesce(CASE latitude_type WHEN 'string' THEN length(latitude) > 0
+                                       WHEN 'number' THEN CAST(latitude AS DOUBLE) <> 0 END, false)
+           AND coalesce(CASE longitude_type WHEN 'string' THEN length(longitude) > 0
+                                            WHEN 'number' THEN CAST(longitude AS DOUBLE) <> 0 END, false) AS truthy,
+           CASE WHEN iata_code IS NULL THEN 'null_key'
+                WHEN (latitude_type <> 'number'
+                      AND NOT regexp_full_match(latitude, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*'))
+                  OR (longitude_type <> 'number'
+                      AND NOT regexp_full_match(longitude, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*'))
+                THEN 'bad_coordinate' END AS problem
+    FROM flat
+),
+valid_records AS (
+    SELECT page_offset, pos, iata_code, airport_name,
+           CAST(trim(latitude) AS DOUBLE) AS latitude, CAST(trim(longitude) AS DOUBLE) AS longitude
+    FROM checked WHERE truthy AND problem IS NULL
+),
+firsts AS (
+    SELECT iata_code, airport_name, latitude, longitude FROM valid_records
+    QUALIFY row_number() OVER (PARTITION BY iata_code ORDER BY page_offset, pos) = 1
+),
+new_codes AS (
+    SELECT f.* FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM airport_locations a WHERE a.iata_code = f.iata_code)
+),
+loaded AS (
+    SELECT iata_code, airport_name, latitude, longitude FROM airport_locations
+    UNION ALL SELECT iata_code, airport_name, latitude, longitude FROM new_codes
+)"""
+
+AIRPORT_PAGES_READ_SQL = f"WITH {FEED_RECORDS_SQL}\nSELECT page_offset, records FROM kept_pages"
+
+FLAT_AIRPORT_RECORDS_SQL = f"WITH {FEED_RECORDS_SQL}\nSELECT * FROM flat"
+
+VALID_AIRPORT_RECORDS_SQL = f"WITH {FEED_RECORDS_SQL}\nSELECT * FROM valid_records"
+
+REJECTED_AIRPORT_RECORDS_SQL = (
+    f"WITH {FEED_RECORDS_SQL}\nSELECT page_offset, pos, iata_code, problem AS reason FROM checked "
+    "WHERE truthy AND problem IS NOT NULL"
+)
+
+FIRST_AIRPORT_PER_CODE_SQL = f"WITH {FEED_RECORDS_SQL}\nSELECT * FROM firsts"
+
+NEW_AIRPORT_CODES_SQL = f"WITH {FEED_RECORDS_SQL}\nSELECT * FROM new_codes"
+
+LOADED_AIRPORT_LOCATIONS_SQL = f"WITH {FEED_RECORDS_SQL}\nSELECT * FROM loaded"
+
+AIRPORT_LOAD_COUNTS_SQL = f"""WITH {FEED_RECORDS_SQL}
+SELECT (SELECT count(*) FROM kept_pages) AS pages_read,
+       (SELECT min(page_offset) FROM pages WHERE ends_feed) AS end_page_offset,
+       (SELECT count(*) FROM checked) AS records,
+       (SELECT count(*) FROM checked WHERE NOT truthy) AS skipped,
+       (SELECT count(*) FROM checked WHERE truthy AND problem IS NOT NULL) AS rejected,
+       (SELECT count(*) FROM valid_records) AS valid,
+       (SELECT count(*) FROM firsts) AS codes,
+       (SELECT count(*) FROM new_codes) AS inserted"""
+
+CONFLICTING_AIRPORT_RECORDS_SQL = f"""WITH {FEED_RECORDS_SQL}
+SELECT iata_code, count(*) AS records,
+       count(DISTINCT (coalesce(airport_name, '<null>'), coalesce(CAST(latitude AS VARCHAR), '<null>'),
+                       coalesce(CAST(longitude AS VARCHAR), '<null>'))) AS versions
+FROM valid_records GROUP BY iata_code
+HAVING versions > 1"""

@@ -132,3 +132,126 @@ def topic_delayed_lost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_delayed_lost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delayed-or-lost rate per airport after the bag table has taken in the whole topic."""
     return reports.delayed_lost_rate(refreshed_bags(spark, data_dir))
+
+
+# Reference statements in DuckDB SQL over the source tables registered as
+# views under their names.  They restate each job's result independently of
+# the Spark code above, and the tests compare the two.
+
+_MESSAGE_FIELD_SQL = ("baggage_id", "passenger_id", "scanner_location", "airport_code", "date", "time", "flight_number", "status")
+_REQUIRED_FIELD_SQL = tuple(f for f in _MESSAGE_FIELD_SQL if f != "flight_number")
+
+# Every message row, its fields and its reject reason (null when valid).
+DECODED_MESSAGES_SQL = (
+    """
+texts AS (
+    SELECT seq, broker_ts, value, try(decode(value)) AS txt FROM scan_messages
+),
+objects AS (
+    SELECT seq, broker_ts, value,
+           CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt::JSON END AS j
+    FROM texts
+),
+fields AS (
+    SELECT seq, broker_ts, value, j,
+"""
+    + ",\n".join(f"           json_type(j, '$.{k}') AS t_{k}, j ->> '$.{k}' AS {k}" for k in _MESSAGE_FIELD_SQL)
+    + """
+    FROM objects
+),
+decoded AS (
+    SELECT seq, broker_ts, value,
+           CASE WHEN j IS NULL OR """
+    + " OR ".join(f"coalesce(t_{k} NOT IN ('VARCHAR', 'NULL'), false)" for k in _MESSAGE_FIELD_SQL)
+    + """ THEN 'malformed'
+                WHEN """
+    + " OR ".join(f"t_{k} IS NULL" for k in _REQUIRED_FIELD_SQL)
+    + """ THEN 'missing_field'
+                WHEN t_baggage_id = 'NULL' THEN 'null_key'
+                WHEN (date IS NOT NULL AND NOT coalesce(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                                        AND NOT starts_with(date, '0000')
+                                                        AND try_strptime(date, '%Y-%m-%d') IS NOT NULL, false))
+                  OR (time IS NOT NULL AND NOT regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'))
+                THEN 'bad_timestamp'
+           END AS reason,
+           baggage_id, passenger_id, scanner_location, airport_code, date, time,
+           CASE WHEN t_flight_number IS NULL THEN 'N/A' ELSE flight_number END AS flight_number,
+           status
+    FROM fields
+),
+valid AS (
+    SELECT DISTINCT seq, baggage_id, passenger_id, scanner_location, airport_code, CAST(date AS DATE) AS date, time,
+           flight_number, status
+    FROM decoded WHERE reason IS NULL
+),
+latest AS (
+    SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY baggage_id ORDER BY seq DESC) = 1
+),
+refreshed AS (
+    SELECT baggage_id, passenger_id, scanner_location, airport_code, date, time, flight_number, status, seq FROM latest
+    UNION ALL
+    SELECT s.baggage_id, s.passenger_id, s.scanner_location, s.airport_code, s.date, s.time, s.flight_number, s.status, s.seq
+    FROM bag_state s WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.baggage_id = s.baggage_id)
+)"""
+)
+
+_BAG_COLUMNS_SQL = "baggage_id, passenger_id, scanner_location, airport_code, date, time, flight_number, status, seq"
+
+
+def _rate_sql(bags: str) -> str:
+    return f"""
+SELECT airport_code,
+       count(*) AS total_baggage,
+       count(*) FILTER (WHERE status IN ('Delayed', 'Lost')) AS delayed_lost_baggage,
+       CAST(count(*) FILTER (WHERE status IN ('Delayed', 'Lost')) AS DOUBLE) * 100 / count(*) AS delayed_lost_percentage
+FROM {bags}
+GROUP BY airport_code
+ORDER BY delayed_lost_percentage DESC, airport_code ASC NULLS LAST"""
+
+
+DECODED_SCAN_MESSAGES_SQL = f"WITH {DECODED_MESSAGES_SQL}\nSELECT * FROM valid"
+
+REJECTED_SCAN_MESSAGES_SQL = f"WITH {DECODED_MESSAGES_SQL}\nSELECT DISTINCT seq, value, reason FROM decoded WHERE reason IS NOT NULL"
+
+SCAN_INGEST_COUNTS_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+per_message AS (SELECT DISTINCT seq, reason FROM decoded)
+SELECT 'input' AS outcome, (SELECT count(*) FROM scan_messages) AS messages
+UNION ALL SELECT 'distinct', (SELECT count(*) FROM per_message)
+UNION ALL SELECT 'valid', (SELECT count(*) FROM per_message WHERE reason IS NULL)
+UNION ALL SELECT r, (SELECT count(*) FROM per_message WHERE reason = r)
+FROM (VALUES ('malformed'), ('missing_field'), ('null_key'), ('bad_timestamp')) AS reasons(r)"""
+
+REBUILT_BAG_STATE_SQL = f"WITH {DECODED_MESSAGES_SQL}\nSELECT {_BAG_COLUMNS_SQL} FROM latest"
+
+REFRESHED_BAG_STATE_SQL = f"WITH {DECODED_MESSAGES_SQL}\nSELECT {_BAG_COLUMNS_SQL} FROM refreshed"
+
+BAG_STATE_AS_OF_SQL = (
+    "WITH "
+    + DECODED_MESSAGES_SQL.replace(
+        "FROM scan_messages", "FROM scan_messages WHERE broker_ts < TIMESTAMPTZ '2026-03-16 00:00:00+00'"
+    )
+    + f"\nSELECT {_BAG_COLUMNS_SQL} FROM refreshed"
+)
+
+BAG_STATE_CHANGES_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT l.baggage_id, s.baggage_id IS NULL AS is_new,
+       s.airport_code AS old_airport_code, l.airport_code AS new_airport_code,
+       s.status AS old_status, l.status AS new_status
+FROM latest l LEFT JOIN bag_state s ON s.baggage_id = l.baggage_id"""
+
+LATE_ARRIVING_SCANS_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+events AS (
+    SELECT baggage_id, seq,
+           CASE WHEN date IS NOT NULL AND time IS NOT NULL THEN strftime(date, '%Y-%m-%d') || ' ' || time END AS event
+    FROM valid
+),
+per_bag AS (
+    SELECT baggage_id, max(seq) AS last_seq, arg_max(event, seq) AS last_event, max(event) AS newest_event
+    FROM events GROUP BY baggage_id
+)
+SELECT baggage_id, last_seq, last_event, newest_event FROM per_bag
+WHERE last_event IS NOT NULL AND last_event < newest_event"""
+
+TOPIC_DELAYED_LOST_RATE_SQL = f"WITH {DECODED_MESSAGES_SQL}" + _rate_sql("latest")
+
+CURRENT_DELAYED_LOST_RATE_SQL = f"WITH {DECODED_MESSAGES_SQL}" + _rate_sql("refreshed")

@@ -174,3 +174,109 @@ def current_airport_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_located_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.locate_bags(bags.refreshed_bags(spark, data_dir), airport_load.loaded_airports(spark, data_dir))
+
+
+# Reference statements in DuckDB SQL over the source tables registered as
+# views under their names; the tests compare them with the jobs above.
+
+
+def _located_sql(bags: str, airports: str) -> str:
+    return f"""
+SELECT b.baggage_id, b.status, b.scanner_location, b.airport_code, b.flight_number, b.date, b.time,
+       a.airport_name, a.latitude, a.longitude
+FROM {bags} b JOIN {airports} a ON b.airport_code = a.iata_code
+WHERE a.airport_name IS NOT NULL"""
+
+
+def _status_sql(located: str) -> str:
+    return f"""
+SELECT status, count(*) AS bag_count FROM ({located}) l
+WHERE status IS NOT NULL GROUP BY status ORDER BY bag_count DESC, status"""
+
+
+def _rate_sql(bags: str) -> str:
+    return f"""
+SELECT airport_code,
+       count(*) AS total_baggage,
+       count(*) FILTER (WHERE status IN ('Delayed', 'Lost')) AS delayed_lost_baggage,
+       CAST(count(*) FILTER (WHERE status IN ('Delayed', 'Lost')) AS DOUBLE) * 100 / count(*) AS delayed_lost_percentage
+FROM {bags}
+GROUP BY airport_code
+ORDER BY delayed_lost_percentage DESC, airport_code ASC NULLS LAST"""
+
+
+def _summary_sql(located: str) -> str:
+    return f"""
+SELECT airport_code, any_value(latitude) AS latitude, any_value(longitude) AS longitude,
+       any_value(airport_name) AS airport_name, count(status) AS total_baggage
+FROM ({located}) l GROUP BY airport_code ORDER BY airport_code"""
+
+
+def _map_points_sql(bags: str, airports: str) -> str:
+    return f"""
+SELECT s.*, r.delayed_lost_percentage
+FROM ({_summary_sql(_located_sql(bags, airports))}) s
+LEFT JOIN ({_rate_sql(bags)}) r ON r.airport_code = s.airport_code
+ORDER BY s.airport_code"""
+
+
+def _hub(table: str) -> str:
+    return f"(SELECT * FROM {table} WHERE airport_code = '{HUB_AIRPORT}')"
+
+
+DELAYED_LOST_RATE_SQL = _rate_sql("bag_state")
+
+LOCATED_BAGS_SQL = _located_sql("bag_state", "airport_locations")
+
+STATUS_DISTRIBUTION_SQL = _status_sql(LOCATED_BAGS_SQL)
+
+AIRPORT_DISTRIBUTION_SQL = f"""
+SELECT airport_code, count(*) AS bag_count,
+       CAST(count(*) AS DOUBLE) * 100 / sum(count(*)) OVER () AS share_percentage
+FROM ({LOCATED_BAGS_SQL}) l GROUP BY airport_code ORDER BY bag_count DESC, airport_code"""
+
+AIRPORT_SUMMARY_SQL = _summary_sql(LOCATED_BAGS_SQL)
+
+AIRPORT_MAP_POINTS_SQL = _map_points_sql("bag_state", "airport_locations")
+
+AIRPORT_CHOICES_SQL = f"""
+SELECT 0 AS position, 'All' AS airport_code
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY airport_code) AS INTEGER), airport_code
+FROM (SELECT DISTINCT airport_code FROM ({LOCATED_BAGS_SQL}) l) c
+ORDER BY position"""
+
+UNLOCATED_AIRPORT_CODES_SQL = """
+SELECT b.airport_code,
+       CASE WHEN b.airport_code IS NULL THEN 'null_code'
+            WHEN a.iata_code IS NULL THEN 'unknown_code'
+            ELSE 'no_name' END AS reason,
+       count(*) AS bags
+FROM bag_state b LEFT JOIN airport_locations a ON a.iata_code = b.airport_code
+WHERE a.airport_name IS NULL
+GROUP BY ALL"""
+
+DELAYED_LOST_RATE_AT_HUB_SQL = _rate_sql(_hub("bag_state"))
+
+STATUS_DISTRIBUTION_AT_HUB_SQL = _status_sql(_located_sql(_hub("bag_state"), "airport_locations"))
+
+AIRPORT_MAP_POINTS_AT_HUB_SQL = _map_points_sql(_hub("bag_state"), "airport_locations")
+
+LOCATED_BAGS_AT_HUB_SQL = _located_sql(_hub("bag_state"), "airport_locations")
+
+
+def _current_sql(body: str) -> str:
+    return f"WITH {bags.DECODED_MESSAGES_SQL},{airport_load.FEED_RECORDS_SQL}\n{body}"
+
+
+CURRENT_STATUS_DISTRIBUTION_SQL = _current_sql(_status_sql(_located_sql("refreshed", "loaded")))
+
+CURRENT_AIRPORT_MAP_POINTS_SQL = _current_sql(_map_points_sql("refreshed", "loaded"))
+
+CURRENT_LOCATED_BAGS_SQL = _current_sql(_located_sql("refreshed", "loaded"))
+
+# The status counts a live dashboard shows once the whole topic is consumed:
+# refreshed bags against the stored airport table.
+REFRESHED_STATUS_DISTRIBUTION_SQL = (
+    f"WITH {bags.DECODED_MESSAGES_SQL}\n" + _status_sql(_located_sql("refreshed", "airport_locations"))
+)

@@ -25,3 +25,13 @@ def publish_scan_log(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{run_dir(spark, 'scan_topic')}/messages"
     publish_messages(encoded_scan_log(spark, data_dir), target)
     return spark.read.parquet(target)
+
+
+# Reference statement in DuckDB SQL over the source tables registered as
+# views under their names; the tests compare it with the job above.
+
+SCAN_DATE_TIME_SQL = """
+SELECT scan_id,
+       CAST(timezone('UTC', scan_ts) AS DATE) AS date,
+       strftime(timezone('UTC', scan_ts), '%H:%M:%S') AS time
+FROM scan_log"""
