@@ -44,9 +44,10 @@ def utc_time(ts: Column) -> Column:
     """UTC time of day of an instant as ``HH:mm:ss``, the fraction of a second dropped."""
     seconds = _epoch_seconds(ts).cast("long")
     of_day = F.pmod(seconds, F.lit(SECONDS_PER_DAY))
-    return F.format_string(
+    text = F.format_string(
         "%02d:%02d:%02d",
         (of_day / 3600).cast("int"),
         F.pmod((of_day / 60).cast("int"), F.lit(60)),
         F.pmod(of_day, F.lit(60)).cast("int"),
     )
+    return F.when(ts.isNotNull(), text)

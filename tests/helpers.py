@@ -49,17 +49,18 @@ def _norm(v):
     return v
 
 
-def normalized(rows) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+def normalized(rows, ordered: bool = False) -> list[tuple]:
+    out = [tuple(_norm(x) for x in r) for r in rows]
+    return out if ordered else sorted(out, key=repr)
 
 
-def rows_of(df: DataFrame) -> list[tuple]:
-    return normalized(df.collect())
+def rows_of(df: DataFrame, ordered: bool = False) -> list[tuple]:
+    return normalized(df.collect(), ordered)
 
 
-def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
+def duckdb_rows(data_dir: str, sql: str, ordered: bool = False) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in SOURCE_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    return normalized(con.execute(sql).fetchall())
+    return normalized(con.execute(sql).fetchall(), ordered)
