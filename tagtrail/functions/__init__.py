@@ -6,10 +6,20 @@ functions, so it runs inside whole-stage code generation on the executors.
 
 from tagtrail.functions.clock import is_calendar_date, is_clock_time, utc_date, utc_time
 from tagtrail.functions.coordinates import coordinate_kind, coordinate_text, is_decimal_text, is_truthy_coordinate
-from tagtrail.functions.json import field_kind, field_present, field_text, json_kind, strict_json_object
+from tagtrail.functions.json import (
+    exact_object,
+    field_kind,
+    field_present,
+    field_text,
+    json_kind,
+    object_fields,
+    parse_wrapped,
+    strict_json_object,
+)
 
 __all__ = [
     "coordinate_kind",
+    "exact_object",
     "coordinate_text",
     "field_kind",
     "field_present",
@@ -19,6 +29,8 @@ __all__ = [
     "is_decimal_text",
     "is_truthy_coordinate",
     "json_kind",
+    "object_fields",
+    "parse_wrapped",
     "strict_json_object",
     "utc_date",
     "utc_time",

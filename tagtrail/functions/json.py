@@ -1,11 +1,14 @@
 """Strict JSON decoding on top of Spark's VARIANT type.
 
 Spark's ``try_parse_json`` stops after the first JSON value and ignores any
-text that follows it, while a scan message must hold exactly one object with
+text that follows it, while a message must hold exactly one object with
 nothing but white space around it.  ``strict_json_object`` closes that gap
-without leaving the JVM: when a body ends in ``}``, dropping that last brace
-leaves an unterminated object if the object spans the whole body, but still
-parses when the object ended earlier and something else followed it.
+with a single parse and without leaving the JVM: it parses the text as the
+first element of a two-element array whose second element is a fixed
+marker.  An object followed by anything other than white space either
+breaks that array or shifts the marker out of second place, so the marker
+comes back intact only when the object spans the whole text.  A valid
+message never raises a parse error on this path; only rejects do.
 """
 
 from __future__ import annotations
@@ -16,9 +19,29 @@ from pyspark.sql import functions as F
 # White space that JSON allows around a value (RFC 8259, section 2).
 JSON_WHITESPACE = " \t\n\r"
 
+# Second array element placed after the text; it must come back unchanged.
+END_MARKER = "tagtrail:end-of-text"
 
-def _trim_json_whitespace(text: Column) -> Column:
-    return F.btrim(text, F.lit(JSON_WHITESPACE))
+
+def parse_wrapped(text: Column) -> Column:
+    """Parse ``[text, marker]`` as VARIANT: the single parse behind ``exact_object``.
+
+    Select it into a column of its own, then apply ``exact_object`` in a
+    later projection, so the parse runs once per row.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
+
+
+def exact_object(wrapped: Column, text: Column) -> Column:
+    """The object of ``parse_wrapped(text)`` when ``text`` is exactly one JSON object, else null."""
+    body = F.btrim(text, F.lit(JSON_WHITESPACE))
+    exact = (
+        body.startswith("{")
+        & body.endswith("}")
+        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARKER))
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    )
+    return F.when(exact, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def strict_json_object(text: Column) -> Column:
@@ -27,18 +50,21 @@ def strict_json_object(text: Column) -> Column:
     Null is returned for invalid JSON, for any top-level value that is not an
     object (arrays, ``null``, strings, numbers), for empty or blank text and
     for text that continues after the closing brace.  Duplicate keys are also
-    rejected, which is how Spark's variant builder treats them.
+    rejected, which is how Spark's variant builder treats them.  This form
+    repeats the parse inside one expression; hot paths select
+    ``parse_wrapped`` first and apply ``exact_object`` to that column.
     """
-    body = _trim_json_whitespace(text)
-    parsed = F.try_parse_json(text)
-    without_last = body.substr(F.lit(1), F.length(body) - F.lit(1))
-    exact = (
-        parsed.isNotNull()
-        & body.startswith("{")
-        & body.endswith("}")
-        & F.try_parse_json(without_last).isNull()
-    )
-    return F.when(exact, parsed)
+    return exact_object(parse_wrapped(text), text)
+
+
+def object_fields(obj: Column, keys: tuple[str, ...] | list[str]) -> Column:
+    """A struct with one VARIANT field per key, taken from the object in one pass.
+
+    A key the object lacks gives a SQL null field; a key holding JSON null
+    gives a VARIANT null, whose kind is VOID.
+    """
+    struct_type = "struct<" + ",".join(f"{k}:variant" for k in keys) + ">"
+    return F.try_variant_get(obj, "$", struct_type)
 
 
 def json_kind(value: Column) -> Column:

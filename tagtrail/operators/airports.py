@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.coordinates import coordinate_kind, coordinate_text, is_decimal_text, is_truthy_coordinate
-from tagtrail.functions.json import field_kind, field_text, strict_json_object
+from tagtrail.functions.json import exact_object, field_kind, field_text, parse_wrapped
 from tagtrail.schemas import AIRPORT_COLUMNS
 
 NULL_KEY = "null_key"
@@ -26,8 +26,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     Output: ``page_offset``, ``data`` (ARRAY<VARIANT> or null) and ``ends_feed``.
     """
-    obj = strict_json_object(F.col("body"))
-    parsed = pages.select("page_offset", obj.alias("_obj"))
+    wrapped = pages.select("page_offset", "body", parse_wrapped(F.col("body")).alias("_wrapped"))
+    parsed = wrapped.select("page_offset", exact_object(F.col("_wrapped"), F.col("body")).alias("_obj"))
     data_kind = field_kind(F.col("_obj"), "data")
     data = F.when(
         data_kind.startswith("ARRAY"),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.clock import is_clock_time, parse_calendar_date, utc_date, utc_time
-from tagtrail.functions.json import field_kind, field_text, strict_json_object
+from tagtrail.functions.json import exact_object, json_kind, object_fields, parse_wrapped
 from tagtrail.schemas import BAG_COLUMNS, MESSAGE_FIELDS, REQUIRED_MESSAGE_FIELDS, SCAN_COLUMNS
 
 # Rejection reasons, in the order they are tested: the first that applies wins.
@@ -48,18 +48,18 @@ def decode_scans(raw: DataFrame) -> DataFrame:
     de-duplicate on ``seq`` where the de-duplication is cheapest for them.
     """
     text = F.col("value").cast("string")
-    parsed = raw.select(
-        "seq",
-        "value",
-        F.when(F.is_valid_utf8(text), strict_json_object(text)).alias("_obj"),
-    )
+    # The parse sits in a projection of its own and every later test reads
+    # its result, so each message is parsed once.
+    wrapped = raw.select("seq", "value", F.when(F.is_valid_utf8(text), parse_wrapped(text)).alias("_wrapped"))
+    parsed = wrapped.select("seq", "value", exact_object(F.col("_wrapped"), text).alias("_obj"))
     obj = F.col("_obj")
-    kinds = parsed.select(
+    fields = parsed.select("seq", "value", "_obj", object_fields(obj, MESSAGE_FIELDS).alias("_f"))
+    kinds = fields.select(
         "seq",
         "value",
         "_obj",
-        *[field_kind(obj, k).alias(f"_kind_{k}") for k in MESSAGE_FIELDS],
-        *[field_text(obj, k).alias(f"_text_{k}") for k in MESSAGE_FIELDS],
+        *[json_kind(F.col(f"_f.{k}")).alias(f"_kind_{k}") for k in MESSAGE_FIELDS],
+        *[F.col(f"_f.{k}").cast("string").alias(f"_text_{k}") for k in MESSAGE_FIELDS],
     )
 
     def kind(k: str) -> Column:
@@ -98,14 +98,28 @@ def decode_scans(raw: DataFrame) -> DataFrame:
     )
 
 
+def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """The ``columns`` of the rows of ``df`` where ``condition`` holds.
+
+    Equivalent to ``df.filter(condition).select(columns)``, written as an
+    ``inline`` of a zero-or-one element array.  A filter would be pushed by
+    the optimizer below the projection that parses each message, with every
+    reference to the parsed value replaced by its definition, so each
+    message would be parsed once per field test.  A generator keeps the
+    projection below it intact, so every message is parsed once.
+    """
+    kept = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(F.inline(kept))
+
+
 def valid_scans(decoded: DataFrame) -> DataFrame:
     """Typed scans of the accepted messages, one row per input row."""
-    return decoded.filter(F.col("reason").isNull()).select(*SCAN_COLUMNS)
+    return rows_where(decoded, F.col("reason").isNull(), list(SCAN_COLUMNS))
 
 
 def rejected_scans(decoded: DataFrame) -> DataFrame:
     """Rejected messages with their bytes unchanged and the reason, one row per input row."""
-    return decoded.filter(F.col("reason").isNotNull()).select("seq", "value", "reason")
+    return rows_where(decoded, F.col("reason").isNotNull(), ["seq", "value", "reason"])
 
 
 def one_row_per_message(df: DataFrame) -> DataFrame:

@@ -17,7 +17,21 @@ from tagtrail.sources.tables import read_parquet_table, table_path
 
 
 def scan_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_scan_messages(spark, table_path(data_dir, "scan_messages"))
+    """The landed topic, spread over every core when it arrives in fewer splits than cores.
+
+    Decoding is the CPU-heavy step of every scan job.  A topic landed as a
+    few large files yields fewer scan tasks than there are cores, so the
+    rows are dealt round-robin across all of them first; a topic landed as
+    many files already has more splits than cores and is left as it is.
+    """
+    return spread_over_cores(read_scan_messages(spark, table_path(data_dir, "scan_messages")))
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def scan_log(spark: SparkSession, data_dir: str) -> DataFrame:
