@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.coordinates import coordinate_kind, coordinate_text, is_decimal_text, is_truthy_coordinate
 from tagtrail.functions.json import exact_object, field_kind, field_text, parse_wrapped
+from tagtrail.operators.rows import rows_where
 from tagtrail.schemas import AIRPORT_COLUMNS
 
 NULL_KEY = "null_key"
@@ -68,8 +69,11 @@ def flatten_airports(parsed: DataFrame) -> DataFrame:
     (absent or null) and the value is the string unchanged or the number in
     decimal, so the truthiness rule can tell ``"0"`` from ``0``.
     """
+    # The generator takes an expression rather than the bare column, so the
+    # optimizer does not add a non-empty-array filter that it would push
+    # below the page parse.
     records = pages_before_end(parsed).select(
-        "page_offset", F.posexplode("data").alias("pos", "_rec")
+        "page_offset", F.posexplode(F.when(~F.col("ends_feed"), F.col("data"))).alias("pos", "_rec")
     )
     rec = F.col("_rec")
     return records.select(
@@ -117,7 +121,12 @@ def classify_airports(records: DataFrame) -> DataFrame:
 
 def valid_airports(records: DataFrame) -> DataFrame:
     """Records with two truthy, readable coordinates, as doubles; no range check."""
-    return classify_airports(records).filter(F.col("outcome") == "valid").select(
+    kept = rows_where(
+        classify_airports(records),
+        F.col("outcome") == "valid",
+        ["page_offset", "pos", "iata_code", "airport_name", "latitude", "longitude"],
+    )
+    return kept.select(
         "page_offset",
         "pos",
         "iata_code",
@@ -129,8 +138,8 @@ def valid_airports(records: DataFrame) -> DataFrame:
 
 def rejected_airports(records: DataFrame) -> DataFrame:
     """Records that pass the truthiness test but cannot be stored, with the first reason that applies."""
-    return classify_airports(records).filter(F.col("outcome") == "rejected").select(
-        "page_offset", "pos", "iata_code", "reason"
+    return rows_where(
+        classify_airports(records), F.col("outcome") == "rejected", ["page_offset", "pos", "iata_code", "reason"]
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.clock import is_clock_time, parse_calendar_date, utc_date, utc_time
 from tagtrail.functions.json import exact_object, json_kind, object_fields, parse_wrapped
+from tagtrail.operators.rows import rows_where
 from tagtrail.schemas import BAG_COLUMNS, MESSAGE_FIELDS, REQUIRED_MESSAGE_FIELDS, SCAN_COLUMNS
 
 # Rejection reasons, in the order they are tested: the first that applies wins.
@@ -98,20 +99,6 @@ def decode_scans(raw: DataFrame) -> DataFrame:
     )
 
 
-def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
-    """The ``columns`` of the rows of ``df`` where ``condition`` holds.
-
-    Equivalent to ``df.filter(condition).select(columns)``, written as an
-    ``inline`` of a zero-or-one element array.  A filter would be pushed by
-    the optimizer below the projection that parses each message, with every
-    reference to the parsed value replaced by its definition, so each
-    message would be parsed once per field test.  A generator keeps the
-    projection below it intact, so every message is parsed once.
-    """
-    kept = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
-    return df.select(F.inline(kept))
-
-
 def valid_scans(decoded: DataFrame) -> DataFrame:
     """Typed scans of the accepted messages, one row per input row."""
     return rows_where(decoded, F.col("reason").isNull(), list(SCAN_COLUMNS))

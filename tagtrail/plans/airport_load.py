@@ -8,13 +8,17 @@ are never updated, so a second load of the same feed adds nothing.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail.operators import airports
 from tagtrail.plans import inputs
 from tagtrail.schemas import AIRPORT_REJECTS, AIRPORTS
 from tagtrail.session import run_dir
-from tagtrail.sources.tables import SnapshotTable
+from tagtrail.sources.tables import SnapshotTable, with_load_metrics
+
+log = logging.getLogger(__name__)
 
 
 def parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +86,14 @@ def load_into(table: SnapshotTable, pages: DataFrame, quarantine: SnapshotTable
     records read is reported by ``airport_load_counts``.
     """
     table.ensure()
-    records = airports.flatten_airports(airports.parse_pages(pages))
+    records, read = with_load_metrics(airports.flatten_airports(airports.parse_pages(pages)), "airport_records")
     if quarantine is not None:
         quarantine.write(airports.rejected_airports(records))
     stored = table.read()
     incoming = airports.first_per_airport(airports.valid_airports(records))
-    return table.write(airports.load_airports(stored, incoming))
+    version = table.write(airports.load_airports(stored, incoming))
+    log.info("airport load read %s records and published version %s", read.get.get("rows"), version)
+    return version
 
 
 def load_airport_locations(spark: SparkSession, data_dir: str) -> DataFrame:

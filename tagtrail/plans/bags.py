@@ -59,18 +59,23 @@ def scan_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     partial aggregate collapses copies before the shuffle.  All seven
     outcomes are produced by one aggregate and an unpivot, zeros included.
     """
+    # Copies of a message share its reason, so the largest reason code per
+    # seq is the message's own; integer codes keep both aggregates hashed.
+    code = F.lit(0)
+    for i, name in enumerate(scans.REJECT_REASONS, start=1):
+        code = F.when(F.col("reason") == name, F.lit(i)).otherwise(code)
     per_message = (
         _decoded(spark, data_dir)
-        .select("seq", "reason")
+        .select("seq", code.alias("reason_code"))
         .groupBy("seq")
-        .agg(F.count(F.lit(1)).alias("copies"), F.any_value("reason").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.max("reason_code").alias("reason_code"))
     )
-    reason = F.col("reason")
+    reason_code = F.col("reason_code")
     totals = per_message.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("input"),
         F.count(F.lit(1)).alias("distinct"),
-        F.count_if(reason.isNull()).alias("valid"),
-        *[F.count_if(reason == r).alias(r) for r in scans.REJECT_REASONS],
+        F.count_if(reason_code == 0).alias("valid"),
+        *[F.count_if(reason_code == i).alias(r) for i, r in enumerate(scans.REJECT_REASONS, start=1)],
     )
     return totals.unpivot([], list(INGEST_OUTCOMES), "outcome", "messages").select(
         "outcome", F.col("messages").cast("long").alias("messages")

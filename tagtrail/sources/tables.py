@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SNAPSHOT_PREFIX = "snapshot-"
@@ -35,6 +36,23 @@ def read_parquet_table(spark: SparkSession, path: str, schema: StructType | None
     return reader.parquet(path)
 
 
+def query(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run Spark SQL over DataFrames registered as temporary views under the given names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def with_load_metrics(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Count the rows of a load as they flow through its first action.
+
+    The count is read from ``observation.get["rows"]`` once that action has
+    run; it costs no extra pass over the data.
+    """
+    observation = Observation(name)
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a source table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
