@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail.schemas import AIRPORTS, BAGS, SCAN_LOG
 from tagtrail.sources.airport_feed import read_airport_pages
-from tagtrail.sources.scan_topic import read_scan_messages
+from tagtrail.sources.scan_topic import read_scan_messages, spread_over_cores
 from tagtrail.sources.tables import read_parquet_table, table_path
 
 
@@ -27,13 +27,6 @@ def scan_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(read_scan_messages(spark, table_path(data_dir, "scan_messages")))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def scan_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_table(spark, table_path(data_dir, "scan_log"), SCAN_LOG)
 

@@ -63,8 +63,13 @@ def ingest_scan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def bag_state_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed-bag stream over the whole topic, reduced to the last row emitted per bag."""
     root = run_dir(spark, "bag_updates")
+    # The landed topic is a few large files: spread each batch over the cores.
     query = start_bag_updates(
-        _scan_stream(spark, data_dir), f"{root}/updates", f"{root}/checkpoint", trigger=CATCH_UP
+        _scan_stream(spark, data_dir),
+        f"{root}/updates",
+        f"{root}/checkpoint",
+        trigger=CATCH_UP,
+        spread_to=spark.sparkContext.defaultParallelism,
     )
     query.awaitTermination()
     return latest_emitted(spark.read.parquet(f"{root}/updates"))

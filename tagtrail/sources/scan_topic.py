@@ -40,6 +40,20 @@ def read_scan_messages(spark: SparkSession, path: str, fmt: str = "parquet", **o
     )
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Deal the rows of a batch round-robin over every core when it has fewer partitions than cores.
+
+    Decoding messages is CPU-bound, and a topic landed as a few large files,
+    or a micro-batch from a topic with few partitions, would otherwise leave
+    most cores idle.  Inputs that already have a partition per core are
+    returned unchanged, so large inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _file_stream(spark: SparkSession, path: str, schema, fmt: str, options: dict[str, str]) -> DataFrame:
     reader = spark.readStream.schema(schema).format(fmt)
     if path.endswith(f".{fmt}") and "pathGlobFilter" not in options:

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtrail.operators import scans
+from tagtrail.sources.scan_topic import spread_over_cores
 from tagtrail.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,7 @@ def apply_scan_batch(
     if batch.isEmpty():
         log.info("scan batch %s is empty; skipped", batch_id)
         return None
-    decoded = scans.decode_scans(batch).persist()
+    decoded = scans.decode_scans(spread_over_cores(batch)).persist()
     try:
         if quarantine_root is not None:
             rejected = scans.one_row_per_message(scans.rejected_scans(decoded))
@@ -107,24 +108,30 @@ def start_ingest(
     return writer.start()
 
 
-def bag_updates(raw: DataFrame) -> DataFrame:
+def bag_updates(raw: DataFrame, spread_to: int | None = None) -> DataFrame:
     """Streaming frame of changed bags: per batch, the current row of every bag it touched.
 
     Run it in ``update`` output mode.  State holds one row per bag and never
     expires, because bags are never deleted and late scans are always
-    applied; at scale, use the RocksDB state store.
+    applied; at scale, use the RocksDB state store.  ``spread_to`` deals the
+    raw rows over that many partitions before decoding, for sources that
+    deliver few large partitions (landed files).
     """
+    if spread_to:
+        raw = raw.repartition(spread_to)
     return scans.latest_per_bag(scans.valid_scans(scans.decode_scans(raw)))
 
 
-def start_bag_updates(raw: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_bag_updates(
+    raw: DataFrame, target: str, checkpoint: str, trigger: dict | None = None, spread_to: int | None = None
+) -> StreamingQuery:
     """Write each batch's changed bags to ``target/batch=<id>`` (overwritten on replay)."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     return (
-        bag_updates(raw)
+        bag_updates(raw, spread_to)
         .writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
