@@ -207,3 +207,32 @@ def unlocated_airport_codes(bags: DataFrame, airports: DataFrame) -> DataFrame:
         joined.select("airport_code", reason.alias("reason"), F.col("bags").cast("long").alias("bags"))
         .filter(F.col("reason").isNotNull())
     )
+
+
+def delayed_lost_rate_by(bags: DataFrame, key: str) -> DataFrame:
+    """The delayed-or-lost rate grouped by any bag column (a flight, a scanner), worst first.
+
+    Same counting as the airport report: every bag counts once in the group
+    of its current row, null keys form their own group.
+    """
+    bad = F.col("status").isin(*DELAYED_OR_LOST)
+    agg = bags.groupBy(key).agg(
+        F.count(F.lit(1)).alias("total_baggage"),
+        F.count_if(bad).alias("delayed_lost_baggage"),
+    )
+    return agg.withColumn(
+        "delayed_lost_percentage",
+        F.col("delayed_lost_baggage").cast("double") * F.lit(100.0) / F.col("total_baggage").cast("double"),
+    ).orderBy(F.desc("delayed_lost_percentage"), F.asc_nulls_last(key))
+
+
+def airport_status_counts_from(located: DataFrame) -> DataFrame:
+    """Located bags per (airport, status), null status kept, by airport then most frequent status."""
+    return located.select("airport_code", "status", F.col("bags").cast("long").alias("bag_count")).orderBy(
+        "airport_code", F.desc("bag_count"), F.asc_nulls_last("status")
+    )
+
+
+def airport_status_counts(bags: DataFrame, airports: DataFrame) -> DataFrame:
+    """Located bags per airport and status: the stacked-bar view of every located airport."""
+    return airport_status_counts_from(located_status_counts(bag_status_counts(bags), airports))

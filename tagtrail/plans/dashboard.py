@@ -132,6 +132,16 @@ def unlocated_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unlocated_airport_codes(inputs.bag_state(spark, data_dir), inputs.airport_locations(spark, data_dir))
 
 
+def flight_delayed_lost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flight number: bags, delayed-or-lost bags and their percentage, worst first."""
+    return reports.delayed_lost_rate_by(inputs.bag_state(spark, data_dir), "flight_number")
+
+
+def airport_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located bags per airport and status."""
+    return reports.airport_status_counts(inputs.bag_state(spark, data_dir), inputs.airport_locations(spark, data_dir))
+
+
 # The same reports for one selected airport, the hub.
 
 
@@ -280,3 +290,17 @@ CURRENT_LOCATED_BAGS_SQL = _current_sql(_located_sql("refreshed", "loaded"))
 REFRESHED_STATUS_DISTRIBUTION_SQL = (
     f"WITH {bags.DECODED_MESSAGES_SQL}\n" + _status_sql(_located_sql("refreshed", "airport_locations"))
 )
+
+FLIGHT_DELAYED_LOST_RATE_SQL = """
+SELECT flight_number,
+       count(*) AS total_baggage,
+       count(*) FILTER (WHERE status IN ('Delayed', 'Lost')) AS delayed_lost_baggage,
+       CAST(count(*) FILTER (WHERE status IN ('Delayed', 'Lost')) AS DOUBLE) * 100 / count(*) AS delayed_lost_percentage
+FROM bag_state
+GROUP BY flight_number
+ORDER BY delayed_lost_percentage DESC, flight_number ASC NULLS LAST"""
+
+AIRPORT_STATUS_COUNTS_SQL = f"""
+SELECT airport_code, status, count(*) AS bag_count FROM ({LOCATED_BAGS_SQL}) l
+GROUP BY airport_code, status
+ORDER BY airport_code, bag_count DESC, status ASC NULLS LAST"""

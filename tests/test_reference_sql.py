@@ -31,6 +31,8 @@ PAIRS = {
     "airport_map_points": (dashboard.airport_map_points, dashboard.AIRPORT_MAP_POINTS_SQL),
     "airport_choices": (dashboard.airport_choices, dashboard.AIRPORT_CHOICES_SQL),
     "unlocated_airport_codes": (dashboard.unlocated_airport_codes, dashboard.UNLOCATED_AIRPORT_CODES_SQL),
+    "flight_delayed_lost_rate": (dashboard.flight_delayed_lost_rate, dashboard.FLIGHT_DELAYED_LOST_RATE_SQL),
+    "airport_status_counts": (dashboard.airport_status_counts, dashboard.AIRPORT_STATUS_COUNTS_SQL),
     "delayed_lost_rate_at_hub": (dashboard.delayed_lost_rate_at_hub, dashboard.DELAYED_LOST_RATE_AT_HUB_SQL),
     "status_distribution_at_hub": (dashboard.status_distribution_at_hub, dashboard.STATUS_DISTRIBUTION_AT_HUB_SQL),
     "airport_map_points_at_hub": (dashboard.airport_map_points_at_hub, dashboard.AIRPORT_MAP_POINTS_AT_HUB_SQL),
@@ -58,7 +60,7 @@ ORDERED = {
     "delayed_lost_rate", "status_distribution", "airport_distribution", "airport_summary", "airport_map_points",
     "airport_choices", "delayed_lost_rate_at_hub", "status_distribution_at_hub", "topic_delayed_lost_rate",
     "current_delayed_lost_rate", "current_status_distribution", "current_airport_map_points",
-    "live_delayed_lost_rate", "live_status_distribution",
+    "live_delayed_lost_rate", "live_status_distribution", "flight_delayed_lost_rate", "airport_status_counts",
 }
 
 
