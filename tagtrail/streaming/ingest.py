@@ -9,7 +9,9 @@ trigger (30 seconds by default), takes the new messages as one micro-batch:
    batch replaces its own rows instead of adding copies;
 3. the bag table's current snapshot is upserted with the batch's valid
    scans (each bag's last-arrived scan replaces its whole row) and the
-   result is published as the next snapshot, in one commit;
+   result is published as the next snapshot, in one commit.  A batch that
+   touches a bounded number of bags is broadcast against the table, so the
+   table itself is never shuffled;
 4. optional ``on_commit`` callbacks recompute reports from that snapshot.
 
 Progress is kept in a checkpoint, so a restart resumes after the last
@@ -68,7 +70,7 @@ def apply_scan_batch(
         if quarantine_root is not None:
             rejected = scans.one_row_per_message(scans.rejected_scans(decoded))
             rejected.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
-        version = table.write(scans.upsert_bags(table.read(), scans.valid_scans(decoded)))
+        version = table.write(scans.upsert_batch(table.read(), scans.valid_scans(decoded)))
     finally:
         decoded.unpersist()
     log.info("scan batch %s published bag table version %s", batch_id, version)
