@@ -91,7 +91,8 @@ def publish_scan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_delayed_lost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate report recomputed after every ingest batch; returns the last one published."""
     root = run_dir(spark, "live_rate")
-    rates = SnapshotTable(spark, f"{root}/report", _schema_of(spark, reports.delayed_lost_rate, inputs.bag_state(spark, data_dir)))
+    schema = _schema_of(reports.delayed_lost_rate, inputs.bag_state(spark, data_dir))
+    rates = SnapshotTable(spark, f"{root}/report", schema)
     run_ingest(spark, data_dir, root, on_commit=[report_publisher(rates, reports.delayed_lost_rate)])
     return reports.worst_airports_first(rates.read())
 
@@ -104,11 +105,11 @@ def live_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     def report(bags: DataFrame) -> DataFrame:
         return reports.status_distribution(bags, airports)
 
-    counts = SnapshotTable(spark, f"{root}/report", _schema_of(spark, report, inputs.bag_state(spark, data_dir)))
+    counts = SnapshotTable(spark, f"{root}/report", _schema_of(report, inputs.bag_state(spark, data_dir)))
     run_ingest(spark, data_dir, root, on_commit=[report_publisher(counts, report)])
     return counts.read().orderBy("bag_count", "status", ascending=[False, True])
 
 
-def _schema_of(spark: SparkSession, report, sample: DataFrame):
+def _schema_of(report, sample: DataFrame):
     # The report's output schema, taken from its plan.
     return report(sample).schema

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from tagtrail.sources.tables import SnapshotTable
 from tagtrail.streaming.ingest import OnCommit
@@ -25,7 +24,3 @@ def report_publisher(target: SnapshotTable, report: Callable[[DataFrame], DataFr
         target.write(report(bags))
 
     return publish
-
-
-def report_table(spark, root: str, schema: StructType) -> SnapshotTable:
-    return SnapshotTable(spark, root, schema)
