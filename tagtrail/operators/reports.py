@@ -175,13 +175,15 @@ def airport_map_points(bags: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def airport_choices_from_counts(located: DataFrame) -> DataFrame:
-    codes = located.select("airport_code").distinct()
-    # One row per located airport: bounded by the airport table.
-    numbered = codes.select(
-        F.row_number().over(Window.orderBy("airport_code")).cast("int").alias("position"), "airport_code"
+    codes = located.select(F.lit(1).alias("_group"), "airport_code").distinct()
+    everything = located.sparkSession.createDataFrame([(0, ALL_AIRPORTS)], "_group INT, airport_code STRING")
+    # One row per located airport plus 'All': bounded by the airport table,
+    # so numbering them in one ordered window is cheap.
+    numbered = everything.unionByName(codes).select(
+        (F.row_number().over(Window.orderBy("_group", "airport_code")) - 1).cast("int").alias("position"),
+        "airport_code",
     )
-    everything = located.sparkSession.createDataFrame([(0, ALL_AIRPORTS)], "position INT, airport_code STRING")
-    return everything.unionByName(numbered).orderBy("position")
+    return numbered.orderBy("position")
 
 
 def airport_choices(bags: DataFrame, airports: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ class Dashboard:
     """Every report of the dashboard for one airport selection."""
 
     selection: str
+    bag_counts: DataFrame
     located_bags: DataFrame
     delayed_lost_rate: DataFrame
     status_distribution: DataFrame
@@ -33,6 +34,10 @@ class Dashboard:
     airport_distribution: DataFrame
     airport_choices: DataFrame
 
+    def release(self) -> None:
+        """Drop the cached bag counts once the reports have been read."""
+        self.bag_counts.unpersist()
+
     def as_rows(self) -> DataFrame:
         """All reports in one frame: ``report``, ``selection`` and each row as JSON text."""
         parts = [
@@ -62,7 +67,8 @@ def build_dashboard(bag_rows: DataFrame, airport_rows: DataFrame, selection: str
 
     The bag table is aggregated once into bags per (airport, status), which
     is cached because every aggregate report reads it; the rest works on
-    that small frame.  The detail rows are the only row-level join.
+    that small frame.  The detail rows are the only row-level join.  Call
+    ``release`` when the reports have been read.
     """
     counts = reports.bag_status_counts(bag_rows).cache()
     located_counts = reports.located_status_counts(counts, airport_rows)
@@ -71,6 +77,7 @@ def build_dashboard(bag_rows: DataFrame, airport_rows: DataFrame, selection: str
     rates = reports.delayed_lost_rate_from_counts(selected_counts)
     return Dashboard(
         selection=selection,
+        bag_counts=counts,
         located_bags=reports.locate_bags(reports.for_airport(bag_rows, selection), airport_rows),
         delayed_lost_rate=rates,
         status_distribution=reports.status_distribution_from_counts(selected_located),
