@@ -12,7 +12,7 @@ def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFram
     Equivalent to ``df.filter(condition).select(columns)``, written as an
     ``inline`` of a zero-or-one element array.  A filter would be pushed by
     the optimizer below the projection that parses each message, with every
-    reference to the parsed value replaced by its definition, so each
+    use of the parsed value replaced by its definition, so each
     message would be parsed once per field test.  A generator keeps the
     projection below it intact, so every row is parsed once.
     """

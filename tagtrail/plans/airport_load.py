@@ -106,7 +106,7 @@ def load_airport_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-# Reference statements in DuckDB SQL over the source tables registered as
+# Restatements in DuckDB SQL over the source tables registered as
 # views under their names; the tests compare them with the jobs above.
 
 # Pages in offset order with whether each ends the feed, the records of the

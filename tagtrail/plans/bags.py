@@ -139,7 +139,7 @@ def current_delayed_lost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delayed_lost_rate(refreshed_bags(spark, data_dir))
 
 
-# Reference statements in DuckDB SQL over the source tables registered as
+# Restatements in DuckDB SQL over the source tables registered as
 # views under their names.  They restate each job's result independently of
 # the Spark code above, and the tests compare the two.
 

@@ -193,7 +193,7 @@ def current_located_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.locate_bags(bags.refreshed_bags(spark, data_dir), airport_load.loaded_airports(spark, data_dir))
 
 
-# Reference statements in DuckDB SQL over the source tables registered as
+# Restatements in DuckDB SQL over the source tables registered as
 # views under their names; the tests compare them with the jobs above.
 
 

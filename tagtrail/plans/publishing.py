@@ -27,7 +27,7 @@ def publish_scan_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-# Reference statement in DuckDB SQL over the source tables registered as
+# Restatement in DuckDB SQL over the source tables registered as
 # views under their names; the tests compare it with the job above.
 
 SCAN_DATE_TIME_SQL = """

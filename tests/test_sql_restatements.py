@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB running it."""
+"""Every job with a SQL restatement returns the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from helpers import duckdb_rows, rows_of
 
 from tagtrail.plans import airport_load, bags, dashboard, publishing, streams
 
-# (job, reference statement) pairs; the streaming jobs are compared with the
+# (job, SQL restatement) pairs; the streaming jobs are compared with the
 # batch result their stream must converge to.
 PAIRS = {
     "read_airport_pages": (airport_load.read_airport_pages, airport_load.AIRPORT_PAGES_READ_SQL),
@@ -65,7 +65,7 @@ ORDERED = {
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference_sql(spark, test_data_root, name):
+def test_job_matches_its_sql_restatement(spark, test_data_root, name):
     # The small copy of the tables with nulls, repeated rows and repeated keys.
     data_dir = f"{test_data_root}/odd"
     job, sql = PAIRS[name]
