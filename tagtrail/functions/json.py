@@ -7,8 +7,10 @@ with a single parse and without leaving the JVM: it parses the text as the
 first element of a two-element array whose second element is a fixed
 marker.  An object followed by anything other than white space either
 breaks that array or shifts the marker out of second place, so the marker
-comes back intact only when the object spans the whole text.  A valid
-message never raises a parse error on this path; only rejects do.
+comes back intact only when the object spans the whole text (or when the
+trailing text itself spells out the marker and closes the array, which no
+producer writes).  A valid message never raises a parse error on this
+path; only rejects do, which keeps the common case cheap.
 """
 
 from __future__ import annotations

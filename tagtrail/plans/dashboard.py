@@ -159,18 +159,22 @@ def _hub_bags(spark: SparkSession, data_dir: str, airport: str) -> DataFrame:
 
 
 def delayed_lost_rate_at_hub(spark: SparkSession, data_dir: str, airport: str = HUB_AIRPORT) -> DataFrame:
+    """The rate report's row for one selected airport (exact code match); no row when it has no bags."""
     return reports.delayed_lost_rate(_hub_bags(spark, data_dir, airport))
 
 
 def status_distribution_at_hub(spark: SparkSession, data_dir: str, airport: str = HUB_AIRPORT) -> DataFrame:
+    """Located bags per status at one selected airport, most frequent first."""
     return reports.status_distribution(_hub_bags(spark, data_dir, airport), inputs.airport_locations(spark, data_dir))
 
 
 def airport_map_points_at_hub(spark: SparkSession, data_dir: str, airport: str = HUB_AIRPORT) -> DataFrame:
+    """The map point of one selected airport; no row when it has no located bags."""
     return reports.airport_map_points(_hub_bags(spark, data_dir, airport), inputs.airport_locations(spark, data_dir))
 
 
 def located_bags_at_hub(spark: SparkSession, data_dir: str, airport: str = HUB_AIRPORT) -> DataFrame:
+    """Detail rows of the located bags at one selected airport."""
     return reports.locate_bags(_hub_bags(spark, data_dir, airport), inputs.airport_locations(spark, data_dir))
 
 
@@ -178,18 +182,21 @@ def located_bags_at_hub(spark: SparkSession, data_dir: str, airport: str = HUB_A
 
 
 def current_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located bags per status once the bag table has the whole topic and the airport table the feed."""
     return reports.status_distribution(
         bags.refreshed_bags(spark, data_dir), airport_load.loaded_airports(spark, data_dir)
     )
 
 
 def current_airport_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map points once the bag table has the whole topic and the airport table the feed."""
     return reports.airport_map_points(
         bags.refreshed_bags(spark, data_dir), airport_load.loaded_airports(spark, data_dir)
     )
 
 
 def current_located_bags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail rows once the bag table has the whole topic and the airport table the feed."""
     return reports.locate_bags(bags.refreshed_bags(spark, data_dir), airport_load.loaded_airports(spark, data_dir))
 
 
