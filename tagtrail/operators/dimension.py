@@ -5,6 +5,8 @@ it.  ``broadcast_if_small`` counts at most ``max_rows + 1`` rows and adds a
 broadcast hint only when the table fits; a larger table falls back to a
 shuffle join, and adaptive query execution can still switch that join to a
 broadcast at run time from the measured size of the shuffled side.
+``join_dimension`` adds salting to that fallback for row-level joins, where
+a hub airport can hold a large share of all bags.
 """
 
 from __future__ import annotations
@@ -18,7 +20,46 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 
 
+def is_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows; counts no more than ``max_rows + 1``."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``F.broadcast(dim)`` when ``dim`` has at most ``max_rows`` rows, else ``dim`` unchanged."""
-    size = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if size <= max_rows else dim
+    return F.broadcast(dim) if is_small(dim, max_rows) else dim
+
+
+# Ways each dimension row is copied when a large dimension is joined by shuffle.
+SALT_WAYS = 16
+
+
+def join_dimension(
+    facts: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    max_rows: int = MAX_BROADCAST_ROWS,
+    salt_key: str | None = None,
+    ways: int = SALT_WAYS,
+) -> DataFrame:
+    """Inner-join facts to a dimension with a unique key, safe for a hot key on the fact side.
+
+    A dimension of at most ``max_rows`` rows is broadcast, so no side is
+    shuffled.  A larger one is joined by shuffle on (key, salt): each fact
+    row gets a salt from a hash of ``salt_key`` (deterministic, so a retried
+    task sends every row to the same place) and each dimension row is copied
+    once per salt, which splits a key holding a large share of the facts
+    over ``ways`` tasks whatever the adaptive settings.
+    """
+    if is_small(dim, max_rows):
+        return facts.join(F.broadcast(dim), facts[fact_key] == dim[dim_key], "inner")
+    salt = F.pmod(F.xxhash64(F.col(salt_key or fact_key)), F.lit(ways)).cast("int")
+    salted_facts = facts.withColumn("_salt", salt)
+    copies = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    joined = salted_facts.join(
+        copies,
+        (salted_facts[fact_key] == copies[dim_key]) & (salted_facts["_salt"] == copies["_salt"]),
+        "inner",
+    )
+    return joined.drop(salted_facts["_salt"]).drop(copies["_salt"])

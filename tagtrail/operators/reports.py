@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtrail.operators.dimension import broadcast_if_small
+from tagtrail.operators.dimension import broadcast_if_small, join_dimension
 
 # Statuses that count as delayed or lost; matched exactly, case-sensitive.
 DELAYED_OR_LOST = ("Delayed", "Lost")
@@ -70,11 +70,10 @@ def locate_bags(bags: DataFrame, airports: DataFrame) -> DataFrame:
     """Detail rows of located bags with their airport's name and coordinates.
 
     The airport table is a bounded dimension: it is broadcast when a count
-    shows it is small, and otherwise joined by a shuffle, where adaptive
-    execution splits a hub airport's skewed partition.
+    shows it is small, and otherwise joined by a salted shuffle, so a hub
+    airport's bags are spread over several tasks.
     """
-    named = broadcast_if_small(named_airports(airports))
-    joined = bags.join(named, bags["airport_code"] == named["iata_code"], "inner")
+    joined = join_dimension(bags, named_airports(airports), "airport_code", "iata_code", salt_key="baggage_id")
     return joined.select(*LOCATED_COLUMNS)
 
 
