@@ -102,3 +102,33 @@ def test_changed_bag_stream_converges_to_rebuild(spark, odd, scratch):
     assert updates.count() < 3 * jobs.rebuild_bag_state(spark, odd).count()
     assert rows_of(latest_emitted(updates)) == rows_of(jobs.rebuild_bag_state(spark, odd))
     assert rows_of(S.latest_per_bag(jobs.topic_scans(spark, odd))) == rows_of(jobs.rebuild_bag_state(spark, odd))
+
+
+def test_crash_after_publishing_a_batch_then_restart(spark, odd, scratch):
+    landing = f"{scratch}/landing"
+    land_in_parts(spark, odd, landing, parts=3)
+    table = seeded_table(spark, odd, scratch)
+    crashed = []
+
+    def crash_once_after_second_batch(bags, version):
+        # The snapshot of batch 1 is already published when this runs; the
+        # checkpoint has not yet recorded the batch, so a restart replays it.
+        if version == 2 and not crashed:
+            crashed.append(version)
+            raise RuntimeError("made-up crash for the test")
+
+    def run():
+        raw = read_scan_stream(spark, landing, maxFilesPerTrigger="1", recursiveFileLookup="true")
+        query = start_ingest(
+            raw, table, f"{scratch}/checkpoint", f"{scratch}/quarantine",
+            trigger=CATCH_UP, on_commit=(crash_once_after_second_batch,),
+        )
+        query.awaitTermination()
+
+    with pytest.raises(Exception):
+        run()
+    assert crashed == [2]
+    run()
+    assert rows_of(table.read()) == rows_of(jobs.refreshed_bags(spark, odd))
+    quarantined = spark.read.parquet(f"{scratch}/quarantine").drop("batch")
+    assert rows_of(quarantined) == rows_of(jobs.rejected_scan_messages(spark, odd))
