@@ -4,7 +4,7 @@ Every helper here returns a ``Column`` built only from Spark's built-in
 functions, so it runs inside whole-stage code generation on the executors.
 """
 
-from tagtrail.functions.clock import is_calendar_date, is_clock_time, utc_date, utc_time
+from tagtrail.functions.clock import is_calendar_date, is_clock_time, parse_calendar_date, utc_date, utc_time
 from tagtrail.functions.coordinates import coordinate_kind, coordinate_text, is_decimal_text, is_truthy_coordinate
 from tagtrail.functions.json import (
     exact_object,
@@ -19,8 +19,8 @@ from tagtrail.functions.json import (
 
 __all__ = [
     "coordinate_kind",
-    "exact_object",
     "coordinate_text",
+    "exact_object",
     "field_kind",
     "field_present",
     "field_text",
@@ -30,6 +30,7 @@ __all__ = [
     "is_truthy_coordinate",
     "json_kind",
     "object_fields",
+    "parse_calendar_date",
     "parse_wrapped",
     "strict_json_object",
     "utc_date",
