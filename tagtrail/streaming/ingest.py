@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtrail.operators import scans
 from tagtrail.sources.scan_topic import spread_over_cores
-from tagtrail.sources.tables import SnapshotTable
+from tagtrail.sources.tables import SnapshotTable, with_load_metrics
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,8 @@ def apply_scan_batch(
     if batch.isEmpty():
         log.info("scan batch %s is empty; skipped", batch_id)
         return None
-    decoded = scans.decode_scans(spread_over_cores(batch)).persist()
+    observed, rows_read = with_load_metrics(batch, f"scan_batch_{batch_id}")
+    decoded = scans.decode_scans(spread_over_cores(observed)).persist()
     try:
         if quarantine_root is not None:
             rejected = scans.one_row_per_message(scans.rejected_scans(decoded))
@@ -73,7 +74,9 @@ def apply_scan_batch(
         version = table.write(scans.upsert_batch(table.read(), scans.valid_scans(decoded)))
     finally:
         decoded.unpersist()
-    log.info("scan batch %s published bag table version %s", batch_id, version)
+    log.info(
+        "scan batch %s: %s input rows; published bag table version %s", batch_id, rows_read.get.get("rows"), version
+    )
     snapshot = table.read(version)
     for callback in on_commit:
         callback(snapshot, version)

@@ -132,3 +132,15 @@ def test_crash_after_publishing_a_batch_then_restart(spark, odd, scratch):
     assert rows_of(table.read()) == rows_of(jobs.refreshed_bags(spark, odd))
     quarantined = spark.read.parquet(f"{scratch}/quarantine").drop("batch")
     assert rows_of(quarantined) == rows_of(jobs.rejected_scan_messages(spark, odd))
+
+
+def test_each_batch_reports_its_input_rows(spark, odd, scratch, caplog):
+    import logging
+
+    from tagtrail.streaming.ingest import apply_scan_batch
+
+    table = seeded_table(spark, odd, scratch)
+    raw = inputs.scan_messages(spark, odd)
+    with caplog.at_level(logging.INFO, logger="tagtrail.streaming.ingest"):
+        apply_scan_batch(raw, 0, table, f"{scratch}/quarantine")
+    assert f"scan batch 0: {raw.count()} input rows" in caplog.text
