@@ -93,15 +93,14 @@ def refreshed_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_bag_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the whole topic into the bag table and publish the result as one snapshot.
+    """Upsert the whole topic into the stored bag table and publish the result as one snapshot.
 
-    The stored table is first published as a snapshot of its own, then the
-    upsert reads that snapshot and publishes the next; a failure at any
-    point leaves the last committed snapshot readable.
+    The stored table is only read; the refreshed table is written once, as
+    the first snapshot of a new table, and becomes visible only when the
+    write has committed.  A failed write leaves the stored table as it was.
     """
     table = SnapshotTable(spark, run_dir(spark, "bag_table"), BAGS)
-    table.write(inputs.bag_state(spark, data_dir))
-    refresh_table(table, topic_scans(spark, data_dir))
+    table.write(refreshed_bags(spark, data_dir))
     return table.read()
 
 
