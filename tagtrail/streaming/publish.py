@@ -18,9 +18,10 @@ def start_publish(
     scan_log: DataFrame, target: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None, **options: str
 ) -> StreamingQuery:
     """Encode a streaming scan export and append the messages to ``target``."""
-    messages = scans.encode_scans(scan_log)
     if fmt == "kafka":
         # Kafka records are keyed by bag so every scan of a bag shares a partition.
         messages = scans.encode_scans(scan_log, key_col="baggage_id").withColumnRenamed("baggage_id", "key")
+    else:
+        messages = scans.encode_scans(scan_log)
     writer = stream_writer(messages, target, checkpoint, fmt, **options)
     return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
