@@ -159,16 +159,19 @@ MAX_BROADCAST_BAGS = 2_000_000
 def upsert_batch(current: DataFrame, scans: DataFrame, max_broadcast_bags: int = MAX_BROADCAST_BAGS) -> DataFrame:
     """``upsert_bags`` for a micro-batch, without shuffling the stored table when the batch is small.
 
-    The batch is folded to one row per bag first.  When that fold has at most
-    ``max_broadcast_bags`` rows (counted, not estimated), it is broadcast:
-    stored rows of the bags it holds are dropped by a broadcast anti-join
-    and the fold's rows are added, so the table is read and written but
-    never shuffled.  A larger batch takes the single-shuffle path of
-    ``upsert_bags``.  Both give the same table.
+    The batch is folded to one row per bag first.  When the batch has at
+    most ``max_broadcast_bags`` scans (counted, not estimated, so the fold
+    has at most as many rows), the fold is broadcast: stored rows of the
+    bags it holds are dropped by a broadcast anti-join and the fold's rows
+    are added, so the table is read and written but never shuffled.
+    Counting the scans rather than the fold keeps the check off the fold's
+    shuffle; with a cached batch it is a scan of memory.  A larger batch
+    takes the single-shuffle path of ``upsert_bags``.  Both give the same
+    table.
     """
-    changed = latest_per_bag(scans)
-    if changed.limit(max_broadcast_bags + 1).count() > max_broadcast_bags:
+    if scans.limit(max_broadcast_bags + 1).count() > max_broadcast_bags:
         return upsert_bags(current, scans)
+    changed = latest_per_bag(scans)
     keys = F.broadcast(changed.select("baggage_id"))
     kept = current.select(*BAG_COLUMNS).join(keys, "baggage_id", "left_anti")
     return kept.unionByName(changed.select(*BAG_COLUMNS))
