@@ -42,6 +42,7 @@ def join_dimension(
     max_rows: int = MAX_BROADCAST_ROWS,
     salt_key: str | None = None,
     ways: int = SALT_WAYS,
+    small: bool | None = None,
 ) -> DataFrame:
     """Inner-join facts to a dimension with a unique key, safe for a hot key on the fact side.
 
@@ -50,9 +51,12 @@ def join_dimension(
     row gets a salt from a hash of ``salt_key`` (deterministic, so a retried
     task sends every row to the same place) and each dimension row is copied
     once per salt, which splits a key holding a large share of the facts
-    over ``ways`` tasks whatever the adaptive settings.
+    over ``ways`` tasks whatever the adaptive settings.  ``small`` passes
+    in the outcome of an earlier ``is_small`` check of the same dimension.
     """
-    if is_small(dim, max_rows):
+    if small is None:
+        small = is_small(dim, max_rows)
+    if small:
         return facts.join(F.broadcast(dim), facts[fact_key] == dim[dim_key], "inner")
     salt = F.pmod(F.xxhash64(F.col(salt_key or fact_key)), F.lit(ways)).cast("int")
     salted_facts = facts.withColumn("_salt", salt)

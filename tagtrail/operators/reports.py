@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtrail.operators.dimension import broadcast_if_small, join_dimension
+from tagtrail.operators.dimension import broadcast_if_small, is_small, join_dimension
 
 # Statuses that count as delayed or lost; matched exactly, case-sensitive.
 DELAYED_OR_LOST = ("Delayed", "Lost")
@@ -58,22 +58,31 @@ def bag_status_counts(bags: DataFrame) -> DataFrame:
     return bags.groupBy("airport_code", "status").agg(F.count(F.lit(1)).alias("bags"))
 
 
-def located_status_counts(counts: DataFrame, airports: DataFrame) -> DataFrame:
-    """``bag_status_counts`` restricted to located airports, with each airport's name and coordinates."""
-    named = broadcast_if_small(named_airports(airports))
+def located_status_counts(counts: DataFrame, airports: DataFrame, small: bool | None = None) -> DataFrame:
+    """``bag_status_counts`` restricted to located airports, with each airport's name and coordinates.
+
+    ``small`` passes in an earlier size check of the named airports.
+    """
+    named = named_airports(airports)
+    if small is None:
+        small = is_small(named)
+    if small:
+        named = F.broadcast(named)
     return counts.join(named, counts["airport_code"] == named["iata_code"], "inner").select(
         "airport_code", "status", "bags", "airport_name", "latitude", "longitude"
     )
 
 
-def locate_bags(bags: DataFrame, airports: DataFrame) -> DataFrame:
+def locate_bags(bags: DataFrame, airports: DataFrame, small: bool | None = None) -> DataFrame:
     """Detail rows of located bags with their airport's name and coordinates.
 
     The airport table is a bounded dimension: it is broadcast when a count
     shows it is small, and otherwise joined by a salted shuffle, so a hub
     airport's bags are spread over several tasks.
     """
-    joined = join_dimension(bags, named_airports(airports), "airport_code", "iata_code", salt_key="baggage_id")
+    joined = join_dimension(
+        bags, named_airports(airports), "airport_code", "iata_code", salt_key="baggage_id", small=small
+    )
     return joined.select(*LOCATED_COLUMNS)
 
 

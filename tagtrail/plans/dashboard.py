@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.operators import reports
+from tagtrail.operators.dimension import is_small
 from tagtrail.plans import airport_load, bags, inputs
 
 # The network's hub airport: the single-airport view the dashboard opens on.
@@ -71,14 +72,15 @@ def build_dashboard(bag_rows: DataFrame, airport_rows: DataFrame, selection: str
     ``release`` when the reports have been read.
     """
     counts = reports.bag_status_counts(bag_rows).cache()
-    located_counts = reports.located_status_counts(counts, airport_rows)
+    small = is_small(reports.named_airports(airport_rows))
+    located_counts = reports.located_status_counts(counts, airport_rows, small)
     selected_counts = reports.for_airport(counts, selection)
     selected_located = reports.for_airport(located_counts, selection)
     rates = reports.delayed_lost_rate_from_counts(selected_counts)
     return Dashboard(
         selection=selection,
         bag_counts=counts,
-        located_bags=reports.locate_bags(reports.for_airport(bag_rows, selection), airport_rows),
+        located_bags=reports.locate_bags(reports.for_airport(bag_rows, selection), airport_rows, small),
         delayed_lost_rate=rates,
         status_distribution=reports.status_distribution_from_counts(selected_located),
         airport_map_points=reports.airport_map_points_from(
