@@ -36,9 +36,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     args = parser.parse_args(argv)
 
+    job = find_job(args.job)
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, **conf)
-    result = find_job(args.job)(spark, args.data_dir)
+    result = job(spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
