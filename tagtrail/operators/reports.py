@@ -25,6 +25,30 @@ DELAYED_OR_LOST = ("Delayed", "Lost")
 # Selection value meaning "every airport".
 ALL_AIRPORTS = "All"
 
+# Row order of each report, as sort expressions over its own columns (built
+# on call, since a Column needs an active session).
+
+
+def rate_order() -> tuple[Column, ...]:
+    return (F.desc("delayed_lost_percentage"), F.asc_nulls_last("airport_code"))
+
+
+def status_order() -> tuple[Column, ...]:
+    return (F.desc("bag_count"), F.asc("status"))
+
+
+def share_order() -> tuple[Column, ...]:
+    return (F.desc("bag_count"), F.asc("airport_code"))
+
+
+def airport_order() -> tuple[Column, ...]:
+    return (F.asc("airport_code"),)
+
+
+def choice_order() -> tuple[Column, ...]:
+    return (F.asc("position"),)
+
+
 LOCATED_COLUMNS = (
     "baggage_id",
     "status",
@@ -103,7 +127,7 @@ def delayed_lost_rate_from_counts(counts: DataFrame) -> DataFrame:
 
 def worst_airports_first(rates: DataFrame) -> DataFrame:
     """Order by percentage descending, then code ascending with the null code last."""
-    return rates.orderBy(F.desc("delayed_lost_percentage"), F.asc_nulls_last("airport_code"))
+    return rates.orderBy(*rate_order())
 
 
 def delayed_lost_rate(bags: DataFrame) -> DataFrame:
@@ -116,7 +140,7 @@ def status_distribution_from_counts(located: DataFrame) -> DataFrame:
         located.filter(F.col("status").isNotNull())
         .groupBy("status")
         .agg(F.sum("bags").cast("long").alias("bag_count"))
-        .orderBy(F.desc("bag_count"), F.asc("status"))
+        .orderBy(*status_order())
     )
 
 
@@ -134,7 +158,7 @@ def airport_distribution_from_counts(located: DataFrame) -> DataFrame:
         "airport_code",
         "bag_count",
         (F.col("bag_count").cast("double") * F.lit(100.0) / total.cast("double")).alias("share_percentage"),
-    ).orderBy(F.desc("bag_count"), F.asc("airport_code"))
+    ).orderBy(*share_order())
 
 
 def airport_distribution(bags: DataFrame, airports: DataFrame) -> DataFrame:
@@ -153,7 +177,7 @@ def airport_summary_from_counts(located: DataFrame) -> DataFrame:
             .cast("long")
             .alias("total_baggage"),
         )
-        .orderBy("airport_code")
+        .orderBy(*airport_order())
     )
 
 
@@ -171,7 +195,7 @@ def airport_map_points_from(summary: DataFrame, rates: DataFrame) -> DataFrame:
     pct = rates.select("airport_code", "delayed_lost_percentage")
     return summary.join(pct, "airport_code", "left").select(
         "airport_code", "latitude", "longitude", "airport_name", "total_baggage", "delayed_lost_percentage"
-    ).orderBy("airport_code")
+    ).orderBy(*airport_order())
 
 
 def airport_map_points(bags: DataFrame, airports: DataFrame) -> DataFrame:
@@ -191,7 +215,7 @@ def airport_choices_from_counts(located: DataFrame) -> DataFrame:
         (F.row_number().over(Window.orderBy("_group", "airport_code")) - 1).cast("int").alias("position"),
         "airport_code",
     )
-    return numbered.orderBy("position")
+    return numbered.orderBy(*choice_order())
 
 
 def airport_choices(bags: DataFrame, airports: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtrail.operators import reports
@@ -40,23 +40,33 @@ class Dashboard:
         self.bag_counts.unpersist()
 
     def as_rows(self) -> DataFrame:
-        """All reports in one frame: ``report``, ``selection`` and each row as JSON text."""
+        """All reports in one frame: ``report``, ``selection``, ``position`` and each row as JSON text.
+
+        ``position`` numbers the rows of each ordered report from 1 in its
+        report order (a window over that report alone, which is bounded by
+        the airport table); the detail rows have no order and no position.
+        """
         parts = [
-            ("located_bags", self.located_bags),
-            ("delayed_lost_rate", self.delayed_lost_rate),
-            ("status_distribution", self.status_distribution),
-            ("airport_map_points", self.airport_map_points),
-            ("airport_distribution", self.airport_distribution),
-            ("airport_choices", self.airport_choices),
+            ("located_bags", self.located_bags, None),
+            ("delayed_lost_rate", self.delayed_lost_rate, reports.rate_order()),
+            ("status_distribution", self.status_distribution, reports.status_order()),
+            ("airport_map_points", self.airport_map_points, reports.airport_order()),
+            ("airport_distribution", self.airport_distribution, reports.share_order()),
+            ("airport_choices", self.airport_choices, reports.choice_order()),
         ]
-        frames = [
-            df.select(
-                F.lit(name).alias("report"),
-                F.lit(self.selection).alias("selection"),
-                F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"),
+        frames = []
+        for name, df, order in parts:
+            position = (
+                F.row_number().over(Window.orderBy(*order)) if order is not None else F.lit(None)
+            ).cast("int")
+            frames.append(
+                df.select(
+                    F.lit(name).alias("report"),
+                    F.lit(self.selection).alias("selection"),
+                    position.alias("position"),
+                    F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"),
+                )
             )
-            for name, df in parts
-        ]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)

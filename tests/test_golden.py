@@ -6,6 +6,8 @@ scans are their ``seq``; each line pins one rule, noted beside it.
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from helpers import airport_table, bag_table, pages, raw_messages, rows_of
 
@@ -136,3 +138,13 @@ def test_unlocated_codes(golden):
         ("SAW", "no_name", 1),
         (None, "null_code", 1),
     ]
+
+
+def test_dashboard_rows_keep_each_report_order(golden):
+    bags, airports = golden
+    rows = build_dashboard(bags, airports).as_rows()
+    assert rows.columns == ["report", "selection", "position", "row"]
+    rates = [(r["position"], r["row"]) for r in rows.filter("report = 'delayed_lost_rate'").collect()]
+    codes = [json.loads(row)["airport_code"] for _, row in sorted(rates)]
+    assert codes == ["SAW", None, "LHR", "IST", "MEX"]
+    assert rows.filter("report = 'located_bags'").filter("position IS NOT NULL").count() == 0
