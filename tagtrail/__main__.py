@@ -2,6 +2,7 @@
 
     python -m tagtrail delayed_lost_rate /data/baggage --show 20
     python -m tagtrail refresh_bag_state /data/baggage --out /data/out/bags --master local[8]
+    python -m tagtrail dashboard_refresh /data/baggage --arg selection=QHB
 
 Jobs that write (table refreshes, quarantines, streams) write under
 ``spark.checkpoint.dir``; pass ``--conf spark.checkpoint.dir=/shared/path``
@@ -34,12 +35,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
     parser.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
+    parser.add_argument("--arg", action="append", default=[], help="keyword argument of the job, key=value")
     args = parser.parse_args(argv)
 
     job = find_job(args.job)
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, **conf)
-    result = job(spark, args.data_dir)
+    result = job(spark, args.data_dir, **dict(item.split("=", 1) for item in args.arg))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -26,3 +26,13 @@ def test_unknown_job_is_refused(test_data_root):
         cwd=REPO, capture_output=True, text=True, timeout=300,
     )
     assert result.returncode != 0 and "unknown job" in result.stderr
+
+
+def test_job_arguments_pass_through(test_data_root):
+    result = subprocess.run(
+        [sys.executable, "-m", "tagtrail", "delayed_lost_rate_at_hub", f"{test_data_root}/sf0.001",
+         "--master", "local[2]", "--arg", "airport=NO SUCH AIRPORT", "--conf", "spark.ui.enabled=false"],
+        cwd=REPO, capture_output=True, text=True, timeout=300,
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    assert "QHB" not in result.stdout and "delayed_lost_percentage" in result.stdout
