@@ -63,10 +63,22 @@ def _file_stream(spark: SparkSession, path: str, schema, fmt: str, options: dict
     return reader.options(**options).load(path)
 
 
+# Messages per Kafka micro-batch unless the caller says otherwise: small
+# enough that the consumer's upsert takes its broadcast path and never
+# shuffles the bag table (see ``operators.scans.upsert_batch``).
+DEFAULT_MAX_OFFSETS_PER_TRIGGER = 2_000_000
+
+
 def read_scan_stream(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """The topic as a streaming DataFrame, from the earliest message, with the declared message schema."""
     if fmt == "kafka":
-        raw = spark.readStream.format("kafka").option("startingOffsets", "earliest").options(**options).load()
+        raw = (
+            spark.readStream.format("kafka")
+            .option("startingOffsets", "earliest")
+            .option("maxOffsetsPerTrigger", str(DEFAULT_MAX_OFFSETS_PER_TRIGGER))
+            .options(**options)
+            .load()
+        )
         return _from_kafka(raw)
     return _file_stream(spark, path, RAW_SCANS, fmt, options).select(*[f.name for f in RAW_SCANS.fields])
 
