@@ -61,3 +61,11 @@ def test_broadcast_upsert_equals_shuffle_upsert(spark, test_data_root):
     assert rows_of(upsert_batch(current, new_scans, max_broadcast_bags=10)) == expected
     plan = upsert_batch(current, new_scans)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_kafka_batches_fit_the_broadcast_upsert():
+    from tagtrail.operators.scans import MAX_BROADCAST_BAGS
+    from tagtrail.sources.scan_topic import DEFAULT_MAX_OFFSETS_PER_TRIGGER
+
+    # A batch never holds more scans than the broadcast path accepts.
+    assert DEFAULT_MAX_OFFSETS_PER_TRIGGER <= MAX_BROADCAST_BAGS
