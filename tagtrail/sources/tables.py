@@ -88,17 +88,19 @@ class SnapshotTable:
         self._fs = _FileSystem(spark, root)
         self.root = self._fs.qualified_root()
 
-    def _committed_versions(self) -> list[int]:
-        versions = []
-        for name in self._fs.children():
-            match = _SNAPSHOT_RE.match(name)
-            if match and self._fs.exists(f"{name}/{SUCCESS_MARKER}"):
-                versions.append(int(match.group(1)))
-        return sorted(versions)
+    def _snapshot_versions(self) -> list[int]:
+        return sorted(int(m.group(1)) for m in (_SNAPSHOT_RE.match(n) for n in self._fs.children()) if m)
 
     def current_version(self) -> int | None:
-        versions = self._committed_versions()
-        return versions[-1] if versions else None
+        """The highest snapshot with its commit marker.
+
+        Markers are checked from the newest folder down, so a table with a
+        long history costs one listing and usually one marker check.
+        """
+        for version in reversed(self._snapshot_versions()):
+            if self._fs.exists(f"{SNAPSHOT_PREFIX}{version:020d}/{SUCCESS_MARKER}"):
+                return version
+        return None
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -130,8 +132,8 @@ class SnapshotTable:
         one above the highest folder of any state; a folder left by a failed
         write is never reused.
         """
-        used = [int(m.group(1)) for m in (_SNAPSHOT_RE.match(n) for n in self._fs.children()) if m]
-        version = (max(used) + 1) if used else 0
+        used = self._snapshot_versions()
+        version = (used[-1] + 1) if used else 0
         ordered = rows.select(*[f.name for f in self.schema.fields])
         ordered.write.mode("errorifexists").parquet(self.snapshot_path(version))
         return version
