@@ -144,3 +144,22 @@ def test_each_batch_reports_its_input_rows(spark, odd, scratch, caplog):
     with caplog.at_level(logging.INFO, logger="tagtrail.streaming.ingest"):
         apply_scan_batch(raw, 0, table, f"{scratch}/quarantine")
     assert f"scan batch 0: {raw.count()} input rows" in caplog.text
+
+
+def test_published_stream_equals_batch_publish_for_any_split(spark, odd, scratch):
+    from tagtrail.operators.scans import encode_scans
+    from tagtrail.sources.scan_topic import read_scan_log_stream
+    from tagtrail.streaming.publish import start_publish
+
+    log = inputs.scan_log(spark, odd).orderBy("scan_id").collect()
+    landing = f"{scratch}/scan_log"
+    third = -(-len(log) // 3)
+    for i in range(3):
+        path = f"{landing}/part-{i}.parquet"
+        spark.createDataFrame(log[i * third : (i + 1) * third], inputs.scan_log(spark, odd).schema).coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (2_000_000 + i, 2_000_000 + i))
+    stream = read_scan_log_stream(spark, landing, maxFilesPerTrigger="1", recursiveFileLookup="true")
+    start_publish(stream, f"{scratch}/topic", f"{scratch}/checkpoint", trigger=CATCH_UP).awaitTermination()
+    published = spark.read.parquet(f"{scratch}/topic")
+    assert rows_of(published) == rows_of(encode_scans(inputs.scan_log(spark, odd)))
