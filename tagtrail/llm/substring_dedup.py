@@ -236,9 +236,9 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES)
     middles = triggers.groupBy("middle").agg(
         F.count(F.lit(1)).alias("uses"), (F.min("extent") != F.max("extent")).alias("mixed")
     )
-    repeated = saved(
-        triggers.join(middles.where("uses > 1").select("middle", "mixed"), "middle"), "repeated_triggers"
-    )
+    # Saved before the join: Spark can split a common middle's rows only if no aggregate shares their stage.
+    middles = saved(middles.where("uses > 1").select("middle", "mixed"), "repeated_middles")
+    repeated = saved(triggers.join(middles, "middle"), "repeated_triggers")
     mixed = repeated.where("mixed")
     kinds = mixed.groupBy("middle", "extent").agg(
         F.count(F.lit(1)).alias("uses"), F.min(F.struct("doc_id", "at", "first", "last")).alias("one")
