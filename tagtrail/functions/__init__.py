@@ -9,12 +9,10 @@ from tagtrail.functions.coordinates import coordinate_kind, coordinate_text, is_
 from tagtrail.functions.json import (
     exact_object,
     field_kind,
-    field_present,
     field_text,
     json_kind,
     object_fields,
     parse_wrapped,
-    strict_json_object,
 )
 
 __all__ = [
@@ -22,7 +20,6 @@ __all__ = [
     "coordinate_text",
     "exact_object",
     "field_kind",
-    "field_present",
     "field_text",
     "is_calendar_date",
     "is_clock_time",
@@ -32,7 +29,6 @@ __all__ = [
     "object_fields",
     "parse_calendar_date",
     "parse_wrapped",
-    "strict_json_object",
     "utc_date",
     "utc_time",
 ]

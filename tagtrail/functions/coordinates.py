@@ -45,7 +45,6 @@ def is_truthy_coordinate(kind: Column, text: Column) -> Column:
     as_number = text.try_cast("double")
     return F.coalesce(
         F.when(kind == "string", F.length(text) > 0)
-        .when(kind == "number", as_number != 0)
-        .when(kind == "boolean", text == "true"),
+        .when(kind == "number", as_number != 0),
         F.lit(False),
     )

@@ -2,36 +2,40 @@
 
 Spark's ``try_parse_json`` stops after the first JSON value and ignores any
 text that follows it, while a message must hold exactly one object with
-nothing but white space around it.  ``strict_json_object`` closes that gap
-with a single parse and without leaving the JVM: it parses the text as the
-first element of a two-element array whose second element is a fixed
-marker.  An object followed by anything other than white space either
-breaks that array or shifts the marker out of second place, so the marker
-comes back intact only when the object spans the whole text (or when the
-trailing text itself spells out the marker and closes the array, which no
-producer writes).  A valid message never raises a parse error on this
+nothing but white space around it.  ``parse_wrapped`` closes that gap with a
+single parse: it reads the text as the first element of an array whose second
+element is a hash of the text.  Anything but white space after the object
+breaks that array or moves the hash out of second place, and no text can
+bring its own hash along.  A valid message never raises a parse error on this
 path; only rejects do, which keeps the common case cheap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space that JSON allows around a value (RFC 8259, section 2).
 JSON_WHITESPACE = " \t\n\r"
 
-# Second array element placed after the text; it must come back unchanged.
-END_MARKER = "tagtrail:end-of-text"
+
+
+def accept_repeated_keys(df: DataFrame) -> None:
+    """Let the session of ``df`` read objects that repeat a key; the last value counts.
+
+    Spark rejects them by default.  Jobs may run in a session that somebody else has built, so each
+    decoder asks for this setting itself.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_wrapped(text: Column) -> Column:
-    """Parse ``[text, marker]`` as VARIANT: the single parse behind ``exact_object``.
+    """Parse ``[text, hash of text]`` as VARIANT: the single parse behind ``exact_object``.
 
     Select it into a column of its own, then apply ``exact_object`` in a
     later projection, so the parse runs once per row.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
 def exact_object(wrapped: Column, text: Column) -> Column:
@@ -40,25 +44,12 @@ def exact_object(wrapped: Column, text: Column) -> Column:
     exact = (
         body.startswith("{")
         & body.endswith("}")
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARKER))
+        & (F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
     return F.when(exact, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def strict_json_object(text: Column) -> Column:
-    """Parse ``text`` as VARIANT when it is exactly one JSON object, else null.
-
-    Null is returned for invalid JSON, for any top-level value that is not an
-    object (arrays, ``null``, strings, numbers), for empty or blank text and
-    for text that continues after the closing brace.  Duplicate keys are also
-    rejected, which is how Spark's variant builder treats them.  This form
-    repeats the parse inside one expression; hot paths select
-    ``parse_wrapped`` first and apply ``exact_object`` to that column.
-    """
-    return exact_object(parse_wrapped(text), text)
-
-
 def object_fields(obj: Column, keys: tuple[str, ...] | list[str]) -> Column:
     """A struct with one VARIANT field per key, taken from the object in one pass.
 
@@ -74,11 +65,6 @@ def json_kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def field_present(obj: Column, key: str) -> Column:
-    """True when the object has ``key``, even if its value is JSON null."""
-    return F.try_variant_get(obj, f"$.{key}", "variant").isNotNull()
-
-
 def field_kind(obj: Column, key: str) -> Column:
     """Kind of the value under ``key``; null when the key is absent."""
     return json_kind(F.try_variant_get(obj, f"$.{key}", "variant"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.coordinates import coordinate_kind, coordinate_text, is_decimal_text, is_truthy_coordinate
-from tagtrail.functions.json import exact_object, field_kind, field_text, parse_wrapped
+from tagtrail.functions.json import accept_repeated_keys, exact_object, field_kind, field_text, parse_wrapped
 from tagtrail.operators.rows import rows_where
 from tagtrail.schemas import AIRPORT_COLUMNS
 
@@ -27,6 +27,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     Output: ``page_offset``, ``data`` (ARRAY<VARIANT> or null) and ``ends_feed``.
     """
+    accept_repeated_keys(pages)
     wrapped = pages.select("page_offset", "body", parse_wrapped(F.col("body")).alias("_wrapped"))
     parsed = wrapped.select("page_offset", exact_object(F.col("_wrapped"), F.col("body")).alias("_obj"))
     data_kind = field_kind(F.col("_obj"), "data")
@@ -179,51 +180,26 @@ def conflicting_airports(valid: DataFrame) -> DataFrame:
 def airport_load_counts(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """One row describing a load: pages read, the end offset and record counts by outcome.
 
-    ``records = skipped + rejected + valid``.  Each count is an aggregate of
-    its own small frame; the one-row results are combined by a union and a
-    final aggregate rather than by joins.
+    ``records = skipped + rejected + valid``.  The pages are flattened once; every page before the end
+    has a first record, which stands for the page.
     """
-    pages = pages_before_end(parsed)
-    records = flatten_airports(parsed)
-    classified = classify_airports(records)
-    firsts = first_per_airport(valid_airports(records))
-    inserted = new_airports(firsts, stored)
-    zero = F.lit(0).cast("long")
-    none = F.lit(None).cast("long")
-
-    def part(pages_read=zero, end=none, recs=zero, skipped=zero, rejected=zero, valid=zero, codes=zero, ins=zero):
-        return [
-            pages_read.alias("pages_read"),
-            end.alias("end_page_offset"),
-            recs.alias("records"),
-            skipped.alias("skipped"),
-            rejected.alias("rejected"),
-            valid.alias("valid"),
-            codes.alias("codes"),
-            ins.alias("inserted"),
-        ]
-
-    outcome = F.col("outcome")
-    parts = [
-        pages.agg(*part(pages_read=F.count(F.lit(1)))),
-        feed_end(parsed).select(*part(end=F.col("end_page_offset"))),
-        classified.agg(
-            *part(
-                recs=F.count(F.lit(1)),
-                skipped=F.count_if(outcome == "skipped"),
-                rejected=F.count_if(outcome == "rejected"),
-                valid=F.count_if(outcome == "valid"),
-            )
-        ),
-        firsts.agg(*part(codes=F.count(F.lit(1)))),
-        inserted.agg(*part(ins=F.count(F.lit(1)))),
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    names = ["pages_read", "records", "skipped", "rejected", "valid", "codes", "inserted"]
-    return union.agg(
-        F.sum("pages_read").alias("pages_read"),
-        F.max("end_page_offset").alias("end_page_offset"),
-        *[F.sum(n).alias(n) for n in names[1:]],
-    ).select("pages_read", "end_page_offset", *names[1:])
+    code = F.when(F.col("outcome") == "valid", F.col("iata_code")).alias("code")
+    groups = (
+        classify_airports(flatten_airports(parsed))
+        .groupBy("outcome", code)
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("pos") == 0).alias("pages"))
+    )
+    known = stored.select(F.col("iata_code").alias("code"), F.lit(True).alias("known"))
+
+    def total(column: str, outcome: str | None = None) -> Column:
+        counted = F.col(column) if outcome is None else F.when(F.col("outcome") == outcome, F.col(column))
+        return F.coalesce(F.sum(counted), F.lit(0)).cast("long")
+
+    counts = groups.join(known, "code", "left").agg(
+        total("pages").alias("pages_read"),
+        total("records").alias("records"),
+        *[total("records", outcome).alias(outcome) for outcome in ("skipped", "rejected", "valid")],
+        F.count("code").alias("codes"),
+        F.count_if(F.col("code").isNotNull() & F.col("known").isNull()).alias("inserted"),
+    )
+    return counts.select("pages_read", feed_end(parsed).scalar().alias("end_page_offset"), *counts.columns[1:])

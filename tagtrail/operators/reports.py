@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtrail.operators.dimension import broadcast_if_small, is_small, join_dimension
-
 # Statuses that count as delayed or lost; matched exactly, case-sensitive.
 DELAYED_OR_LOST = ("Delayed", "Lost")
 
@@ -82,32 +80,22 @@ def bag_status_counts(bags: DataFrame) -> DataFrame:
     return bags.groupBy("airport_code", "status").agg(F.count(F.lit(1)).alias("bags"))
 
 
-def located_status_counts(counts: DataFrame, airports: DataFrame, small: bool | None = None) -> DataFrame:
-    """``bag_status_counts`` restricted to located airports, with each airport's name and coordinates.
-
-    ``small`` passes in an earlier size check of the named airports.
-    """
+def located_status_counts(counts: DataFrame, airports: DataFrame) -> DataFrame:
+    """``bag_status_counts`` restricted to located airports, with each airport's name and coordinates."""
     named = named_airports(airports)
-    if small is None:
-        small = is_small(named)
-    if small:
-        named = F.broadcast(named)
     return counts.join(named, counts["airport_code"] == named["iata_code"], "inner").select(
         "airport_code", "status", "bags", "airport_name", "latitude", "longitude"
     )
 
 
-def locate_bags(bags: DataFrame, airports: DataFrame, small: bool | None = None) -> DataFrame:
+def locate_bags(bags: DataFrame, airports: DataFrame) -> DataFrame:
     """Detail rows of located bags with their airport's name and coordinates.
 
-    The airport table is a bounded dimension: it is broadcast when a count
-    shows it is small, and otherwise joined by a salted shuffle, so a hub
-    airport's bags are spread over several tasks.
+    Spark broadcasts the airport table when its size allows that; otherwise
+    adaptive execution splits the bags of a hub airport over several tasks.
     """
-    joined = join_dimension(
-        bags, named_airports(airports), "airport_code", "iata_code", salt_key="baggage_id", small=small
-    )
-    return joined.select(*LOCATED_COLUMNS)
+    named = named_airports(airports)
+    return bags.join(named, bags["airport_code"] == named["iata_code"]).select(*LOCATED_COLUMNS)
 
 
 def delayed_lost_rate_from_counts(counts: DataFrame) -> DataFrame:
@@ -230,7 +218,7 @@ def unlocated_airport_codes(bags: DataFrame, airports: DataFrame) -> DataFrame:
     the code exactly, 'no_name' when the row has no name.
     """
     per_code = bags.groupBy("airport_code").agg(F.count(F.lit(1)).alias("bags"))
-    dim = broadcast_if_small(airports.select("iata_code", "airport_name"))
+    dim = airports.select("iata_code", "airport_name")
     joined = per_code.join(dim, per_code["airport_code"] == dim["iata_code"], "left")
     reason: Column = (
         F.when(F.col("airport_code").isNull(), F.lit("null_code"))
@@ -270,3 +258,23 @@ def airport_status_counts_from(located: DataFrame) -> DataFrame:
 def airport_status_counts(bags: DataFrame, airports: DataFrame) -> DataFrame:
     """Located bags per airport and status: the stacked-bar view of every located airport."""
     return airport_status_counts_from(located_status_counts(bag_status_counts(bags), airports))
+
+
+def affected_passengers(bags: DataFrame) -> DataFrame:
+    """Passengers with a delayed or lost bag: all their bags, the delayed and the lost ones."""
+    counts = bags.where(F.col("passenger_id").isNotNull()).groupBy("passenger_id").agg(
+        F.count(F.lit(1)).alias("total_baggage"),
+        *[F.count_if(F.col("status") == status).alias(f"{status.lower()}_baggage") for status in DELAYED_OR_LOST],
+    )
+    return counts.where("delayed_baggage + lost_baggage > 0")
+
+
+def daily_delayed_lost_rate(scans: DataFrame) -> DataFrame:
+    """Per date and airport of the scans: distinct bags, and those scanned as delayed or lost there that day."""
+    bad = F.coalesce(F.col("status").isin(*DELAYED_OR_LOST), F.lit(False))
+    per_bag = scans.groupBy("date", "airport_code", "baggage_id").agg(F.bool_or(bad).alias("bad"))
+    return (
+        per_bag.groupBy("date", "airport_code")
+        .agg(F.count(F.lit(1)).alias("total_baggage"), F.count_if("bad").alias("delayed_lost_baggage"))
+        .withColumn("delayed_lost_percentage", F.lit(100.0) * F.col("delayed_lost_baggage") / F.col("total_baggage"))
+    )

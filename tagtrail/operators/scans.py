@@ -11,13 +11,15 @@ serves a batch backfill, a micro-batch of a stream and a test.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.clock import is_clock_time, parse_calendar_date, utc_date, utc_time
-from tagtrail.functions.json import exact_object, json_kind, object_fields, parse_wrapped
+from tagtrail.functions.json import accept_repeated_keys, exact_object, json_kind, object_fields, parse_wrapped
 from tagtrail.operators.rows import rows_where
 from tagtrail.schemas import BAG_COLUMNS, MESSAGE_FIELDS, REQUIRED_MESSAGE_FIELDS, SCAN_COLUMNS
 
@@ -48,6 +50,7 @@ def decode_scans(raw: DataFrame) -> DataFrame:
     of one message stay repeated; callers that need one row per message
     de-duplicate on ``seq`` where the de-duplication is cheapest for them.
     """
+    accept_repeated_keys(raw)
     text = F.col("value").cast("string")
     # The parse sits in a projection of its own and every later test reads
     # its result, so each message is parsed once.
@@ -114,26 +117,28 @@ def one_row_per_message(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
-def latest_per_bag(scans: DataFrame, order: str = "seq") -> DataFrame:
-    """The last-arrived scan of each bag, all columns of that scan.
+def latest_per_bag(scans: DataFrame, columns: Iterable[str] = BAG_COLUMNS) -> DataFrame:
+    """The last-arrived scan of each bag: its id and the given columns of that scan.
 
-    A hash aggregate with a map-side partial step: a bag that holds a large
+    An aggregate with a map-side partial step: a bag that holds a large
     share of all scans (a scanner self-test tag, say) is reduced to one row
     per map task before the shuffle, so no task receives the whole group.
     Repeated deliveries need no prior de-duplication, since copies carry the
     same ``seq`` and the same fields.
     """
-    others = [c for c in BAG_COLUMNS if c != "baggage_id"]
+    others = [c for c in columns if c != "baggage_id"]
     return (
         scans.groupBy("baggage_id")
-        .agg(F.max_by(F.struct(*others), F.col(order)).alias("_row"))
+        .agg(F.max_by(F.struct(*others), F.col("seq")).alias("_row"))
         .select("baggage_id", *[F.col(f"_row.{c}").alias(c) for c in others])
     )
 
 
-def upsert_bags(current: DataFrame, scans: DataFrame) -> DataFrame:
+def upsert_bags(current: DataFrame, scans: DataFrame, columns: Iterable[str] = BAG_COLUMNS) -> DataFrame:
     """Apply scans to a bag table: each bag's last-arrived scan replaces its whole row.
 
+    A report that needs few ``columns`` names them, so that only those are shuffled.
+
     Bags without scans keep their stored row; no bag is removed.  The stored
     ``seq`` plays no part, so a scan replaces the row even when the table
     was written by a later message.  Written as one union and one grouped
@@ -141,9 +146,10 @@ def upsert_bags(current: DataFrame, scans: DataFrame) -> DataFrame:
     table with the scans' own aggregate.  Applying the same scans twice gives
     the same table.
     """
-    others = [c for c in BAG_COLUMNS if c != "baggage_id"]
-    tagged = current.select(*BAG_COLUMNS, F.lit(0).alias("_from_scan")).unionByName(
-        scans.select(*BAG_COLUMNS, F.lit(1).alias("_from_scan"))
+    others = [c for c in columns if c != "baggage_id"]
+    needed = list(dict.fromkeys(["baggage_id", "seq", *others]))
+    tagged = current.select(*needed, F.lit(0).alias("_from_scan")).unionByName(
+        scans.select(*needed, F.lit(1).alias("_from_scan"))
     )
     return (
         tagged.groupBy("baggage_id")
@@ -152,31 +158,6 @@ def upsert_bags(current: DataFrame, scans: DataFrame) -> DataFrame:
     )
 
 
-# Changed bags per batch up to which the batch is broadcast against the table.
-MAX_BROADCAST_BAGS = 2_000_000
-
-
-def upsert_batch(current: DataFrame, scans: DataFrame, max_broadcast_bags: int = MAX_BROADCAST_BAGS) -> DataFrame:
-    """``upsert_bags`` for a micro-batch, without shuffling the stored table when the batch is small.
-
-    The batch is folded to one row per bag first.  When the batch has at
-    most ``max_broadcast_bags`` scans (counted, not estimated, so the fold
-    has at most as many rows), the fold is broadcast: stored rows of the
-    bags it holds are dropped by a broadcast anti-join and the fold's rows
-    are added, so the table is read and written but never shuffled.
-    Counting the scans rather than the fold keeps the check off the fold's
-    shuffle; with a cached batch it is a scan of memory.  A larger batch
-    takes the single-shuffle path of ``upsert_bags``.  Both give the same
-    table.
-    """
-    if scans.limit(max_broadcast_bags + 1).count() > max_broadcast_bags:
-        return upsert_bags(current, scans)
-    changed = latest_per_bag(scans)
-    keys = F.broadcast(changed.select("baggage_id"))
-    kept = current.select(*BAG_COLUMNS).join(keys, "baggage_id", "left_anti")
-    return kept.unionByName(changed.select(*BAG_COLUMNS))
-
-
 def bag_changes(current: DataFrame, scans: DataFrame) -> DataFrame:
     """Stored against refreshed airport and status for every bag with a valid scan.
 
@@ -209,6 +190,23 @@ def event_text(date: Column, time: Column) -> Column:
     return F.when(date.isNotNull() & time.isNotNull(), F.concat_ws(" ", date.cast("string"), time))
 
 
+def stale_bags(bags: DataFrame, reference: str, hours: int, final_status: str) -> DataFrame:
+    """Bags last scanned more than ``hours`` before a UTC time whose status is not the final one.
+
+    Both times are compared as UTC date and time text, so the session's time zone plays no part.  Bags
+    without a date or a valid time of day are left out.
+    """
+    limit = (datetime.fromisoformat(reference) - timedelta(hours=hours)).isoformat(" ")
+    last = event_text(F.col("date"), F.when(is_clock_time(F.col("time")), F.col("time")))
+    return (
+        bags.withColumn("last_scan", last)
+        .where((F.col("last_scan") < limit) & ~F.col("status").eqNullSafe(F.lit(final_status)))
+        .select(
+            "baggage_id", "passenger_id", "airport_code", "scanner_location", "flight_number", "status", "last_scan"
+        )
+    )
+
+
 def late_arriving_scans(scans: DataFrame) -> DataFrame:
     """Bags whose last-arrived scan is older in event time than another of their scans.
 
@@ -255,3 +253,8 @@ def encode_scans(scans: DataFrame, ts_col: str = "scan_ts", key_col: str = "scan
         key_col,
         F.to_json(payload, {"ignoreNullFields": "false"}).cast("binary").alias("value"),
     )
+
+
+def kafka_records(scans: DataFrame) -> DataFrame:
+    """Typed scans as records for a Kafka topic, keyed by bag so that one partition keeps a bag's order."""
+    return encode_scans(scans, key_col="baggage_id").withColumnRenamed("baggage_id", "key")

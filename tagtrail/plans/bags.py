@@ -15,13 +15,21 @@ from pyspark.sql import functions as F
 
 from tagtrail.operators import reports, scans
 from tagtrail.plans import inputs
-from tagtrail.schemas import BAGS, SCAN_REJECTS
+from tagtrail.schemas import BAG_COLUMNS, BAGS, SCAN_REJECTS
 from tagtrail.session import run_dir
 from tagtrail.sources.tables import SnapshotTable
 
 # Arrival cut-off of the as-of refresh: messages the broker accepted before it.
 AS_OF_CUTOFF = datetime(2026, 3, 16, 0, 0, 0, tzinfo=timezone.utc)
 
+# What the rate and status reports read of a bag.
+REPORT_COLUMNS = ("airport_code", "status")
+
+# Stale bags: those last scanned more than this before the reference time.
+STALE_REFERENCE = "2026-03-30 00:00:00"
+STALE_HOURS = 24
+FINAL_STATUS = "Picked Up"
+
 # Outcomes of a scan load, in report order.
 INGEST_OUTCOMES = ("input", "distinct", "valid") + scans.REJECT_REASONS
 
@@ -87,9 +95,9 @@ def rebuild_bag_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.latest_per_bag(topic_scans(spark, data_dir))
 
 
-def refreshed_bags(spark: SparkSession, data_dir: str) -> DataFrame:
+def refreshed_bags(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = BAG_COLUMNS) -> DataFrame:
     """The stored bag table after taking in every valid scan of the topic (not written)."""
-    return scans.upsert_bags(inputs.bag_state(spark, data_dir), topic_scans(spark, data_dir))
+    return scans.upsert_bags(inputs.bag_state(spark, data_dir), topic_scans(spark, data_dir), columns)
 
 
 def refresh_bag_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +112,6 @@ def refresh_bag_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def refresh_table(table: SnapshotTable, new_scans: DataFrame) -> int:
-    """Upsert scans into a stored bag table as one atomic snapshot; returns the new version."""
-    return table.write(scans.upsert_bags(table.read(), new_scans))
-
-
 def bag_state_as_of(spark: SparkSession, data_dir: str, cutoff: datetime = AS_OF_CUTOFF) -> DataFrame:
     """The stored bag table after taking in only the messages the broker accepted before ``cutoff``.
 
@@ -130,12 +133,29 @@ def late_arriving_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_delayed_lost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delayed-or-lost rate per airport over the bags rebuilt from the topic alone."""
-    return reports.delayed_lost_rate(rebuild_bag_state(spark, data_dir))
+    return reports.delayed_lost_rate(scans.latest_per_bag(topic_scans(spark, data_dir), REPORT_COLUMNS))
 
 
 def current_delayed_lost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delayed-or-lost rate per airport after the bag table has taken in the whole topic."""
-    return reports.delayed_lost_rate(refreshed_bags(spark, data_dir))
+    return reports.delayed_lost_rate(refreshed_bags(spark, data_dir, REPORT_COLUMNS))
+
+
+def stale_bags(
+    spark: SparkSession, data_dir: str, reference: str = STALE_REFERENCE, hours: int = STALE_HOURS
+) -> DataFrame:
+    """Bags that nobody has scanned for ``hours`` before ``reference`` (UTC) and that were not picked up."""
+    return scans.stale_bags(refreshed_bags(spark, data_dir), reference, hours, FINAL_STATUS)
+
+
+def affected_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers with a bag that is delayed or lost right now, and how many of their bags are."""
+    return reports.affected_passengers(refreshed_bags(spark, data_dir, ("passenger_id", "status")))
+
+
+def daily_delayed_lost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and airport: bags scanned there, and the share reported delayed or lost there that day."""
+    return reports.daily_delayed_lost_rate(topic_scans(spark, data_dir))
 
 
 # Restatements in DuckDB SQL over the source tables registered as

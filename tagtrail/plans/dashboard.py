@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtrail.operators import reports
-from tagtrail.operators.dimension import is_small
 from tagtrail.plans import airport_load, bags, inputs
 
 # The network's hub airport: the single-airport view the dashboard opens on.
@@ -27,7 +26,6 @@ class Dashboard:
     """Every report of the dashboard for one airport selection."""
 
     selection: str
-    bag_counts: DataFrame
     located_bags: DataFrame
     delayed_lost_rate: DataFrame
     status_distribution: DataFrame
@@ -35,10 +33,6 @@ class Dashboard:
     airport_distribution: DataFrame
     airport_choices: DataFrame
 
-    def release(self) -> None:
-        """Drop the cached bag counts once the reports have been read."""
-        self.bag_counts.unpersist()
-
     def as_rows(self) -> DataFrame:
         """All reports in one frame: ``report``, ``selection``, ``position`` and each row as JSON text.
 
@@ -76,21 +70,18 @@ class Dashboard:
 def build_dashboard(bag_rows: DataFrame, airport_rows: DataFrame, selection: str = reports.ALL_AIRPORTS) -> Dashboard:
     """All reports from one bag snapshot and one airport snapshot.
 
-    The bag table is aggregated once into bags per (airport, status), which
-    is cached because every aggregate report reads it; the rest works on
-    that small frame.  The detail rows are the only row-level join.  Call
-    ``release`` when the reports have been read.
+    The bag table is aggregated once into bags per (airport, status), and
+    the rest works on that small frame; a query over several reports shares
+    its shuffle.  The detail rows are the only row-level join.
     """
-    counts = reports.bag_status_counts(bag_rows).cache()
-    small = is_small(reports.named_airports(airport_rows))
-    located_counts = reports.located_status_counts(counts, airport_rows, small)
+    counts = reports.bag_status_counts(bag_rows)
+    located_counts = reports.located_status_counts(counts, airport_rows)
     selected_counts = reports.for_airport(counts, selection)
     selected_located = reports.for_airport(located_counts, selection)
     rates = reports.delayed_lost_rate_from_counts(selected_counts)
     return Dashboard(
         selection=selection,
-        bag_counts=counts,
-        located_bags=reports.locate_bags(reports.for_airport(bag_rows, selection), airport_rows, small),
+        located_bags=reports.locate_bags(reports.for_airport(bag_rows, selection), airport_rows),
         delayed_lost_rate=rates,
         status_distribution=reports.status_distribution_from_counts(selected_located),
         airport_map_points=reports.airport_map_points_from(
@@ -196,14 +187,14 @@ def located_bags_at_hub(spark: SparkSession, data_dir: str, airport: str = HUB_A
 def current_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Located bags per status once the bag table has the whole topic and the airport table the feed."""
     return reports.status_distribution(
-        bags.refreshed_bags(spark, data_dir), airport_load.loaded_airports(spark, data_dir)
+        bags.refreshed_bags(spark, data_dir, bags.REPORT_COLUMNS), airport_load.loaded_airports(spark, data_dir)
     )
 
 
 def current_airport_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map points once the bag table has the whole topic and the airport table the feed."""
     return reports.airport_map_points(
-        bags.refreshed_bags(spark, data_dir), airport_load.loaded_airports(spark, data_dir)
+        bags.refreshed_bags(spark, data_dir, bags.REPORT_COLUMNS), airport_load.loaded_airports(spark, data_dir)
     )
 
 

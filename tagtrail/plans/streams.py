@@ -16,6 +16,7 @@ from tagtrail.plans import inputs
 from tagtrail.schemas import BAGS
 from tagtrail.session import run_dir
 from tagtrail.sources.scan_topic import read_scan_log_stream, read_scan_stream
+from tagtrail.sources.bag_table import BagTable
 from tagtrail.sources.tables import SnapshotTable, table_path
 from tagtrail.streaming.ingest import latest_emitted, start_bag_updates, start_ingest
 from tagtrail.streaming.live import report_publisher
@@ -35,14 +36,14 @@ def run_ingest(
     root: str,
     on_commit=(),
     **stream_options: str,
-) -> SnapshotTable:
+) -> BagTable:
     """Seed a bag table from the stored one, consume the whole topic into it and return the table."""
-    table = SnapshotTable(spark, f"{root}/bags", BAGS)
+    table = BagTable(spark, f"{root}/bags")
     if not table.exists():
-        version = table.write(inputs.bag_state(spark, data_dir))
+        table.seed(inputs.bag_state(spark, data_dir))
         # Reports start from the stored table, before any batch arrives.
         for callback in on_commit:
-            callback(table.read(version), version)
+            callback(table.read(), 0)
     query = start_ingest(
         _scan_stream(spark, data_dir, **stream_options),
         table,
@@ -63,13 +64,13 @@ def ingest_scan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def bag_state_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed-bag stream over the whole topic, reduced to the last row emitted per bag."""
     root = run_dir(spark, "bag_updates")
-    # The landed topic is a few large files: spread each batch over the cores.
+    # A topic without messages makes no batch; its result is this empty one.
+    spark.createDataFrame([], BAGS).write.parquet(f"{root}/updates/batch=-1")
     query = start_bag_updates(
         _scan_stream(spark, data_dir),
         f"{root}/updates",
         f"{root}/checkpoint",
         trigger=CATCH_UP,
-        spread_to=spark.sparkContext.defaultParallelism,
     )
     query.awaitTermination()
     return latest_emitted(spark.read.parquet(f"{root}/updates"))
@@ -78,6 +79,8 @@ def bag_state_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_scan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the scan export as a stream of messages to a topic folder and return what was written."""
     root = run_dir(spark, "scan_publish")
+    # An export without rows makes no batch; the topic is then this empty folder of files.
+    spark.createDataFrame([], "scan_id bigint, value binary").write.parquet(f"{root}/messages")
     query = start_publish(
         read_scan_log_stream(spark, table_path(data_dir, "scan_log")),
         f"{root}/messages",
@@ -85,7 +88,7 @@ def publish_scan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         trigger=CATCH_UP,
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/messages")
+    return spark.read.schema("scan_id bigint, value binary").parquet(f"{root}/messages")
 
 
 def live_delayed_lost_rate(spark: SparkSession, data_dir: str) -> DataFrame:

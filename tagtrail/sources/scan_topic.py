@@ -54,28 +54,27 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     return df
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file rather than a folder, in whatever file system it lies."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(location)
+
+
 def _file_stream(spark: SparkSession, path: str, schema, fmt: str, options: dict[str, str]) -> DataFrame:
     reader = spark.readStream.schema(schema).format(fmt)
-    if path.endswith(f".{fmt}") and "pathGlobFilter" not in options:
-        # A single landed file: watch its folder, keep only that file.
-        folder, _, name = path.rstrip("/").rpartition("/")
+    if _is_file(spark, path):
+        # Streams watch folders: watch the file's own and keep only that file.
+        folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).options(**options).load(folder)
     return reader.options(**options).load(path)
 
 
-# Messages per Kafka micro-batch unless the caller says otherwise: small
-# enough that the consumer's upsert takes its broadcast path and never
-# shuffles the bag table (see ``operators.scans.upsert_batch``).
-DEFAULT_MAX_OFFSETS_PER_TRIGGER = 2_000_000
-
-
 def read_scan_stream(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """The topic as a streaming DataFrame, from the earliest message, with the declared message schema."""
     if fmt == "kafka":
         raw = (
             spark.readStream.format("kafka")
             .option("startingOffsets", "earliest")
-            .option("maxOffsetsPerTrigger", str(DEFAULT_MAX_OFFSETS_PER_TRIGGER))
             .options(**options)
             .load()
         )
@@ -88,13 +87,11 @@ def read_scan_log_stream(spark: SparkSession, path: str, fmt: str = "parquet", *
     return _file_stream(spark, path, SCAN_LOG, fmt, options)
 
 
-def to_kafka_records(messages: DataFrame, key_col: str = "baggage_id") -> DataFrame:
-    """Shape encoded messages for the Kafka sink, keyed so each bag keeps one partition."""
-    return messages.select(F.col(key_col).cast("string").alias("key"), "value")
-
-
 def publish_messages(messages: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
-    """Write a batch of encoded messages to the topic (``kafka``) or to a folder (a file format)."""
+    """Write a batch of encoded messages to the topic (``kafka``) or to a folder (a file format).
+
+    For Kafka, take them from ``operators.scans.kafka_records``, which keys each one by its bag.
+    """
     writer = messages.write.format(fmt).options(**options)
     if fmt == "kafka":
         writer.save()

@@ -102,6 +102,17 @@ class SnapshotTable:
                 return version
         return None
 
+    def committed_versions(self) -> list[int]:
+        """Every snapshot that was written completely."""
+        return [v for v in self._snapshot_versions() if self._fs.exists(f"{SNAPSHOT_PREFIX}{v:020d}/{SUCCESS_MARKER}")]
+
+    def read_all(self) -> DataFrame:
+        """The rows of all committed snapshots together."""
+        paths = [self.snapshot_path(version) for version in self.committed_versions()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def exists(self) -> bool:
         return self.current_version() is not None
 

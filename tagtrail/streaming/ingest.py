@@ -7,12 +7,10 @@ trigger (30 seconds by default), takes the new messages as one micro-batch:
 2. the batch is decoded; rejected messages go to the quarantine table,
    one folder per batch id, written in overwrite mode so that a replayed
    batch replaces its own rows instead of adding copies;
-3. the bag table's current snapshot is upserted with the batch's valid
-   scans (each bag's last-arrived scan replaces its whole row) and the
-   result is published as the next snapshot, in one commit.  A batch that
-   touches a bounded number of bags is broadcast against the table, so the
-   table itself is never shuffled;
-4. optional ``on_commit`` callbacks recompute reports from that snapshot.
+3. the last-arrived valid scan of every bag in the batch is added to the bag
+   table in one commit, which is as large as the batch and not as the table
+   (see ``sources.bag_table``);
+4. optional ``on_commit`` callbacks recompute reports from the table.
 
 Progress is kept in a checkpoint, so a restart resumes after the last
 committed batch.  If a failure strikes after the snapshot is published but
@@ -37,7 +35,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtrail.operators import scans
 from tagtrail.sources.scan_topic import spread_over_cores
-from tagtrail.sources.tables import SnapshotTable, with_load_metrics
+from tagtrail.sources.bag_table import BagTable
+from tagtrail.sources.tables import with_load_metrics
 
 log = logging.getLogger(__name__)
 
@@ -54,11 +53,11 @@ def _with_batch_metrics(raw: DataFrame) -> DataFrame:
 def apply_scan_batch(
     batch: DataFrame,
     batch_id: int,
-    table: SnapshotTable,
+    table: BagTable,
     quarantine_root: str | None = None,
     on_commit: tuple[OnCommit, ...] = (),
 ) -> int | None:
-    """Apply one batch of raw messages to the bag table; returns the published version.
+    """Apply one batch of raw messages to the bag table; returns the number of batches since its base.
 
     Returns None for an empty batch, which changes nothing.
     """
@@ -71,21 +70,20 @@ def apply_scan_batch(
         if quarantine_root is not None:
             rejected = scans.one_row_per_message(scans.rejected_scans(decoded))
             rejected.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
-        version = table.write(scans.upsert_batch(table.read(), scans.valid_scans(decoded)))
+        version = table.add_scans(scans.valid_scans(decoded))
     finally:
         decoded.unpersist()
     log.info(
-        "scan batch %s: %s input rows; published bag table version %s", batch_id, rows_read.get.get("rows"), version
+        "scan batch %s: %s input rows; batch %s since the table's base", batch_id, rows_read.get.get("rows"), version
     )
-    snapshot = table.read(version)
     for callback in on_commit:
-        callback(snapshot, version)
+        callback(table.read(), version)
     return version
 
 
 def start_ingest(
     raw: DataFrame,
-    table: SnapshotTable,
+    table: BagTable,
     checkpoint: str,
     quarantine_root: str | None = None,
     trigger: dict | None = None,
@@ -113,22 +111,18 @@ def start_ingest(
     return writer.start()
 
 
-def bag_updates(raw: DataFrame, spread_to: int | None = None) -> DataFrame:
+def bag_updates(raw: DataFrame) -> DataFrame:
     """Streaming frame of changed bags: per batch, the current row of every bag it touched.
 
     Run it in ``update`` output mode.  State holds one row per bag and never
     expires, because bags are never deleted and late scans are always
-    applied; at scale, use the RocksDB state store.  ``spread_to`` deals the
-    raw rows over that many partitions before decoding, for sources that
-    deliver few large partitions (landed files).
+    applied; at scale, use the RocksDB state store.
     """
-    if spread_to:
-        raw = raw.repartition(spread_to)
     return scans.latest_per_bag(scans.valid_scans(scans.decode_scans(raw)))
 
 
 def start_bag_updates(
-    raw: DataFrame, target: str, checkpoint: str, trigger: dict | None = None, spread_to: int | None = None
+    raw: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Write each batch's changed bags to ``target/batch=<id>`` (overwritten on replay)."""
 
@@ -136,7 +130,7 @@ def start_bag_updates(
         batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     return (
-        bag_updates(raw, spread_to)
+        bag_updates(raw)
         .writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)

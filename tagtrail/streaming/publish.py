@@ -19,8 +19,7 @@ def start_publish(
 ) -> StreamingQuery:
     """Encode a streaming scan export and append the messages to ``target``."""
     if fmt == "kafka":
-        # Kafka records are keyed by bag so every scan of a bag shares a partition.
-        messages = scans.encode_scans(scan_log, key_col="baggage_id").withColumnRenamed("baggage_id", "key")
+        messages = scans.kafka_records(scan_log)
     else:
         messages = scans.encode_scans(scan_log)
     writer = stream_writer(messages, target, checkpoint, fmt, **options)

@@ -24,7 +24,6 @@ def test_all_airports(spark, odd):
         assert rows_of(board.airport_choices, True) == rows_of(dashboard.airport_choices(spark, odd), True)
         assert rows_of(board.located_bags) == rows_of(dashboard.located_bags(spark, odd))
     finally:
-        board.release()
 
 
 def test_hub_selection(spark, odd):
@@ -38,4 +37,3 @@ def test_hub_selection(spark, odd):
         assert rows_of(board.airport_distribution) == rows_of(dashboard.airport_distribution(spark, odd))
         assert rows_of(board.airport_choices) == rows_of(dashboard.airport_choices(spark, odd))
     finally:
-        board.release()

@@ -20,6 +20,8 @@ JOBS = [
     airport_load.quarantine_airport_records, airport_load.first_airport_per_code, airport_load.new_airport_codes,
     airport_load.conflicting_airport_records, airport_load.load_airport_locations, publishing.scan_date_time,
     publishing.publish_scan_log, streams.ingest_scan_stream, streams.live_delayed_lost_rate,
+    streams.bag_state_updates, streams.publish_scan_stream, streams.live_status_distribution,
+    bags.stale_bags, bags.affected_passengers, bags.daily_delayed_lost_rate,
 ]
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from helpers import airport_table, bag_table, message, raw_messages, rows_of
 from pyspark.sql import functions as F
 
-from tagtrail.operators import dimension
 from tagtrail.operators import reports as R
 from tagtrail.operators import scans as S
 
@@ -31,16 +30,16 @@ def test_hot_bag_folds_to_its_last_arrival(spark):
     assert "partial_max_by" in plan
 
 
-def test_salted_join_equals_broadcast_join(spark):
+def test_shuffled_join_equals_broadcast_join(spark):
     airports = airport_table(spark, [("QHB", "Hub", 1.0, 2.0), ("AAA", "Other", 3.0, 4.0), ("NNN", None, 0.0, 0.0)])
     rows = [
         (f"BAG{i}", None, "Desk", "QHB" if i % 3 else ("AAA" if i % 2 else "NNN"), None, None, "FL", "Lost", i)
         for i in range(600)
     ]
-    bags = bag_table(spark, rows)
-    broadcast = rows_of(R.locate_bags(bags, airports))
-    named = R.named_airports(airports)
-    salted = dimension.join_dimension(bags, named, "airport_code", "iata_code", max_rows=1, salt_key="baggage_id")
-    assert rows_of(salted.select(*R.LOCATED_COLUMNS)) == broadcast
-    plan = salted._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" not in plan and "_salt" in plan
+    located = rows_of(R.locate_bags(bag_table(spark, rows), airports))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows_of(R.locate_bags(bag_table(spark, rows), airports)) == located
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -6,15 +6,14 @@ import os
 import time
 
 import pytest
-from helpers import rows_of
+from helpers import bag_table, message, raw_messages, rows_of
 
 from tagtrail.operators import scans as S
 from tagtrail.plans import bags as jobs
-from tagtrail.plans import inputs
-from tagtrail.schemas import BAGS
+from tagtrail.plans import inputs, publishing, streams
 from tagtrail.sources.scan_topic import read_scan_stream
-from tagtrail.sources.tables import SnapshotTable
-from tagtrail.streaming.ingest import latest_emitted, start_bag_updates, start_ingest
+from tagtrail.sources.bag_table import BagTable
+from tagtrail.streaming.ingest import apply_scan_batch, latest_emitted, start_bag_updates, start_ingest
 
 CATCH_UP = {"availableNow": True}
 
@@ -32,7 +31,7 @@ def land_in_parts(spark, data_dir: str, folder: str, parts: int, start: int = 0,
     time.sleep(0.01)
 
 
-def run_ingest(spark, landing: str, table: SnapshotTable, checkpoint: str, quarantine: str) -> None:
+def run_ingest(spark, landing: str, table: BagTable, checkpoint: str, quarantine: str) -> None:
     raw = read_scan_stream(spark, landing, maxFilesPerTrigger="1", recursiveFileLookup="true")
     start_ingest(raw, table, checkpoint, quarantine, trigger=CATCH_UP).awaitTermination()
 
@@ -42,9 +41,9 @@ def odd(test_data_root):
     return f"{test_data_root}/odd"
 
 
-def seeded_table(spark, odd, root: str) -> SnapshotTable:
-    table = SnapshotTable(spark, f"{root}/bags", BAGS)
-    table.write(inputs.bag_state(spark, odd))
+def seeded_table(spark, odd, root: str) -> BagTable:
+    table = BagTable(spark, f"{root}/bags")
+    table.seed(inputs.bag_state(spark, odd))
     return table
 
 
@@ -53,7 +52,7 @@ def test_many_batches_equal_one_batch(spark, odd, scratch):
     land_in_parts(spark, odd, landing, parts=4)
     table = seeded_table(spark, odd, scratch)
     run_ingest(spark, landing, table, f"{scratch}/checkpoint", f"{scratch}/quarantine")
-    assert table.current_version() == 4
+    assert table.batches() == 4
     assert rows_of(table.read()) == rows_of(jobs.refreshed_bags(spark, odd))
     quarantined = spark.read.parquet(f"{scratch}/quarantine").drop("batch")
     assert rows_of(quarantined) == rows_of(jobs.rejected_scan_messages(spark, odd))
@@ -64,18 +63,16 @@ def test_restart_resumes_after_last_committed_batch(spark, odd, scratch):
     table = seeded_table(spark, odd, scratch)
     land_in_parts(spark, odd, landing, parts=5, stop=2)
     run_ingest(spark, landing, table, f"{scratch}/checkpoint", f"{scratch}/quarantine")
-    assert table.current_version() == 2
+    assert table.batches() == 2
     land_in_parts(spark, odd, landing, parts=5, start=2)
     run_ingest(spark, landing, table, f"{scratch}/checkpoint", f"{scratch}/quarantine")
-    assert table.current_version() == 5
+    assert table.batches() == 5
     assert rows_of(table.read()) == rows_of(jobs.refreshed_bags(spark, odd))
 
 
 def test_replayed_batch_changes_nothing(spark, odd, scratch):
     table = seeded_table(spark, odd, scratch)
     raw = inputs.scan_messages(spark, odd)
-    from tagtrail.streaming.ingest import apply_scan_batch
-
     apply_scan_batch(raw, 0, table, f"{scratch}/quarantine")
     once = rows_of(table.read())
     apply_scan_batch(raw, 0, table, f"{scratch}/quarantine")
@@ -84,11 +81,9 @@ def test_replayed_batch_changes_nothing(spark, odd, scratch):
 
 
 def test_empty_batch_is_skipped(spark, odd, scratch):
-    from tagtrail.streaming.ingest import apply_scan_batch
-
     table = seeded_table(spark, odd, scratch)
     assert apply_scan_batch(inputs.scan_messages(spark, odd).limit(0), 0, table) is None
-    assert table.current_version() == 0
+    assert table.batches() == 0
 
 
 def test_changed_bag_stream_converges_to_rebuild(spark, odd, scratch):
@@ -137,8 +132,6 @@ def test_crash_after_publishing_a_batch_then_restart(spark, odd, scratch):
 def test_each_batch_reports_its_input_rows(spark, odd, scratch, caplog):
     import logging
 
-    from tagtrail.streaming.ingest import apply_scan_batch
-
     table = seeded_table(spark, odd, scratch)
     raw = inputs.scan_messages(spark, odd)
     with caplog.at_level(logging.INFO, logger="tagtrail.streaming.ingest"):
@@ -163,3 +156,59 @@ def test_published_stream_equals_batch_publish_for_any_split(spark, odd, scratch
     start_publish(stream, f"{scratch}/topic", f"{scratch}/checkpoint", trigger=CATCH_UP).awaitTermination()
     published = spark.read.parquet(f"{scratch}/topic")
     assert rows_of(published) == rows_of(encode_scans(inputs.scan_log(spark, odd)))
+
+
+def made_up_scan(seq: int, status: str) -> str:
+    return message(
+        baggage_id="BAG1", passenger_id="P", scanner_location="Desk", airport_code="QHB", date="2026-03-02",
+        time=f"10:00:{seq:02d}", flight_number="FL1", status=status,
+    )
+
+
+def test_message_repeated_in_a_later_batch_changes_nothing(spark, scratch):
+    table = BagTable(spark, f"{scratch}/bags")
+    stored = ("BAG1", "P", "Desk", "AAA", None, None, "FL1", "Loaded on Plane", 99)
+    table.seed(bag_table(spark, [stored, ("BAG2", *stored[1:])]))
+    messages = raw_messages(spark, [made_up_scan(1, "Lost"), made_up_scan(2, "Picked Up")])
+
+    def state():
+        return {row.baggage_id: row.status for row in table.read().collect()}
+
+    expected = {"BAG1": "Picked Up", "BAG2": "Loaded on Plane"}
+    apply_scan_batch(messages, 0, table)
+    assert state() == expected
+    apply_scan_batch(messages.where("seq = 1"), 1, table)
+    assert state() == expected
+    table.compact()
+    assert state() == expected and table.batches() == 0
+    apply_scan_batch(messages.where("seq = 1"), 2, table)
+    assert state() == expected
+
+
+def test_batch_writes_only_the_bags_it_touches(spark, odd, scratch):
+    table = seeded_table(spark, odd, scratch)
+    apply_scan_batch(raw_messages(spark, [made_up_scan(1, "Lost"), made_up_scan(2, "Lost")]), 0, table)
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/bags/changes-0").count() == 1
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, odd, tmp_path_factory):
+    """The odd tables, each stored as a folder of several part files."""
+    folder = tmp_path_factory.mktemp("folders")
+    for name in ("scan_messages", "scan_log", "bag_state", "airport_pages", "airport_locations"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("stream", "batch"),
+    [
+        (streams.ingest_scan_stream, jobs.refreshed_bags),
+        (streams.bag_state_updates, jobs.rebuild_bag_state),
+        (streams.publish_scan_stream, publishing.encoded_scan_log),
+        (streams.live_delayed_lost_rate, jobs.current_delayed_lost_rate),
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_streams_read_tables_of_several_files(spark, odd, folder_tables, stream, batch):
+    assert rows_of(stream(spark, folder_tables)) == rows_of(batch(spark, odd))

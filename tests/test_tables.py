@@ -46,26 +46,3 @@ def test_upsert_reads_and_writes_the_same_table(spark, scratch):
     table.write(upsert_bags(table.read(), update))
     # The scan replaces the whole row even though the stored seq is larger.
     assert rows_of(table.read()) == [("BAG1", None, None, None, None, None, None, None, 3)]
-
-
-def test_broadcast_upsert_equals_shuffle_upsert(spark, test_data_root):
-    from tagtrail.operators.scans import upsert_bags, upsert_batch
-    from tagtrail.plans import bags, inputs
-
-    data_dir = f"{test_data_root}/odd"
-    current = inputs.bag_state(spark, data_dir)
-    new_scans = bags.topic_scans(spark, data_dir)
-    expected = rows_of(upsert_bags(current, new_scans))
-    assert rows_of(upsert_batch(current, new_scans)) == expected
-    # Above the broadcast bound the shuffle path is taken, with the same result.
-    assert rows_of(upsert_batch(current, new_scans, max_broadcast_bags=10)) == expected
-    plan = upsert_batch(current, new_scans)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
-
-
-def test_kafka_batches_fit_the_broadcast_upsert():
-    from tagtrail.operators.scans import MAX_BROADCAST_BAGS
-    from tagtrail.sources.scan_topic import DEFAULT_MAX_OFFSETS_PER_TRIGGER
-
-    # A batch never holds more scans than the broadcast path accepts.
-    assert DEFAULT_MAX_OFFSETS_PER_TRIGGER <= MAX_BROADCAST_BAGS
