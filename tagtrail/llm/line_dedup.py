@@ -46,7 +46,8 @@ def line_occurrences(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
 def shared_lines(occurrences: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The lines found in at least ``min_documents`` documents, with the largest doc_id that has them."""
     order = Window.partitionBy("high", "low", "doc_id").orderBy("position")
-    first = occurrences.repartitionByRange("high", "low", "doc_id").where(F.row_number().over(order) == 1)
+    placed = occurrences.repartitionByRange("high", "low", "doc_id").select("*", F.row_number().over(order).alias("nth"))
+    first = placed.where("nth = 1")
     return (
         first.groupBy("high", "low")
         .agg(F.count("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
