@@ -14,7 +14,8 @@ A suffix array of the whole corpus would have one entry per byte.  Prefix-free p
    places in these two suffix arrays, and passages are equal when both pairs of prefixes are.
 
 Matches never cross documents.  Copies are folded before anything is compared, so a comparison grows
-with the number of different surroundings of a passage, not with its copies.
+with the number of different surroundings of a passage, not with its copies.  A middle in very many
+surroundings (a notice on millions of pages) would still fill one task; Spark counts its passages instead.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtrail.llm.texts import read_documents, saved, whole_text
@@ -38,6 +39,8 @@ TRIGGER_BYTES = 12
 BLOCK = 1 << 20
 #: Kinds of surroundings that one task compares, on average.
 TASK_CONTEXTS = 100_000
+#: Triggers with one middle up to which a single task compares their surroundings.
+MIDDLE_TRIGGERS = 50_000
 
 _BASE = 0x9E3779B97F4A7C15
 _SIZE = BLOCK + 4 * PASSAGE_BYTES + TRIGGER_WINDOW
@@ -202,6 +205,38 @@ def _compare_contexts(batches: Iterable[pa.RecordBatch], length: int) -> Iterato
     )
 
 
+def count_passages(contexts: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
+    """The repeated passages of triggers whose surroundings are too many for one task.
+
+    Takes the same rows as the comparison in a task and finds the same ranges.  Every passage becomes a
+    row with its SHA-256, and a grouped sum tells which ones occur more than once.
+    """
+    size = F.octet_length("before")
+    back = F.col("back")
+    passages = saved(
+        contexts.withColumn("back", F.explode(F.sequence(F.col("nearest").cast("int"), size))).select(
+            "middle",
+            "extent",
+            "uses",
+            "back",
+            F.sha2(
+                F.concat(F.substr("before", size - back + 1, back), F.substr("after", F.lit(1), F.lit(length) - back)), 256
+            ).alias("passage"),
+        ),
+        "crowded_passages",
+    )
+    repeated = saved(passages.groupBy("passage").agg(F.sum("uses").alias("n")).where("n > 1").select("passage"), "repeated_passages")
+    # Offsets in a row without a gap keep the same distance to their row number.
+    order = Window.partitionBy("middle", "extent").orderBy("back")
+    return (
+        passages.join(repeated, "passage")
+        .select("middle", "extent", "back", (back - F.row_number().over(order)).alias("run"))
+        .groupBy("middle", "extent", "run")
+        .agg(F.min("back").cast("bigint").alias("near"), F.max("back").cast("bigint").alias("far"))
+        .drop("run")
+    )
+
+
 def _remove_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge each text's repeated stretches and cut them out."""
     for batch in batches:
@@ -237,28 +272,38 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES)
         F.count(F.lit(1)).alias("uses"), (F.min("extent") != F.max("extent")).alias("mixed")
     )
     # Saved before the join: Spark can split a common middle's rows only if no aggregate shares their stage.
-    middles = saved(middles.where("uses > 1").select("middle", "mixed"), "repeated_middles")
+    crowded = F.col("mixed") & (F.col("uses") > MIDDLE_TRIGGERS)
+    middles = saved(
+        middles.where("uses > 1").select("middle", "mixed", crowded.alias("crowded")), "repeated_middles"
+    )
     repeated = saved(triggers.join(middles, "middle"), "repeated_triggers")
     mixed = repeated.where("mixed")
-    kinds = mixed.groupBy("middle", "extent").agg(
-        F.count(F.lit(1)).alias("uses"), F.min(F.struct("doc_id", "at", "first", "last")).alias("one")
-    )
-    by_document = kinds.groupBy(F.col("one.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("middle", "extent", "uses", "one.at", "one.first", "one.last")).alias("triggers")
-    )
     texts = documents.select("doc_id", whole_text().cast("binary").alias("body"))
-    contexts = texts.dropDuplicates(["doc_id"]).join(by_document, "doc_id").select("body", "triggers")
+
+    def contexts(chosen: DataFrame) -> DataFrame:
+        """One trigger of each kind, with the text before and after it."""
+        kinds = chosen.groupBy("middle", "extent").agg(
+            F.count(F.lit(1)).alias("uses"), F.min(F.struct("doc_id", "at", "first", "last")).alias("one")
+        )
+        by_document = kinds.groupBy(F.col("one.doc_id").alias("doc_id")).agg(
+            F.collect_list(F.struct("middle", "extent", "uses", "one.at", "one.first", "one.last")).alias("triggers")
+        )
+        with_triggers = texts.dropDuplicates(["doc_id"]).join(by_document, "doc_id").select("body", "triggers")
+        return with_triggers.mapInArrow(
+            lambda batches: _cut_contexts(batches, length),
+            "middle bigint, extent bigint, uses bigint, nearest bigint, before binary, after binary",
+        )
+
     tasks = max(
         int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(mixed.count() / TASK_CONTEXTS)
     )
     found = (
-        contexts.mapInArrow(
-            lambda batches: _cut_contexts(batches, length),
-            "middle bigint, extent bigint, uses bigint, nearest bigint, before binary, after binary",
-        )
+        contexts(mixed.where("not crowded"))
         .repartition(tasks, "middle")
         .mapInArrow(lambda batches: _compare_contexts(batches, length), "middle bigint, extent bigint, near bigint, far bigint")
     )
+    if not middles.where("crowded").isEmpty():
+        found = found.unionByName(count_passages(contexts(mixed.where("crowded")), length))
     spans = (
         repeated.where("not mixed")
         .select("doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))

@@ -33,8 +33,9 @@ def result_of(documents, length: int) -> dict:
     return {row.doc_id: (row.n_bytes, bytes(row.kept)) for row in found}
 
 
-@pytest.mark.parametrize("length", [400, 60])
-def test_matches_table_of_windows(corpus, length):
+@pytest.mark.parametrize(("length", "in_one_task"), [(400, 50_000), (60, 50_000), (400, 0), (60, 3)])
+def test_matches_table_of_windows(corpus, monkeypatch, length, in_one_task):
+    monkeypatch.setattr(substring_dedup, "MIDDLE_TRIGGERS", in_one_task)
     rng = random.Random(length)
     words = ["".join(rng.choice("abcdeé ") for _ in range(5)) for _ in range(2000)]
     passages = [" ".join(rng.choices(words, k=rng.randint(20, 160))) for _ in range(8)]
