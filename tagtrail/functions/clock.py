@@ -26,6 +26,12 @@ def is_clock_time(text: Column) -> Column:
     return text.rlike(TIME_PATTERN)
 
 
+def event_seconds(date: Column, time: Column) -> Column:
+    """Seconds from 1970 to a DATE and an ``HH:mm:ss`` time of that day, null when either is missing."""
+    of_day = sum(F.substring(time, at, 2).cast("long") * unit for at, unit in ((1, 3600), (4, 60), (7, 1)))
+    return F.unix_date(date).cast("long") * SECONDS_PER_DAY + of_day
+
+
 def _epoch_seconds(ts: Column) -> Column:
     # Whole seconds since the epoch, rounded down, so a fraction is dropped
     # rather than rounded and instants before 1970 still floor correctly.

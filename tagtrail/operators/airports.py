@@ -25,7 +25,8 @@ BAD_COORDINATE = "bad_coordinate"
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Every page with its parsed ``data`` array and whether it ends the feed.
 
-    Output: ``page_offset``, ``data`` (ARRAY<VARIANT> or null) and ``ends_feed``.
+    Output: ``page_offset``, ``data`` (ARRAY<VARIANT> or null), ``ends_feed`` and ``kind``, the JSON kind
+    of the data ('' when the page has none, null when it is not exactly one JSON object).
     """
     accept_repeated_keys(pages)
     wrapped = pages.select("page_offset", "body", parse_wrapped(F.col("body")).alias("_wrapped"))
@@ -35,11 +36,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         data_kind.startswith("ARRAY"),
         F.try_variant_get(F.col("_obj"), "$.data", "array<variant>"),
     )
-    with_data = parsed.select("page_offset", data.alias("data"))
+    kind = F.when(F.col("_obj").isNotNull(), F.coalesce(data_kind, F.lit("")))
+    with_data = parsed.select("page_offset", data.alias("data"), kind.alias("kind"))
     return with_data.select(
         "page_offset",
         "data",
         (F.col("data").isNull() | (F.size("data") == 0)).alias("ends_feed"),
+        "kind",
     )
 
 
@@ -48,6 +51,23 @@ def feed_end(parsed: DataFrame) -> DataFrame:
     return parsed.agg(F.min(F.when(F.col("ends_feed"), F.col("page_offset"))).alias("end_page_offset"))
 
 
+def feed_end_reason(parsed: DataFrame) -> DataFrame:
+    """One row: the offset of the page that ends the feed and why it does, both null for a feed without end.
+
+    An error response has no data (``missing_data``), while the regular end is a page with empty data.
+    """
+    kind = F.col("kind")
+    reason = (
+        F.when(kind.isNull(), F.lit("not_an_object"))
+        .when(kind == "", F.lit("missing_data"))
+        .when((kind == "VOID") | kind.startswith("ARRAY"), F.lit("empty_data"))
+        .otherwise(F.lit("not_an_array"))
+    )
+    return parsed.where("ends_feed").agg(
+        F.min("page_offset").alias("end_page_offset"), F.min_by(reason, "page_offset").alias("reason")
+    )
+
+
 def pages_before_end(parsed: DataFrame) -> DataFrame:
     """The parsed pages that precede the feed's end.
 

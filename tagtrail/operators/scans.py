@@ -134,6 +134,18 @@ def latest_per_bag(scans: DataFrame, columns: Iterable[str] = BAG_COLUMNS) -> Da
     )
 
 
+def unkeyed_bag_state(records: DataFrame) -> DataFrame:
+    """Current state of every bag from a topic whose messages have no keys.
+
+    One bag's scans are then spread over partitions, so offsets alone do not order them: the last arrival
+    is the one with the latest broker time, then the highest partition and offset.  Takes the columns
+    ``timestamp``, ``partition``, ``offset`` and ``value`` of a Kafka source.
+    """
+    arrival = F.struct("timestamp", "partition", "offset")
+    latest = latest_per_bag(valid_scans(decode_scans(records.select(arrival.alias("seq"), "value"))))
+    return latest.select(*[c for c in BAG_COLUMNS if c != "seq"], "seq.partition", "seq.offset")
+
+
 def upsert_bags(current: DataFrame, scans: DataFrame, columns: Iterable[str] = BAG_COLUMNS) -> DataFrame:
     """Apply scans to a bag table: each bag's last-arrived scan replaces its whole row.
 

@@ -30,6 +30,11 @@ def read_airport_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.page_record_counts(parsed_pages(spark, data_dir))
 
 
+def airport_feed_end_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: where the feed ended and why, so that an error response is not taken for its end."""
+    return airports.feed_end_reason(parsed_pages(spark, data_dir))
+
+
 def flatten_airport_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feed record before the end, coordinates as sent."""
     return airports.flatten_airports(parsed_pages(spark, data_dir))

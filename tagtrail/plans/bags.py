@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.operators import reports, scans
+from tagtrail.operators import history, reports, scans
 from tagtrail.plans import inputs
 from tagtrail.schemas import BAG_COLUMNS, BAGS, SCAN_REJECTS
 from tagtrail.session import run_dir
@@ -158,6 +158,16 @@ def daily_delayed_lost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_delayed_lost_rate(topic_scans(spark, data_dir))
 
 
+def bag_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport: the time between consecutive scans of a bag there, to spot slow transfer points."""
+    return history.bag_dwell_times(topic_scans(spark, data_dir))
+
+
+def delayed_lost_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport: cases of delayed or lost bags, how many were recovered and how long that took."""
+    return history.delayed_lost_recovery(topic_scans(spark, data_dir))
+
+
 # Restatements in DuckDB SQL over the source tables registered as
 # views under their names.  They restate each job's result independently of
 # the Spark code above, and the tests compare the two.
@@ -279,3 +289,32 @@ WHERE last_event IS NOT NULL AND last_event < newest_event"""
 TOPIC_DELAYED_LOST_RATE_SQL = f"WITH {DECODED_MESSAGES_SQL}" + _rate_sql("latest")
 
 CURRENT_DELAYED_LOST_RATE_SQL = f"WITH {DECODED_MESSAGES_SQL}" + _rate_sql("refreshed")
+
+
+BAG_DWELL_TIMES_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+steps AS (
+    SELECT airport_code, lag(airport_code) OVER bag AS airport_before,
+           epoch(date + time::TIME) - lag(epoch(date + time::TIME)) OVER bag AS seconds
+    FROM valid WINDOW bag AS (PARTITION BY baggage_id ORDER BY seq)
+)
+SELECT airport_code, count(*) AS steps, avg(seconds) AS mean_seconds, median(seconds) AS median_seconds
+FROM steps WHERE airport_code = airport_before AND seconds >= 0 GROUP BY airport_code"""
+
+DELAYED_LOST_RECOVERY_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+flagged AS (
+    SELECT baggage_id, seq, airport_code, epoch(date + time::TIME) AS at,
+           coalesce(status IN ('Delayed', 'Lost'), false) AS missing
+    FROM valid
+),
+starts AS (
+    SELECT * FROM flagged
+    QUALIFY missing AND NOT coalesce(lag(missing) OVER (PARTITION BY baggage_id ORDER BY seq), false)
+),
+ends AS (SELECT * FROM flagged WHERE NOT missing),
+cases AS (
+    SELECT s.airport_code, e.seq IS NOT NULL AS recovered, e.at - s.at AS seconds
+    FROM starts s ASOF LEFT JOIN ends e ON s.baggage_id = e.baggage_id AND s.seq < e.seq
+)
+SELECT airport_code, count(*) AS cases, count(*) FILTER (WHERE recovered) AS recovered,
+       median(seconds) FILTER (WHERE seconds >= 0) AS median_seconds
+FROM cases GROUP BY airport_code"""

@@ -10,6 +10,7 @@ the map points, never to the airport shares or the selection list.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,17 @@ from tagtrail.plans import airport_load, bags, inputs
 # The network's hub airport: the single-airport view the dashboard opens on.
 HUB_AIRPORT = "QHB"
 
+# The values that a row of any ordered report may have.
+REPORT_VALUES = {
+    "item": "string",
+    "bags": "bigint",
+    "delayed_lost_baggage": "bigint",
+    "percentage": "double",
+    "airport_name": "string",
+    "latitude": "double",
+    "longitude": "double",
+}
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -67,6 +79,37 @@ class Dashboard:
         return out
 
 
+    def as_table(self) -> DataFrame:
+        """The ordered reports in one typed table: each row's report, place in it (from 0) and values.
+
+        ``item`` is what the row is about: a status in the status counts, otherwise an airport code.
+        Values that a report does not have are null.
+        """
+        rate = {"bags": "total_baggage", "percentage": "delayed_lost_percentage"}
+        parts = [
+            ("status_distribution", self.status_distribution, reports.status_order(), {"item": "status", "bags": "bag_count"}),
+            ("delayed_lost_rate", self.delayed_lost_rate, reports.rate_order(), rate),
+            ("airport_map_points", self.airport_map_points, reports.airport_order(), rate),
+            (
+                "airport_distribution",
+                self.airport_distribution,
+                reports.share_order(),
+                {"bags": "bag_count", "percentage": "share_percentage"},
+            ),
+            ("airport_choices", self.airport_choices, reports.choice_order(), {}),
+        ]
+        frames = []
+        for name, df, order, names in parts:
+            source = {"item": "airport_code"} | names
+            values = []
+            for column, kind in REPORT_VALUES.items():
+                held = source.get(column, column)
+                values.append((F.col(held) if held in df.columns else F.lit(None)).cast(kind).alias(column))
+            position = (F.row_number().over(Window.orderBy(*order)) - 1).cast("int")
+            frames.append(df.select(F.lit(name).alias("report"), position.alias("position"), *values))
+        return reduce(DataFrame.unionByName, frames)
+
+
 def build_dashboard(bag_rows: DataFrame, airport_rows: DataFrame, selection: str = reports.ALL_AIRPORTS) -> Dashboard:
     """All reports from one bag snapshot and one airport snapshot.
 
@@ -99,6 +142,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, selection: str = repor
     ).as_rows()
 
 
+def dashboard_refresh_at_hub(spark: SparkSession, data_dir: str, airport: str = HUB_AIRPORT) -> DataFrame:
+    """The ordered dashboard reports for one selected airport; shares and choices still cover all airports."""
+    return build_dashboard(
+        inputs.bag_state(spark, data_dir), inputs.airport_locations(spark, data_dir), airport
+    ).as_table()
+
+
 # Reports over the stored tables.
 
 

@@ -18,7 +18,7 @@ from tagtrail.session import run_dir
 from tagtrail.sources.scan_topic import read_scan_log_stream, read_scan_stream
 from tagtrail.sources.bag_table import BagTable
 from tagtrail.sources.tables import SnapshotTable, table_path
-from tagtrail.streaming.ingest import latest_emitted, start_bag_updates, start_ingest
+from tagtrail.streaming.ingest import BATCH_COUNTS, latest_emitted, start_bag_updates, start_ingest
 from tagtrail.streaming.live import report_publisher
 from tagtrail.streaming.publish import start_publish
 
@@ -51,6 +51,7 @@ def run_ingest(
         quarantine_root=f"{root}/quarantine",
         trigger=CATCH_UP,
         on_commit=tuple(on_commit),
+        counts_root=f"{root}/counts",
     )
     query.awaitTermination()
     return table
@@ -61,6 +62,15 @@ def ingest_scan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ingest(spark, data_dir, run_dir(spark, "scan_ingest")).read()
 
 
+def scan_batch_counts(spark: SparkSession, data_dir: str, **stream_options: str) -> DataFrame:
+    """Input rows, valid and rejected messages of every micro-batch of the consumer, repeats included."""
+    root = run_dir(spark, "scan_counts")
+    # A topic without messages makes no batch; its result is this empty one.
+    spark.createDataFrame([], BATCH_COUNTS).write.parquet(f"{root}/counts/batch=-1")
+    run_ingest(spark, data_dir, root, **stream_options)
+    return spark.read.schema(BATCH_COUNTS).parquet(f"{root}/counts").select("batch_id", "input_rows", "valid", "rejected")
+
+
 def bag_state_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed-bag stream over the whole topic, reduced to the last row emitted per bag."""
     root = run_dir(spark, "bag_updates")

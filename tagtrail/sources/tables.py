@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,14 +43,16 @@ def query(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     return spark.sql(sql)
 
 
-def with_load_metrics(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+def with_load_metrics(df: DataFrame, name: str, **counted: Column) -> tuple[DataFrame, Observation]:
     """Count the rows of a load as they flow through its first action.
 
     The count is read from ``observation.get["rows"]`` once that action has
-    run; it costs no extra pass over the data.
+    run; it costs no extra pass over the data.  Rows that meet a condition of
+    ``counted`` are counted too, under its name.
     """
     observation = Observation(name)
-    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+    metrics = [F.count_if(condition).alias(key) for key, condition in counted.items()]
+    return df.observe(observation, F.count(F.lit(1)).alias("rows"), *metrics), observation
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -10,7 +10,9 @@ trigger (30 seconds by default), takes the new messages as one micro-batch:
 3. the last-arrived valid scan of every bag in the batch is added to the bag
    table in one commit, which is as large as the batch and not as the table
    (see ``sources.bag_table``);
-4. optional ``on_commit`` callbacks recompute reports from the table.
+4. the batch's input rows, valid and rejected messages, observed while it was decoded, are kept in
+   a table of counts, if one is named;
+5. optional ``on_commit`` callbacks recompute reports from the table.
 
 Progress is kept in a checkpoint, so a restart resumes after the last
 committed batch.  If a failure strikes after the snapshot is published but
@@ -43,6 +45,8 @@ log = logging.getLogger(__name__)
 # Processing-time trigger of the consumer: a batch every 30 seconds.
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
+BATCH_COUNTS = "batch_id bigint, input_rows bigint, valid bigint, rejected bigint"
+
 OnCommit = Callable[[DataFrame, int], None]
 
 
@@ -56,6 +60,7 @@ def apply_scan_batch(
     table: BagTable,
     quarantine_root: str | None = None,
     on_commit: tuple[OnCommit, ...] = (),
+    counts_root: str | None = None,
 ) -> int | None:
     """Apply one batch of raw messages to the bag table; returns the number of batches since its base.
 
@@ -64,8 +69,11 @@ def apply_scan_batch(
     if batch.isEmpty():
         log.info("scan batch %s is empty; skipped", batch_id)
         return None
-    observed, rows_read = with_load_metrics(batch, f"scan_batch_{batch_id}")
-    decoded = scans.decode_scans(spread_over_cores(observed)).persist()
+    valid = F.col("reason").isNull()
+    observed, counts = with_load_metrics(
+        scans.decode_scans(spread_over_cores(batch)), f"scan_batch_{batch_id}", valid=valid, rejected=~valid
+    )
+    decoded = observed.persist()
     try:
         if quarantine_root is not None:
             rejected = scans.one_row_per_message(scans.rejected_scans(decoded))
@@ -73,9 +81,13 @@ def apply_scan_batch(
         version = table.add_scans(scans.valid_scans(decoded))
     finally:
         decoded.unpersist()
-    log.info(
-        "scan batch %s: %s input rows; batch %s since the table's base", batch_id, rows_read.get.get("rows"), version
-    )
+    counted = counts.get
+    log.info("scan batch %s: %s; batch %s since the table's base", batch_id, counted, version)
+    if counts_root is not None:
+        row = (batch_id, counted["rows"], counted["valid"], counted["rejected"])
+        batch.sparkSession.createDataFrame([row], BATCH_COUNTS).write.mode("overwrite").parquet(
+            f"{counts_root}/batch={batch_id}"
+        )
     for callback in on_commit:
         callback(table.read(), version)
     return version
@@ -89,6 +101,7 @@ def start_ingest(
     trigger: dict | None = None,
     on_commit: tuple[OnCommit, ...] = (),
     query_name: str | None = None,
+    counts_root: str | None = None,
 ) -> StreamingQuery:
     """Start the consumer on a streaming frame of raw messages ``(seq, broker_ts, value)``.
 
@@ -98,7 +111,7 @@ def start_ingest(
     table.ensure()
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_scan_batch(batch, batch_id, table, quarantine_root, on_commit)
+        apply_scan_batch(batch, batch_id, table, quarantine_root, on_commit, counts_root)
 
     writer = (
         _with_batch_metrics(raw)

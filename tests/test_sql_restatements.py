@@ -45,6 +45,8 @@ PAIRS = {
     "bag_state_as_of": (bags.bag_state_as_of, bags.BAG_STATE_AS_OF_SQL),
     "bag_state_changes": (bags.bag_state_changes, bags.BAG_STATE_CHANGES_SQL),
     "late_arriving_scans": (bags.late_arriving_scans, bags.LATE_ARRIVING_SCANS_SQL),
+    "bag_dwell_times": (bags.bag_dwell_times, bags.BAG_DWELL_TIMES_SQL),
+    "delayed_lost_recovery": (bags.delayed_lost_recovery, bags.DELAYED_LOST_RECOVERY_SQL),
     "topic_delayed_lost_rate": (bags.topic_delayed_lost_rate, bags.TOPIC_DELAYED_LOST_RATE_SQL),
     "current_delayed_lost_rate": (bags.current_delayed_lost_rate, bags.CURRENT_DELAYED_LOST_RATE_SQL),
     "current_status_distribution": (dashboard.current_status_distribution, dashboard.CURRENT_STATUS_DISTRIBUTION_SQL),
