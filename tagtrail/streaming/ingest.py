@@ -82,7 +82,12 @@ def apply_scan_batch(
     finally:
         decoded.unpersist()
     counted = counts.get
-    log.info("scan batch %s: %s; batch %s since the table's base", batch_id, counted, version)
+    log.info(
+        "scan batch %s: %s input rows, %s valid, %s rejected; batch %s since the table's base",
+        batch_id,
+        *(counted[key] for key in ("rows", "valid", "rejected")),
+        version,
+    )
     if counts_root is not None:
         row = (batch_id, counted["rows"], counted["valid"], counted["rejected"])
         batch.sparkSession.createDataFrame([row], BATCH_COUNTS).write.mode("overwrite").parquet(
