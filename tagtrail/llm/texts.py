@@ -20,6 +20,7 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "string": pa.string(),
     "binary": pa.binary(),
+    "array<float>": pa.list_(pa.float32()),
 }
 
 
