@@ -148,6 +148,7 @@ def group_exact_copies(documents: DataFrame) -> DataFrame:
     Documents are copies when their texts are equal after white space is normalised; a null text
     counts as empty, so all empty texts are copies.  The smallest doc_id of a group stays.  A
     doc_id that several rows share counts once for each row in ``group_size``, and its rows agree.
+    A row without doc_id is not counted and stays.
     """
     source = documents.select("doc_id", normal_text().alias("body"))
     prints = saved(

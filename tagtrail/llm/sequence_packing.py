@@ -90,7 +90,13 @@ def pack_lengths(documents: DataFrame, lengths: tuple[int, ...] = SEQUENCE_LENGT
     """
     longest = max(lengths)
     numbered = saved(
-        documents.where("n_tokens > 0").select("doc_id", "n_tokens", F.monotonically_increasing_id().alias("row")),
+        documents.where("n_tokens > 0").select(
+            # pandas turns integers next to a null into floats, which cannot hold large ids.
+            F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+            F.col("doc_id").isNotNull().alias("has_id"),
+            "n_tokens",
+            F.monotonically_increasing_id().alias("row"),
+        ),
         "packing_lengths",
     )
     shards = max(1, math.ceil(numbered.count() / SHARD_DOCUMENTS))
@@ -106,6 +112,7 @@ def pack_lengths(documents: DataFrame, lengths: tuple[int, ...] = SEQUENCE_LENGT
         return pd.DataFrame(
             {
                 "doc_id": shard["doc_id"].to_numpy()[document],
+                "has_id": shard["has_id"].to_numpy()[document],
                 "token_start": piece * longest,
                 "token_end": np.where(last, tokens[document], (piece + 1) * longest),
                 "sequence_id": (int(shard["shard"].iloc[0]) << 40) + number,
@@ -114,15 +121,16 @@ def pack_lengths(documents: DataFrame, lengths: tuple[int, ...] = SEQUENCE_LENGT
             }
         )
 
-    return (
+    packed = (
         numbered.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
         .groupBy("shard")
         .applyInPandas(
             pack,
-            "doc_id bigint, token_start bigint, token_end bigint,"
+            "doc_id bigint, has_id boolean, token_start bigint, token_end bigint,"
             " sequence_id bigint, sequence_length bigint, offset bigint",
         )
     )
+    return packed.withColumn("doc_id", F.when(F.col("has_id"), F.col("doc_id"))).drop("has_id")
 
 
 @lru_cache(maxsize=1)

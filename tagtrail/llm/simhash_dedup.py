@@ -183,6 +183,7 @@ def group_near_copies(
 
     The component is the smallest doc_id that links of close fingerprints lead to.  Null and empty
     texts share fingerprint 0 and are linked like others; rows that repeat a doc_id each give a row.
+    A row without doc_id joins a component but never names it.
     """
     prints = saved(fingerprint_texts(documents, shingle_words), "simhashes")
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct_simhashes")

@@ -265,9 +265,10 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES)
     One row per document: doc_id, n_bytes, spans (what was cut, as byte ranges) and kept (the bytes that
     remain; a cut may split a character).  Every occurrence goes, the first included, wherever the
     string starts again, be it in the same text and overlapping.  A null text is empty.  Rows that
-    repeat a doc_id must repeat its text; each then counts as an occurrence.
+    repeat a doc_id must repeat its text; each then counts as an occurrence.  A row without doc_id keeps
+    its text and does not count.
     """
-    triggers = saved(parse_texts(documents, length), "passage_triggers")
+    triggers = saved(parse_texts(documents.where("doc_id is not null"), length), "passage_triggers")
     middles = triggers.groupBy("middle").agg(
         F.count(F.lit(1)).alias("uses"), (F.min("extent") != F.max("extent")).alias("mixed")
     )

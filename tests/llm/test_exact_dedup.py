@@ -60,3 +60,10 @@ def test_golomb_round_trip(count, low_bits):
     values = np.unique(np.random.default_rng(count).integers(0, span, count, dtype=np.uint64))
     code = exact_dedup.golomb_encode(values, low_bits)
     assert (exact_dedup.golomb_decode(code, len(values), low_bits) == values).all()
+
+
+def test_row_without_id_is_not_counted_and_stays(corpus):
+    documents = corpus([(None, "a b"), (5, "a  b"), (7, "a b"), (None, "alone")])
+    found = {(row.doc_id, row.keep_id, row.group_size, row.kept) for row in exact_dedup.group_exact_copies(documents).collect()}
+    assert found == {(None, 5, 2, True), (5, 5, 2, True), (7, 5, 2, False), (None, None, 1, True)}
+    assert sorted(row.doc_id or 0 for row in exact_dedup.drop_exact_copies(documents).collect()) == [0, 0, 5]

@@ -52,3 +52,10 @@ def test_odd_texts_and_empty_table(corpus, odd_texts):
     found = sequence_packing.pack_documents(documents).collect()
     check_packing(found, sizes, sequence_packing.SEQUENCE_LENGTHS)
     assert sequence_packing.pack_documents(corpus({})).count() == 0
+
+
+def test_row_without_id_is_packed_and_large_ids_stay_exact(spark):
+    large = 2**60 + 1
+    documents = spark.createDataFrame([(None, 5), (large, 7)], "doc_id bigint, n_tokens bigint")
+    found = {(row.doc_id, row.token_end) for row in sequence_packing.pack_lengths(documents, (16,)).collect()}
+    assert found == {(None, 5), (large, 7)}

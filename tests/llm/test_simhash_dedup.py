@@ -82,3 +82,10 @@ def test_drop_keeps_one_of_each_group(corpus):
 
 def test_empty_table(corpus):
     assert simhash_dedup.group_near_copies(corpus({})).count() == 0
+
+
+def test_row_without_id_never_names_a_component(corpus):
+    documents = corpus([(None, "one two three"), (4, "one two three"), (6, "One  two three"), (None, "all alone here")])
+    found = {(row.doc_id, row.component_id) for row in simhash_dedup.group_near_copies(documents).collect()}
+    assert found == {(None, 4), (4, 4), (6, 4), (None, None)}
+    assert sorted(row.doc_id or 0 for row in simhash_dedup.drop_near_copies(documents).collect()) == [0, 0, 4]

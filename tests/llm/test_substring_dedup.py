@@ -79,3 +79,12 @@ def test_repeated_rows_are_occurrences(corpus):
 
 def test_empty_table(corpus):
     assert result_of(corpus({}), 400) == {}
+
+
+def test_row_without_id_keeps_its_text_and_does_not_count(corpus):
+    rng = random.Random(3)
+    shared, own = ("".join(rng.choices("abcdefghij ", k=500)) for _ in range(2))
+    rows = [(None, shared + "x"), (1, "y" + shared), (2, shared + "z"), (3, own), (None, own)]
+    found = substring_dedup.remove_repeated_passages(corpus(rows), 400).collect()
+    kept = sorted((row.doc_id or 0, bytes(row.kept).decode()) for row in found)
+    assert kept == sorted([(0, shared + "x"), (0, own), (1, "y"), (2, "z"), (3, own)])
