@@ -1,4 +1,4 @@
-"""Connected components of a graph of document ids, by repeated rounds of two Spark joins."""
+"""Connected components of a graph of numbers, by repeated rounds of two Spark joins."""
 
 from __future__ import annotations
 

@@ -142,9 +142,9 @@ def join_trie(values: np.ndarray, first_bit: int, max_distance: int) -> np.ndarr
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Links (a, b) that connect all ids whose distinct fingerprints are close.
+    """Links (a, b) that connect all close fingerprints.
 
-    ``fingerprints`` has one row (id, fingerprint) per distinct fingerprint.  Two ids can reach each
+    ``fingerprints`` has one row (fingerprint) per distinct fingerprint.  Two of them can reach each
     other over the links exactly when they can over all close pairs.
     """
     width = 64 // (max_distance + 1)
@@ -153,7 +153,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     turned = (
         fingerprints.withColumn("turn", F.explode(F.array(*(F.lit(k * width) for k in range(max_distance + 1)))))
         .withColumn("value", F.expr("shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, 64 - turn)"))
-        .select("id", "turn", "value", F.shiftrightunsigned("value", 64 - width).alias("block"))
+        .select("fingerprint", "turn", "value", F.shiftrightunsigned("value", 64 - width).alias("block"))
         .repartition(tasks, "turn", "block")
     )
 
@@ -162,7 +162,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
         if not received:
             return
         table = pa.Table.from_batches(received)
-        turns, ids = table["turn"].to_numpy(), table["id"].to_numpy()
+        turns, prints = table["turn"].to_numpy(), table["fingerprint"].to_numpy()
         values = table["value"].to_numpy().view(np.uint64)
         for turn in np.unique(turns):
             own = np.flatnonzero(turns == turn)
@@ -170,10 +170,10 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
             labels = join_trie(values[own], width, max_distance)
             linked = np.flatnonzero(labels != np.arange(len(own)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[own[linked]]), pa.array(ids[own[labels[linked]]])], names=["a", "b"]
+                [pa.array(prints[own[linked]]), pa.array(prints[own[labels[linked]]])], names=["a", "b"]
             )
 
-    return turned.select("id", "turn", "value").mapInArrow(join, "a bigint, b bigint")
+    return turned.select("fingerprint", "turn", "value").mapInArrow(join, "a bigint, b bigint")
 
 
 def group_near_copies(
@@ -183,14 +183,16 @@ def group_near_copies(
 
     The component is the smallest doc_id that links of close fingerprints lead to.  Null and empty
     texts share fingerprint 0 and are linked like others; rows that repeat a doc_id each give a row.
-    A row without doc_id joins a component but never names it.
+    A row without doc_id joins a component and links others like any row, but never names it.
     """
     prints = saved(fingerprint_texts(documents, shingle_words), "simhashes")
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct_simhashes")
-    components = component_of(link_fingerprints(distinct, max_distance))
-    found = distinct.join(components, F.col("id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
+    components = component_of(link_fingerprints(distinct.select("fingerprint"), max_distance))
+    members = distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "id", F.coalesce("component", "fingerprint").alias("component")
     )
+    named = members.groupBy("component").agg(F.min("id").alias("component_id"))
+    found = members.join(named, "component").select("fingerprint", "component_id")
     return prints.join(found, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

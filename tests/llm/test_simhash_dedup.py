@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from tagtrail.llm import simhash_dedup
 from tagtrail.llm.components import component_of
@@ -89,3 +90,17 @@ def test_row_without_id_never_names_a_component(corpus):
     found = {(row.doc_id, row.component_id) for row in simhash_dedup.group_near_copies(documents).collect()}
     assert found == {(None, 4), (4, 4), (6, 4), (None, None)}
     assert sorted(row.doc_id or 0 for row in simhash_dedup.drop_near_copies(documents).collect()) == [0, 0, 4]
+
+
+def test_row_without_id_links_the_near_copies_on_both_sides(corpus, monkeypatch):
+    # Made-up fingerprints: the outer two differ in four bits, each in two from the middle one.
+    prints = {"left": 0b0011, "middle": 0, "right": 0b1100, "far": 2**40 - 1}
+    monkeypatch.setattr(
+        simhash_dedup,
+        "fingerprint_texts",
+        lambda documents, _: documents.select("doc_id", F.create_map(*(F.lit(x) for p in prints.items() for x in p))[F.col("text")].cast("bigint").alias("fingerprint")),
+    )
+    documents = corpus([(7, "left"), (None, "middle"), (5, "right"), (1, "far")])
+    found = {(row.doc_id, row.component_id) for row in simhash_dedup.group_near_copies(documents).collect()}
+    assert found == {(7, 5), (None, 5), (5, 5), (1, 1)}
+    assert sorted(row.doc_id or 0 for row in simhash_dedup.drop_near_copies(documents).collect()) == [0, 1, 5]
