@@ -7,8 +7,12 @@ dropped as soon as the sum exceeds the allowed distance.
 To spread the join over a cluster, the fingerprint is cut into one block more than the distance
 allows bits, so two close fingerprints agree in at least one whole block.  For each block the trie is
 rotated to start with it, and subtries with equal first blocks are joined on their own, each in one
-task.  Equal fingerprints are folded into one before, and a task returns a spanning set of links
-rather than all pairs, so neither copies nor clusters of near copies multiply.
+task.  A subtrie with too many fingerprints for one task is split in the same way by the bits below
+its first block, as often as needed: close fingerprints agree in one more part each time, and the
+fewer bits are left, the fewer distinct fingerprints there can be.
+
+Equal fingerprints are folded into one before, and a task returns a spanning set of links rather than
+all pairs, so neither copies nor clusters of near copies multiply.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ MAX_DISTANCE = 3
 HASH_SEED = 42
 #: Fingerprints that one task joins, on average.
 TASK_FINGERPRINTS = 1_000_000
+#: Fingerprints that are joined in one piece; larger groups are split.  At least 2 ** the distance allowed.
+GROUP_FINGERPRINTS = 2**18
 #: Node pairs that are walked down at once.
 PAIRS_AT_ONCE = 1_000_000
 
@@ -141,39 +147,88 @@ def join_trie(values: np.ndarray, first_bit: int, max_distance: int) -> np.ndarr
     return labels
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Links (a, b) that connect all close fingerprints.
+def _share_part(groups: DataFrame, fixed: int, parts: int) -> DataFrame:
+    """Every group (path, block) split by each part of the bits that its values do not share yet.
 
-    ``fingerprints`` has one row (fingerprint) per distinct fingerprint.  Two of them can reach each
-    other over the links exactly when they can over all close pairs.
+    The first ``fixed`` bits of ``value`` are shared.  The others are cut into ``parts`` parts, and each
+    value is given once per part, turned so that this part follows the shared bits.
     """
-    width = 64 // (max_distance + 1)
-    rows = fingerprints.count() * (max_distance + 1)
-    tasks = max(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / TASK_FINGERPRINTS))
-    turned = (
-        fingerprints.withColumn("turn", F.explode(F.array(*(F.lit(k * width) for k in range(max_distance + 1)))))
-        .withColumn("value", F.expr("shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, 64 - turn)"))
-        .select("fingerprint", "turn", "value", F.shiftrightunsigned("value", 64 - width).alias("block"))
-        .repartition(tasks, "turn", "block")
+    free = 64 - fixed
+    width = free // parts
+    mask = (1 << free) - 1 if fixed else -1
+    rest = f"(value & {mask}L)"
+    return (
+        groups.withColumn("part", F.explode(F.array(*(F.lit(k) for k in range(parts)))))
+        .withColumn(
+            "value",
+            F.expr(
+                f"(value & {~mask}L)"
+                f" | ((shiftleft({rest}, part * {width}) | shiftrightunsigned({rest}, {free} - part * {width})) & {mask}L)"
+            ),
+        )
+        .select(
+            "fingerprint",
+            (F.col("path") * parts + F.col("part")).alias("path"),
+            "value",
+            F.shiftrightunsigned("value", free - width).alias("block"),
+        )
     )
 
+
+def _join_groups(groups: DataFrame, fixed: int, max_distance: int, tasks: int) -> DataFrame:
+    """Links (a, b) inside the groups, whose values share their first ``fixed`` bits."""
+
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = list(batches)
         if not received:
             return
         table = pa.Table.from_batches(received)
-        turns, prints = table["turn"].to_numpy(), table["fingerprint"].to_numpy()
+        paths, prints = table["path"].to_numpy(), table["fingerprint"].to_numpy()
         values = table["value"].to_numpy().view(np.uint64)
-        for turn in np.unique(turns):
-            own = np.flatnonzero(turns == turn)
-            own = own[np.argsort(values[own])]
-            labels = join_trie(values[own], width, max_distance)
-            linked = np.flatnonzero(labels != np.arange(len(own)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(prints[own[linked]]), pa.array(prints[own[labels[linked]]])], names=["a", "b"]
-            )
-
-    return turned.select("fingerprint", "turn", "value").mapInArrow(join, "a bigint, b bigint")
+        for path in np.unique(paths):
+            rows = np.flatnonzero(paths == path)
+            rows = rows[np.argsort(values[rows])]
+            block = values[rows] >> np.uint64(64 - fixed)
+            starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
+            # Whole groups are joined together, up to twice as many values as one may have.
+            _, first = np.unique(starts // GROUP_FINGERPRINTS, return_index=True)
+            for own in np.split(rows, starts[first[1:]]):
+                labels = join_trie(values[own], fixed, max_distance)
+                linked = np.flatnonzero(labels != np.arange(len(own)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(prints[own[linked]]), pa.array(prints[own[labels[linked]]])], names=["a", "b"]
+                )
+
+    dealt = groups.repartition(tasks, "path", "block").select("fingerprint", "path", "value")
+    return dealt.mapInArrow(join, "a bigint, b bigint")
+
+
+def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Links (a, b) that connect all close fingerprints.
+
+    ``fingerprints`` has one row (fingerprint) per distinct fingerprint.  Two of them can reach each
+    other over the links exactly when they can over all close pairs.
+    """
+    parts = max_distance + 1
+    shuffles = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("path"), F.col("fingerprint").alias("value"))
+    rows, fixed, links = fingerprints.count(), 0, None
+    while rows or links is None:
+        groups = _share_part(groups, fixed, parts)
+        fixed += (64 - fixed) // parts
+        tasks = max(shuffles, math.ceil(rows * parts / TASK_FINGERPRINTS))
+        small, rows = groups, 0
+        if 2 ** (64 - fixed) > GROUP_FINGERPRINTS:
+            sizes = groups.groupBy("path", "block").agg(F.count(F.lit(1)).alias("size"))
+            crowded = saved(sizes.where(F.col("size") > GROUP_FINGERPRINTS), "crowded_simhashes")
+            rows = crowded.agg(F.sum("size")).first()[0] or 0
+        if rows:
+            key = F.broadcast(crowded.select("path", "block"))
+            small = groups.join(key, ["path", "block"], "left_anti")
+            groups = groups.join(key, ["path", "block"], "left_semi")
+        found = _join_groups(small, fixed, max_distance, tasks)
+        links = links.union(found) if links else found
+    return links
 
 
 def group_near_copies(

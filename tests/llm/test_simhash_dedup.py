@@ -104,3 +104,27 @@ def test_row_without_id_links_the_near_copies_on_both_sides(corpus, monkeypatch)
     found = {(row.doc_id, row.component_id) for row in simhash_dedup.group_near_copies(documents).collect()}
     assert found == {(7, 5), (None, 5), (5, 5), (1, 1)}
     assert sorted(row.doc_id or 0 for row in simhash_dedup.drop_near_copies(documents).collect()) == [0, 1, 5]
+
+
+def test_crowded_blocks_are_split_and_keep_their_links(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    values = np.full(300, 0xF123456789ABCDEF, np.uint64)
+    for _ in range(5):
+        values ^= np.uint64(1) << rng.integers(0, 40, 300).astype(np.uint64)
+    prints = {int(v): int(v) for v in np.unique(values.view(np.int64))}
+    trie = simhash_dedup.join_trie
+
+    def bounded(values: np.ndarray, first_bit: int, max_distance: int) -> np.ndarray:
+        assert np.unique(values >> np.uint64(64 - first_bit), return_counts=True)[1].max() <= 60
+        return trie(values, first_bit, max_distance)
+
+    monkeypatch.setattr(simhash_dedup, "GROUP_FINGERPRINTS", 60)
+    monkeypatch.setattr(simhash_dedup, "join_trie", bounded)
+    table = spark.createDataFrame([(v,) for v in prints], "fingerprint bigint")
+    found = {row.node: row.component for row in component_of(simhash_dedup.link_fingerprints(table)).collect()}
+    groups = all_pairs_groups({v: v % 2**64 for v in prints})
+    members: dict[int, set[int]] = {}
+    for value, label in groups.items():
+        members.setdefault(label, set()).add(value)
+    assert {v: found.get(v, v) for v in prints} == {v: min(group) for group in members.values() for v in group}
+    assert 1 < len(members) < len(prints)
