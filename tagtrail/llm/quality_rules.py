@@ -13,8 +13,8 @@ labelled documents choose the cutoffs per stratum (by default per language):
 * that number is shared out among the rules.  Within its share, each rule takes the cutoff that
   rejects the most labelled bad documents, where a good one lost weighs as much as ten bad ones.
 
-A stratum with too few labels for any guarantee uses the cutoffs proven for the whole corpus; when
-there are too few for those as well, only the fixed rules hold.
+In a stratum with too few labels for any guarantee only the fixed rules hold: what other strata prove
+says nothing about its good documents.
 """
 
 from __future__ import annotations
@@ -139,7 +139,7 @@ def allowed_rejections(good: int, max_false_rejection: float, error: float) -> i
 def learn_cutoffs(
     measured: DataFrame, labels: DataFrame, max_false_rejection: float = 0.05, error: float = 0.05
 ) -> DataFrame:
-    """The cutoffs of every stratum with labels, and of the whole corpus (a null stratum).
+    """The cutoffs of every stratum with labels.
 
     Labels are (doc_id, quality), 1 for good and 0 for bad.  One row per stratum: the number of good documents
     and one column per rule, infinite where the labels prove no cutoff.
@@ -153,7 +153,7 @@ def learn_cutoffs(
     ]
     counted = (
         measured.join(labelled, "doc_id")
-        .rollup("stratum")
+        .groupBy("stratum")
         .agg(F.count_if(F.col("quality") == 1).alias("good"), *counts)
         .withColumn("strata", F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))))
     )
@@ -173,7 +173,6 @@ def learn_cutoffs(
                         lost, gain = row[f"{rule}_{k}_1"], row[f"{rule}_{k}_0"] - GOOD_WEIGHT * row[f"{rule}_{k}_1"]
                         if 0 <= lost <= allowed // len(RULES) and gain > best:
                             best, cutoffs[rule] = gain, cutoff
-                cutoffs["proven"] = allowed >= 0
                 chosen.append(cutoffs)
             if chosen:
                 yield pa.RecordBatch.from_pylist(chosen, schema=arrow)
@@ -181,10 +180,9 @@ def learn_cutoffs(
     arrow = pa.schema(
         [("stratum", pa.string()), ("good", pa.int64())]
         + [(rule, pa.float64()) for rule in RULES]
-        + [("proven", pa.bool_())]
     )
     columns = ", ".join(f"{rule} double" for rule in RULES)
-    return counted.mapInArrow(choose, f"stratum string, good bigint, {columns}, proven boolean")
+    return counted.mapInArrow(choose, f"stratum string, good bigint, {columns}")
 
 
 def judge_quality(
@@ -196,20 +194,17 @@ def judge_quality(
 ) -> DataFrame:
     """One row per document: doc_id, its measures, ``base_failed`` and ``kept``.
 
-    ``base_failed`` is the verdict of the fixed rules, ``kept`` that of all rules.  Without labels
-    only the fixed rules reject.  Rows that repeat a doc_id are judged one by one.
+    ``base_failed`` is the verdict of the fixed rules, ``kept`` that of all rules.  In a stratum
+    whose labels prove nothing only the fixed rules reject.  Rows that repeat a doc_id are judged one by one.
     """
     measured = saved(measure_quality(documents, stratum), "quality_measures")
     cutoffs = saved(learn_cutoffs(measured, labels, max_false_rejection, error), "quality_cutoffs")
-    own = cutoffs.where("stratum is not null and proven")
-    corpus = cutoffs.where("stratum is null and proven").first()
-    whole = {rule: corpus[rule] if corpus else math.inf for rule in RULES}
     failed = F.lit(False)
     for rule, (share, _) in RULES.items():
-        failed |= F.expr(share) > F.coalesce(F.col(rule), F.lit(whole[rule]))
+        failed |= F.expr(share) > F.coalesce(F.col(rule), F.lit(math.inf))
     base_failed = F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     return (
-        measured.join(own.select("stratum", *RULES), "stratum", "left")
+        measured.join(cutoffs.select("stratum", *RULES), "stratum", "left")
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & ~failed)
         .select("doc_id", *MEASURES, "base_failed", "kept")
