@@ -21,6 +21,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
     "array<float>": pa.list_(pa.float32()),
+    "array<bigint>": pa.list_(pa.int64()),
 }
 
 
