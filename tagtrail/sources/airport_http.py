@@ -1,13 +1,13 @@
 """Fetching the airport feed over HTTP as a partitioned Spark source.
 
 The feed answers ``GET <url>?limit=<n>&offset=<k>`` with one JSON page.
-Its length is unknown until an empty page arrives, so a parallel read needs
-an upper bound: ``max_pages`` pages are requested, split into offset ranges
-that run as separate tasks, and the end-of-feed rule is applied afterwards
-in Spark (``tagtrail.operators.airports.pages_before_end``).  Pages are
-landed to storage once, so later steps never refetch them, and a landing
-whose pages show no end within the bound fails instead of silently
-truncating the airport list.  HTTP errors raise and fail the task.
+Its length is unknown until an empty page arrives, so the pages are fetched in
+rounds: each asks for as many pages as all before it, split into offset ranges
+that run as separate tasks, until one round holds the end of the feed.  A feed
+of n pages thus takes at most about 2n requests and few rounds.  Every round is
+landed to storage once, so later steps never refetch its pages, and the
+end-of-feed rule is applied in Spark (``tagtrail.operators.airports.pages_before_end``).
+HTTP errors raise and fail the task.
 """
 
 from __future__ import annotations
@@ -24,6 +24,11 @@ from tagtrail.schemas import AIRPORT_PAGES
 
 SOURCE_NAME = "airport_feed"
 
+#: Pages of the first round.
+FIRST_PAGES = 8
+#: A feed that has not ended after this many pages is taken to be broken.
+MAX_PAGES = 100_000
+
 
 class OffsetRange(InputPartition):
     """Pages ``first``, ``first + page_size``, ... below ``stop``."""
@@ -38,14 +43,15 @@ class AirportFeedReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.url = options["url"]
         self.page_size = int(options.get("page_size", "100"))
-        self.max_pages = int(options["max_pages"])
+        self.first_page = int(options.get("first_page", "0"))
+        self.pages = int(options["pages"])
         self.pages_per_task = int(options.get("pages_per_task", "10"))
         self.timeout = float(options.get("timeout_seconds", "60"))
 
     def partitions(self) -> list[OffsetRange]:
         step = self.page_size * self.pages_per_task
-        stop = self.page_size * self.max_pages
-        return [OffsetRange(first, min(first + step, stop)) for first in range(0, stop, step)]
+        start, stop = self.page_size * self.first_page, self.page_size * (self.first_page + self.pages)
+        return [OffsetRange(first, min(first + step, stop)) for first in range(start, stop, step)]
 
     def read(self, partition: OffsetRange):
         for offset in range(partition.first, partition.stop, self.page_size):
@@ -57,7 +63,7 @@ class AirportFeedReader(DataSourceReader):
 
 class AirportFeedSource(DataSource):
     """``spark.read.format("airport_feed")`` with options ``url`` (a template with
-    ``{offset}`` and ``{limit}``), ``max_pages``, ``page_size`` and ``pages_per_task``."""
+    ``{offset}`` and ``{limit}``), ``first_page``, ``pages``, ``page_size`` and ``pages_per_task``."""
 
     @classmethod
     def name(cls) -> str:
@@ -70,28 +76,31 @@ class AirportFeedSource(DataSource):
         return AirportFeedReader(self.options)
 
 
-def fetch_airport_pages(spark: SparkSession, url: str, max_pages: int, **options: str) -> DataFrame:
-    """The feed's first ``max_pages`` pages as a DataFrame (fetched again on every action)."""
+def fetch_airport_pages(spark: SparkSession, url: str, pages: int, first_page: int = 0, **options: str) -> DataFrame:
+    """A stretch of the feed's pages as a DataFrame (fetched again on every action)."""
     spark.dataSource.register(AirportFeedSource)
     return (
         spark.read.format(SOURCE_NAME)
-        .option("url", url)
-        .option("max_pages", str(max_pages))
-        .options(**options)
+        .options(url=url, pages=str(pages), first_page=str(first_page), **options)
         .load()
         .select(*[F.col(f.name).cast(f.dataType) for f in AIRPORT_PAGES.fields])
     )
 
 
-def land_airport_pages(spark: SparkSession, url: str, target: str, max_pages: int, **options: str) -> DataFrame:
-    """Fetch the feed once into Parquet at ``target`` and return the landed pages.
+def land_airport_pages(
+    spark: SparkSession, url: str, target: str, first_pages: int = FIRST_PAGES, max_pages: int = MAX_PAGES, **options: str
+) -> DataFrame:
+    """Fetch the whole feed once into Parquet at ``target`` and return the landed pages.
 
-    Raises when no page within ``max_pages`` ends the feed: the bound was
-    too small and the airport list would be cut short.
+    Raises when no page within ``max_pages`` ends the feed, since the airport list would be cut short.
     """
-    fetch_airport_pages(spark, url, max_pages, **options).write.mode("errorifexists").parquet(target)
-    landed = spark.read.schema(AIRPORT_PAGES).parquet(target)
-    end = feed_end(parse_pages(landed)).first()["end_page_offset"]
-    if end is None:
-        raise RuntimeError(f"the airport feed did not end within {max_pages} pages; raise max_pages")
-    return landed
+    landed, size = 0, first_pages
+    while landed < max_pages:
+        size = min(size, max_pages - landed)
+        path = f"{target}/first_page={landed}"
+        fetch_airport_pages(spark, url, size, landed, **options).write.mode("errorifexists").parquet(path)
+        if feed_end(parse_pages(spark.read.schema(AIRPORT_PAGES).parquet(path))).first()["end_page_offset"] is not None:
+            return spark.read.schema(AIRPORT_PAGES).parquet(target).select(*AIRPORT_PAGES.names)
+        landed += size
+        size = landed
+    raise RuntimeError(f"the airport feed did not end within {max_pages} pages")

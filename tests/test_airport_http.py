@@ -32,7 +32,7 @@ def test_pages_after_the_empty_page_are_fetched_but_ignored(spark, tmp_path):
             {"data": [record("DDD", "5", "6")]},
         ],
     )
-    landed = land_airport_pages(spark, url, str(tmp_path / "landed"), max_pages=4, pages_per_task="1")
+    landed = land_airport_pages(spark, url, str(tmp_path / "landed"), first_pages=4, pages_per_task="1")
     assert landed.count() == 4
     parsed = A.parse_pages(landed)
     assert rows_of(A.page_record_counts(parsed)) == [(0, 2), (100, 1)]
@@ -44,3 +44,13 @@ def test_a_feed_without_end_within_the_bound_fails(spark, tmp_path):
     url = write_feed(tmp_path, [{"data": [record("AAA", "1", "1")]}, {"data": [record("BBB", "2", "2")]}])
     with pytest.raises(RuntimeError, match="did not end"):
         land_airport_pages(spark, url, str(tmp_path / "landed"), max_pages=2)
+
+
+@pytest.mark.parametrize("length", [1, 2, 3, 5, 9])
+def test_rounds_double_until_the_feed_ends(spark, tmp_path, length):
+    full = [{"data": [record(f"A{i}", "1", "1")]} for i in range(length)]
+    url = write_feed(tmp_path, full + [{"data": []}] * (length + 2))
+    landed = land_airport_pages(spark, url, str(tmp_path / "landed"), first_pages=1, pages_per_task="3")
+    assert length < landed.count() <= 2 * length + 1
+    assert landed.select("page_offset").distinct().count() == landed.count()
+    assert A.page_record_counts(A.parse_pages(landed)).count() == length
