@@ -21,13 +21,13 @@ NUMBER_KINDS = r"\A(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL).*"
 
 
 def coordinate_kind(obj: Column, key: str) -> Column:
-    """'string', 'number' or 'none' (absent or null) for a coordinate of a feed record."""
+    """'string', 'number' or 'none' (absent, null or no coordinate at all, such as a boolean) for a feed record."""
     kind = field_kind(obj, key)
     return (
         F.when(kind.isNull() | (kind == "VOID"), F.lit("none"))
         .when(kind == "STRING", F.lit("string"))
         .when(kind.rlike(NUMBER_KINDS), F.lit("number"))
-        .otherwise(F.lower(kind))
+        .otherwise(F.lit("none"))
     )
 
 

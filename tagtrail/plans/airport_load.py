@@ -142,12 +142,12 @@ flat AS (
            CASE WHEN json_type(rec, '$.latitude') IS NULL OR json_type(rec, '$.latitude') = 'NULL' THEN 'none'
                 WHEN json_type(rec, '$.latitude') = 'VARCHAR' THEN 'string'
                 WHEN json_type(rec, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-                ELSE lower(json_type(rec, '$.latitude')) END AS latitude_type,
+                ELSE 'none' END AS latitude_type,
            rec ->> '$.longitude' AS longitude,
            CASE WHEN json_type(rec, '$.longitude') IS NULL OR json_type(rec, '$.longitude') = 'NULL' THEN 'none'
                 WHEN json_type(rec, '$.longitude') = 'VARCHAR' THEN 'string'
                 WHEN json_type(rec, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-                ELSE lower(json_type(rec, '$.longitude')) END AS longitude_type
+                ELSE 'none' END AS longitude_type
     FROM records
 ),
 checked AS (
