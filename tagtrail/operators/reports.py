@@ -80,6 +80,30 @@ def bag_status_counts(bags: DataFrame) -> DataFrame:
     return bags.groupBy("airport_code", "status").agg(F.count(F.lit(1)).alias("bags"))
 
 
+def moved_status_counts(counts: DataFrame, before: DataFrame, scanned: DataFrame) -> DataFrame:
+    """``bag_status_counts`` after scans have changed some bags, without reading the others.
+
+    ``before`` holds the current rows of these bags, perhaps among others, and ``scanned`` the last-arrived scan of
+    each.  A bag leaves its old group and joins its new one, unless its row comes from a scan that arrived no
+    earlier.  Groups without bags disappear.
+    """
+    old = before.select("baggage_id", F.struct("airport_code", "status", "seq", "from_topic").alias("old"))
+    new = scanned.select("baggage_id", F.struct("airport_code", "status", "seq").alias("new"))
+    stale = F.coalesce(F.col("old.from_topic") & (F.col("old.seq") >= F.col("new.seq")), F.lit(False))
+
+    def group(row: str, bags: int) -> Column:
+        return F.struct(F.col(f"{row}.airport_code"), F.col(f"{row}.status"), F.lit(bags).cast("long").alias("bags"))
+
+    moves = new.join(old, "baggage_id", "left").where(~stale)
+    left = F.when(F.col("old").isNotNull(), group("old", -1)).otherwise(group("new", 0))
+    return (
+        counts.unionByName(moves.select(F.inline(F.array(left, group("new", 1)))))
+        .groupBy("airport_code", "status")
+        .agg(F.sum("bags").alias("bags"))
+        .where("bags <> 0")
+    )
+
+
 def located_status_counts(counts: DataFrame, airports: DataFrame) -> DataFrame:
     """``bag_status_counts`` restricted to located airports, with each airport's name and coordinates."""
     named = named_airports(airports)

@@ -43,7 +43,7 @@ def run_ingest(
         table.seed(inputs.bag_state(spark, data_dir))
         # Reports start from the stored table, before any batch arrives.
         for callback in on_commit:
-            callback(table.read(), 0)
+            callback(table, 0)
     query = start_ingest(
         _scan_stream(spark, data_dir, **stream_options),
         table,
@@ -104,25 +104,23 @@ def publish_scan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_delayed_lost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate report recomputed after every ingest batch; returns the last one published."""
     root = run_dir(spark, "live_rate")
-    schema = _schema_of(reports.delayed_lost_rate, inputs.bag_state(spark, data_dir))
+    schema = reports.delayed_lost_rate(inputs.bag_state(spark, data_dir)).schema
     rates = SnapshotTable(spark, f"{root}/report", schema)
-    run_ingest(spark, data_dir, root, on_commit=[report_publisher(rates, reports.delayed_lost_rate)])
+    run_ingest(spark, data_dir, root, on_commit=[report_publisher(rates, reports.delayed_lost_rate_from_counts)])
     return reports.worst_airports_first(rates.read())
 
 
 def live_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Located-bag status counts recomputed after every ingest batch; returns the last one published."""
     root = run_dir(spark, "live_status")
-    airports = inputs.airport_locations(spark, data_dir)
 
-    def report(bags: DataFrame) -> DataFrame:
-        return reports.status_distribution(bags, airports)
-
-    counts = SnapshotTable(spark, f"{root}/report", _schema_of(report, inputs.bag_state(spark, data_dir)))
-    run_ingest(spark, data_dir, root, on_commit=[report_publisher(counts, report)])
-    return counts.read().orderBy("bag_count", "status", ascending=[False, True])
+    def airports() -> DataFrame:
+        return inputs.airport_locations(spark, data_dir)
 
+    def report(counts: DataFrame, known: DataFrame) -> DataFrame:
+        return reports.status_distribution_from_counts(reports.located_status_counts(counts, known))
 
-def _schema_of(report, sample: DataFrame):
-    # The report's output schema, taken from its plan.
-    return report(sample).schema
+    schema = reports.status_distribution(inputs.bag_state(spark, data_dir), airports()).schema
+    counts = SnapshotTable(spark, f"{root}/report", schema)
+    run_ingest(spark, data_dir, root, on_commit=[report_publisher(counts, report, airports)])
+    return counts.read().orderBy("bag_count", "status", ascending=[False, True])

@@ -11,6 +11,10 @@ shape:
   order them; ``seq`` packs ``(partition, offset)`` into one BIGINT that is
   unique and preserves each bag's arrival order.  Needs the Kafka connector
   on the cluster's classpath.
+
+A topic without keys spreads a bag's scans over partitions, so offsets alone do
+not order them.  Read with ``keyed=False``, ``seq`` holds three columns instead:
+the broker's time, then partition and offset (``UNKEYED_ARRIVAL``).
 """
 
 from __future__ import annotations
@@ -18,14 +22,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import IntegerType, LongType, StructType, TimestampType
 
 from tagtrail.schemas import RAW_SCANS, SCAN_LOG
 
 # Bits of ``seq`` given to the Kafka offset; the partition number sits above them.
 KAFKA_OFFSET_BITS = 40
 
+#: Arrival order of a topic without keys: the type of ``seq`` in its messages and in their bag table.
+UNKEYED_ARRIVAL = (
+    StructType().add("timestamp", TimestampType()).add("partition", IntegerType()).add("offset", LongType())
+)
+
+
+def unkeyed_messages(records: DataFrame) -> DataFrame:
+    """Records of a topic without keys, batch or stream, as messages whose ``seq`` orders them over all partitions."""
+    arrival = F.struct(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in UNKEYED_ARRIVAL])
+    return records.select(arrival.alias("seq"), F.col("timestamp").alias("broker_ts"), "value")
 
-def _from_kafka(df: DataFrame) -> DataFrame:
+
+def _from_kafka(df: DataFrame, keyed: bool = True) -> DataFrame:
+    if not keyed:
+        return unkeyed_messages(df)
     seq = F.shiftleft(F.col("partition").cast("long"), KAFKA_OFFSET_BITS) + F.col("offset")
     return df.select(seq.alias("seq"), F.col("timestamp").alias("broker_ts"), "value")
 
@@ -69,8 +87,13 @@ def _file_stream(spark: SparkSession, path: str, schema, fmt: str, options: dict
     return reader.options(**options).load(path)
 
 
-def read_scan_stream(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """The topic as a streaming DataFrame, from the earliest message, with the declared message schema."""
+def read_scan_stream(
+    spark: SparkSession, path: str | None, fmt: str = "parquet", keyed: bool = True, **options: str
+) -> DataFrame:
+    """The topic as a streaming DataFrame, from the earliest message, with the declared message schema.
+
+    ``keyed=False`` reads a Kafka topic whose messages have no keys; its bag table takes ``UNKEYED_ARRIVAL``.
+    """
     if fmt == "kafka":
         raw = (
             spark.readStream.format("kafka")
@@ -78,7 +101,7 @@ def read_scan_stream(spark: SparkSession, path: str, fmt: str = "parquet", **opt
             .options(**options)
             .load()
         )
-        return _from_kafka(raw)
+        return _from_kafka(raw, keyed)
     return _file_stream(spark, path, RAW_SCANS, fmt, options).select(*[f.name for f in RAW_SCANS.fields])
 
 
@@ -100,7 +123,11 @@ def publish_messages(messages: DataFrame, path: str, fmt: str = "parquet", **opt
 
 
 def stream_writer(messages: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", **options: str) -> DataStreamWriter:
-    """A stream writer that appends encoded messages to the topic or a folder, exactly once per batch."""
+    """A stream writer that appends encoded messages to the topic or a folder.
+
+    A folder gets every batch exactly once.  Kafka may get a batch again after a failure; readers of the topic
+    tell repeated messages by their content.
+    """
     writer = messages.writeStream.format(fmt).option("checkpointLocation", checkpoint).options(**options)
     if fmt != "kafka":
         writer = writer.option("path", path)

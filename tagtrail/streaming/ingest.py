@@ -4,15 +4,16 @@
 trigger (30 seconds by default), takes the new messages as one micro-batch:
 
 1. an empty batch is skipped;
-2. the batch is decoded; rejected messages go to the quarantine table,
-   one folder per batch id, written in overwrite mode so that a replayed
-   batch replaces its own rows instead of adding copies;
-3. the last-arrived valid scan of every bag in the batch is added to the bag
+2. the batch is decoded once and written to shared storage, valid and rejected messages apart, so a
+   first batch that holds all a topic retains needs no cache, and a lost executor repeats only its own tasks;
+3. rejected messages go to the quarantine table, one folder per batch id, written in overwrite mode so
+   that a replayed batch replaces its own rows instead of adding copies;
+4. the last-arrived valid scan of every bag in the batch is added to the bag
    table in one commit, which is as large as the batch and not as the table
    (see ``sources.bag_table``);
-4. the batch's input rows, valid and rejected messages, observed while it was decoded, are kept in
+5. the batch's input rows, valid and rejected messages, observed while it was decoded, are kept in
    a table of counts, if one is named;
-5. optional ``on_commit`` callbacks recompute reports from the table.
+6. optional ``on_commit`` callbacks renew reports from the table, which is compacted now and then.
 
 Progress is kept in a checkpoint, so a restart resumes after the last
 committed batch.  If a failure strikes after the snapshot is published but
@@ -28,7 +29,9 @@ batch, the new current row of every bag the batch touched.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -36,8 +39,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtrail.operators import scans
+from tagtrail.schemas import SCAN_COLUMNS
 from tagtrail.sources.scan_topic import spread_over_cores
-from tagtrail.sources.bag_table import BagTable
+from tagtrail.sources.bag_table import COMPACT_AFTER, BagTable
 from tagtrail.sources.tables import with_load_metrics
 
 log = logging.getLogger(__name__)
@@ -47,7 +51,8 @@ DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
 BATCH_COUNTS = "batch_id bigint, input_rows bigint, valid bigint, rejected bigint"
 
-OnCommit = Callable[[DataFrame, int], None]
+#: Called after each commit with the table and the number of batches since its base.
+OnCommit = Callable[[BagTable, int], None]
 
 
 def _with_batch_metrics(raw: DataFrame) -> DataFrame:
@@ -61,10 +66,11 @@ def apply_scan_batch(
     quarantine_root: str | None = None,
     on_commit: tuple[OnCommit, ...] = (),
     counts_root: str | None = None,
+    source: str = "",
 ) -> int | None:
     """Apply one batch of raw messages to the bag table; returns the number of batches since its base.
 
-    Returns None for an empty batch, which changes nothing.
+    ``source`` tells batches of different streams apart.  Returns None for an empty batch, which changes nothing.
     """
     if batch.isEmpty():
         log.info("scan batch %s is empty; skipped", batch_id)
@@ -73,14 +79,14 @@ def apply_scan_batch(
     observed, counts = with_load_metrics(
         scans.decode_scans(spread_over_cores(batch)), f"scan_batch_{batch_id}", valid=valid, rejected=~valid
     )
-    decoded = observed.persist()
-    try:
-        if quarantine_root is not None:
-            rejected = scans.one_row_per_message(scans.rejected_scans(decoded))
-            rejected.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
-        version = table.add_scans(scans.valid_scans(decoded))
-    finally:
-        decoded.unpersist()
+    path = f"{table.root}/decoded/{uuid.uuid4().hex}"
+    slim = observed.withColumn("value", F.when(~valid, F.col("value"))).withColumn("accepted", valid)
+    slim.write.partitionBy("accepted").parquet(path)
+    decoded = batch.sparkSession.read.schema(slim.schema).parquet(path)
+    if quarantine_root is not None:
+        rejected = scans.one_row_per_message(decoded.where("not accepted").select("seq", "value", "reason"))
+        rejected.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
+    version = table.add_scans(decoded.where("accepted").select(*SCAN_COLUMNS), source, batch_id)
     counted = counts.get
     log.info(
         "scan batch %s: %s input rows, %s valid, %s rejected; batch %s since the table's base",
@@ -94,7 +100,9 @@ def apply_scan_batch(
             f"{counts_root}/batch={batch_id}"
         )
     for callback in on_commit:
-        callback(table.read(), version)
+        callback(table, version)
+    if version >= COMPACT_AFTER:
+        table.compact()
     return version
 
 
@@ -114,9 +122,10 @@ def start_ingest(
     use ``{"availableNow": True}`` for a backfill that stops when caught up.
     """
     table.ensure()
+    source = hashlib.sha256(checkpoint.encode()).hexdigest()
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_scan_batch(batch, batch_id, table, quarantine_root, on_commit, counts_root)
+        apply_scan_batch(batch, batch_id, table, quarantine_root, on_commit, counts_root, source)
 
     writer = (
         _with_batch_metrics(raw)

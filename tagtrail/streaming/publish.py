@@ -1,8 +1,8 @@
 """Publishing the typed scan export as a stream of scan messages.
 
-Each new export row becomes one eight-key JSON message.  The file sink (or
-the Kafka sink) with a checkpoint writes every batch exactly once, so a
-restart resumes after the last written batch.
+Each new export row becomes one eight-key JSON message, and a restart resumes
+after the last written batch.  The file sink writes every batch exactly once;
+the Kafka sink may write a batch again after a failure (at least once).
 """
 
 from __future__ import annotations

@@ -188,7 +188,8 @@ def test_message_repeated_in_a_later_batch_changes_nothing(spark, scratch):
 def test_batch_writes_only_the_bags_it_touches(spark, odd, scratch):
     table = seeded_table(spark, odd, scratch)
     apply_scan_batch(raw_messages(spark, [made_up_scan(1, "Lost"), made_up_scan(2, "Lost")]), 0, table)
-    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/bags/changes-0").count() == 1
+    newest = max(os.scandir(f"{scratch}/bags/bags"), key=lambda entry: entry.stat().st_mtime)
+    assert spark.read.parquet(newest.path).count() == 1
 
 
 @pytest.fixture(scope="module")
