@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtrail.llm.texts import read_documents, saved, whole_text
+from tagtrail.llm.texts import possible_matches, read_documents, saved, whole_text
 
 PASSAGE_BYTES = 400
 #: Positions among which a trigger has the smallest hash.
@@ -289,7 +289,9 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES)
         by_document = kinds.groupBy(F.col("one.doc_id").alias("doc_id")).agg(
             F.collect_list(F.struct("middle", "extent", "uses", "one.at", "one.first", "one.last")).alias("triggers")
         )
-        with_triggers = texts.dropDuplicates(["doc_id"]).join(by_document, "doc_id").select("body", "triggers")
+        by_document = saved(by_document, "document_triggers")
+        concerned = possible_matches(texts, "doc_id", by_document)[0].dropDuplicates(["doc_id"])
+        with_triggers = concerned.join(by_document, "doc_id").select("body", "triggers")
         return with_triggers.mapInArrow(
             lambda batches: _cut_contexts(batches, length),
             "middle bigint, extent bigint, uses bigint, nearest bigint, before binary, after binary",
@@ -305,7 +307,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES)
     )
     if not middles.where("crowded").isEmpty():
         found = found.unionByName(count_passages(contexts(mixed.where("crowded")), length))
-    spans = (
+    spans = saved(
         repeated.where("not mixed")
         .select("doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
         .union(
@@ -314,9 +316,12 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES)
             )
         )
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans")),
+        "passage_spans",
     )
-    return texts.join(spans, "doc_id", "left").mapInArrow(
+    concerned, whole = possible_matches(texts, "doc_id", spans)
+    marked = concerned.join(spans, "doc_id", "left").unionByName(whole, allowMissingColumns=True)
+    return marked.mapInArrow(
         _remove_spans, "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
     )
 

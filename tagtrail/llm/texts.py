@@ -14,6 +14,9 @@ from tagtrail.sources.tables import table_path
 #: The white space that separates words: space and \x09-\x0D.  ``bytes.split()`` uses the same set.
 WHITE_SPACE = " \t\n\x0b\f\r"
 
+#: Size of the table that tells which rows a join may concern; it has at most a 64th as many rows.
+FILTER_BITS = 2**23
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -21,6 +24,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
     "array<float>": pa.list_(pa.float32()),
+    "array<string>": pa.list_(pa.string()),
     "array<bigint>": pa.list_(pa.int64()),
 }
 
@@ -56,6 +60,24 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def possible_matches(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows by whether their ``key`` may occur in the column of that name in ``keys``.
+
+    The first part holds every row that matches and a few others, the second only rows that do not match, among
+    them those without a key.  The test is a table of ``FILTER_BITS`` bits, however many keys there are, so it can be
+    broadcast: large rows that a join would not change need not be shuffled for it.
+    """
+    word, mask = "hash div 64", "shiftleft(1L, cast(hash % 64 as int))"
+    bits = keys.select(F.expr(f"pmod(xxhash64(`{key}`), {FILTER_BITS}L)").alias("hash"))
+    table = saved(
+        bits.groupBy(F.expr(word).alias("filter_word")).agg(F.bit_or(F.expr(mask)).alias("filter_mask")), "key_filter"
+    )
+    own = F.pmod(F.xxhash64(rows[key]), F.lit(FILTER_BITS).cast("bigint"))
+    bit = F.call_function("shiftrightunsigned", table["filter_mask"], (own % 64).cast("int")).bitwiseAND(F.lit(1))
+    matches = rows[key].isNotNull() & (F.shiftright(own, 6) == table["filter_word"]) & (bit == 1)
+    return rows.join(F.broadcast(table), matches, "left_semi"), rows.join(F.broadcast(table), matches, "left_anti")
+
+
 def map_texts(
     documents: DataFrame,
     build: Callable[[], Callable[[bytes], tuple]],
