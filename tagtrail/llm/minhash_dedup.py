@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.llm.components import component_of
-from tagtrail.llm.texts import map_texts, read_documents, saved
+from tagtrail.llm.texts import map_texts, possible_matches, read_documents, saved
 
 SHINGLE_WORDS = 3
 #: Linked texts share at least this percentage of all shingles that either of them has.
@@ -211,7 +211,7 @@ def _families(prints: DataFrame) -> DataFrame:
     keys = prints.select("node", F.explode("bands").alias("band"))
     ends = keys.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most"))
     shared = saved(ends.where("least <> most").select("band", "least"), "shared_bands")
-    links = keys.join(shared, "band").select(F.col("node").alias("a"), F.col("least").alias("b"))
+    links = possible_matches(keys, "band", shared)[0].join(shared, "band").select(F.col("node").alias("a"), F.col("least").alias("b"))
     found = component_of(links).toDF("node", "family")
     return found.union(found.select("family", "family").distinct())
 
@@ -223,7 +223,8 @@ def link_texts(prints: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pieces = F.ceil(F.greatest(F.col("sets") / PIECE_SETS, F.col("size") / PIECE_SHINGLES)).cast("int")
     places = saved(families.join(sizes.select("family", pieces.alias("pieces")), "family"), "families")
     members = (
-        prints.join(places, "node")
+        possible_matches(prints, "node", places)[0]
+        .join(places, "node")
         .groupBy("digest", "family", "pieces")
         .agg(F.any_value(F.struct("signature", "shingles")).alias("set"))
         .withColumn("piece", F.expr("pmod(xxhash64(digest), pieces)"))
