@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.clock import event_seconds
 from tagtrail.operators.reports import DELAYED_OR_LOST
+from tagtrail.operators.scans import event_text
 
 # Arrival numbers per block: the most scans of one bag that a single task puts in order.
 BLOCK = 1_000_000
@@ -88,3 +89,45 @@ def delayed_lost_recovery(scans: DataFrame) -> DataFrame:
             F.percentile("seconds", F.lit(0.5)).alias("median_seconds"),
         )
     )
+
+
+def delayed_lost_alerts(scans: DataFrame, stored: DataFrame) -> DataFrame:
+    """Scans that report a bag newly delayed or lost, with the bag's status before.
+
+    ``stored`` holds the bags' rows before these scans: the status before a bag's first scan is the stored one, and
+    scans that arrived no later than a row set by the topic are repeats and raise nothing.
+    """
+    known = stored.select(
+        "baggage_id", F.col("status").alias("stored_status"), F.when(F.col("from_topic"), F.col("seq")).alias("seen")
+    )
+    fresh = scans.join(known, "baggage_id", "left").where("seen is null or seq > seen").drop("seen")
+    before = F.when(F.col("previous").isNull(), F.col("stored_status")).otherwise(F.col("previous.status"))
+    return (
+        with_previous_scan(fresh)
+        .withColumn("previous_status", before)
+        .where(F.col("status").isin(*DELAYED_OR_LOST) & ~F.col("status").eqNullSafe(F.col("previous_status")))
+        .select(
+            "seq", "baggage_id", "passenger_id", "airport_code", "scanner_location", "flight_number", "status", "previous_status"
+        )
+    )
+
+
+def unscreened_bags(scans: DataFrame) -> DataFrame:
+    """Bags loaded on a plane without a security clearance at or before their first loading.
+
+    The date and time of the scans decide, not their arrival.  Of several first loadings at one time, the one that
+    arrived first is shown.  ``cleared_at`` is the first clearance, which came too late, or null.
+    """
+    shown = ("passenger_id", "airport_code", "scanner_location", "flight_number")
+    at = event_text(F.col("date"), F.col("time"))
+    timed = scans.select("baggage_id", "status", "seq", *shown, at.alias("at")).where("at is not null")
+    loading = F.when(F.col("status") == "Loaded on Plane", F.struct("at", "seq"))
+    return (
+        timed.groupBy("baggage_id")
+        .agg(
+            F.min_by(F.struct(*shown, F.col("at").alias("loaded_at")), loading).alias("loading"),
+            F.min(F.when(F.col("status") == "Security Cleared", F.col("at"))).alias("cleared_at"),
+        )
+        .where("loading is not null and (cleared_at is null or cleared_at > loading.loaded_at)")
+        .select("baggage_id", "loading.*", "cleared_at")
+    )

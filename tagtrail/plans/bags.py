@@ -168,6 +168,11 @@ def delayed_lost_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.delayed_lost_recovery(topic_scans(spark, data_dir))
 
 
+def unscreened_bags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bags that were loaded on a plane without a security clearance before."""
+    return history.unscreened_bags(topic_scans(spark, data_dir))
+
+
 # Restatements in DuckDB SQL over the source tables registered as
 # views under their names.  They restate each job's result independently of
 # the Spark code above, and the tests compare the two.

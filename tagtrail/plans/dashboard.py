@@ -9,7 +9,7 @@ the map points, never to the airport shares or the selection list.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,7 +38,7 @@ class Dashboard:
     """Every report of the dashboard for one airport selection."""
 
     selection: str
-    located_bags: DataFrame
+    located_bags: DataFrame | None  # None when the reports were made from counts
     delayed_lost_rate: DataFrame
     status_distribution: DataFrame
     airport_map_points: DataFrame
@@ -117,14 +117,19 @@ def build_dashboard(bag_rows: DataFrame, airport_rows: DataFrame, selection: str
     the rest works on that small frame; a query over several reports shares
     its shuffle.  The detail rows are the only row-level join.
     """
-    counts = reports.bag_status_counts(bag_rows)
+    located = reports.locate_bags(reports.for_airport(bag_rows, selection), airport_rows)
+    return replace(dashboard_from_counts(reports.bag_status_counts(bag_rows), airport_rows, selection), located_bags=located)
+
+
+def dashboard_from_counts(counts: DataFrame, airport_rows: DataFrame, selection: str = reports.ALL_AIRPORTS) -> Dashboard:
+    """All reports but the detail rows, from the number of bags per (airport, status)."""
     located_counts = reports.located_status_counts(counts, airport_rows)
     selected_counts = reports.for_airport(counts, selection)
     selected_located = reports.for_airport(located_counts, selection)
     rates = reports.delayed_lost_rate_from_counts(selected_counts)
     return Dashboard(
         selection=selection,
-        located_bags=reports.locate_bags(reports.for_airport(bag_rows, selection), airport_rows),
+        located_bags=None,
         delayed_lost_rate=rates,
         status_distribution=reports.status_distribution_from_counts(selected_located),
         airport_map_points=reports.airport_map_points_from(

@@ -9,15 +9,21 @@ topic.
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tagtrail.operators import reports
 from tagtrail.plans import inputs
-from tagtrail.schemas import BAGS
+from tagtrail.plans.dashboard import dashboard_from_counts
+from tagtrail.schemas import AIRPORT_REJECTS, AIRPORTS, BAGS
 from tagtrail.session import run_dir
+from tagtrail.sources.airport_feed import read_airport_page_stream
 from tagtrail.sources.scan_topic import read_scan_log_stream, read_scan_stream
 from tagtrail.sources.bag_table import BagTable
 from tagtrail.sources.tables import SnapshotTable, table_path
+from tagtrail.streaming.airports import start_airport_load
 from tagtrail.streaming.ingest import BATCH_COUNTS, latest_emitted, start_bag_updates, start_ingest
 from tagtrail.streaming.live import report_publisher
 from tagtrail.streaming.publish import start_publish
@@ -38,6 +44,15 @@ def run_ingest(
     **stream_options: str,
 ) -> BagTable:
     """Seed a bag table from the stored one, consume the whole topic into it and return the table."""
+    table, query = start_seeded_ingest(spark, data_dir, root, on_commit, **stream_options)
+    query.awaitTermination()
+    return table
+
+
+def start_seeded_ingest(
+    spark: SparkSession, data_dir: str, root: str, on_commit=(), alerts: bool = False, **stream_options: str
+) -> tuple[BagTable, StreamingQuery]:
+    """Seed a bag table from the stored one and start consuming the whole topic into it."""
     table = BagTable(spark, f"{root}/bags")
     if not table.exists():
         table.seed(inputs.bag_state(spark, data_dir))
@@ -52,9 +67,9 @@ def run_ingest(
         trigger=CATCH_UP,
         on_commit=tuple(on_commit),
         counts_root=f"{root}/counts",
+        alerts_root=f"{root}/alerts" if alerts else None,
     )
-    query.awaitTermination()
-    return table
+    return table, query
 
 
 def ingest_scan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +139,48 @@ def live_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = SnapshotTable(spark, f"{root}/report", schema)
     run_ingest(spark, data_dir, root, on_commit=[report_publisher(counts, report, airports)])
     return counts.read().orderBy("bag_count", "status", ascending=[False, True])
+
+
+ALERTS = (
+    "seq bigint, baggage_id string, passenger_id string, airport_code string, scanner_location string, "
+    "flight_number string, status string, previous_status string"
+)
+
+
+def delayed_lost_alerts(spark: SparkSession, data_dir: str, **stream_options: str) -> DataFrame:
+    """An alert for every scan that reports a bag newly delayed or lost, written as its batch is processed."""
+    root = run_dir(spark, "alerts")
+    # A topic without messages makes no batch; its result is this empty one.
+    spark.createDataFrame([], ALERTS).write.parquet(f"{root}/alerts/batch=-1")
+    start_seeded_ingest(spark, data_dir, root, alerts=True, **stream_options)[1].awaitTermination()
+    return spark.read.schema(ALERTS).parquet(f"{root}/alerts").drop("batch")
+
+
+def live_dashboard(spark: SparkSession, data_dir: str, **stream_options: str) -> DataFrame:
+    """The whole application at once: scans and airport pages stream in, and each batch renews every report.
+
+    All reports of one renewal come from one state of the bag table and one of the airport table.
+    """
+    root = run_dir(spark, "live_dashboard")
+    airports = SnapshotTable(spark, f"{root}/airports", AIRPORTS)
+    airports.write(inputs.airport_locations(spark, data_dir))
+    sample = reports.bag_status_counts(inputs.bag_state(spark, data_dir))
+    board = SnapshotTable(spark, f"{root}/board", dashboard_from_counts(sample, airports.read()).as_table().schema)
+    one_at_a_time = Lock()
+
+    def renew(table: BagTable, batches: int = 0) -> None:
+        with one_at_a_time:
+            board.write(dashboard_from_counts(table.status_counts(), airports.read()).as_table())
+
+    table, scans = start_seeded_ingest(spark, data_dir, f"{root}/scans", on_commit=[renew], **stream_options)
+    pages = start_airport_load(
+        read_airport_page_stream(spark, table_path(data_dir, "airport_pages"), **stream_options),
+        airports,
+        f"{root}/feed",
+        SnapshotTable(spark, f"{root}/feed_quarantine", AIRPORT_REJECTS),
+        trigger=CATCH_UP,
+        on_load=lambda: renew(table),
+    )
+    for query in (scans, pages):
+        query.awaitTermination()
+    return board.read()

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail.schemas import AIRPORT_PAGES
+from tagtrail.sources.scan_topic import file_stream
 
 
 def read_airport_pages(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
@@ -18,3 +19,8 @@ def read_airport_pages(spark: SparkSession, path: str, fmt: str = "parquet", **o
     return spark.read.schema(AIRPORT_PAGES).options(**options).format(fmt).load(path).select(
         *[f.name for f in AIRPORT_PAGES.fields]
     )
+
+
+def read_airport_page_stream(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Feed pages as a stream, as they are landed."""
+    return file_stream(spark, path, AIRPORT_PAGES, fmt, options).select(*AIRPORT_PAGES.names)

@@ -128,6 +128,20 @@ class BagTable:
         """The batches that are not part of the base yet."""
         return sum(entry.kind == BATCH for entry in self._entries())
 
+    @staticmethod
+    def _without(entries: list[Row], source: str, batch: int | None) -> list[Row]:
+        return [e for e in entries if batch is None or (e.kind, e.source, e.batch) != (BATCH, source, batch)]
+
+    def before_batch(self, scans: DataFrame, source: str = "", batch: int | None = None) -> DataFrame:
+        """The bags of the buckets that a batch scans, as they were before it, also when it is repeated.
+
+        ``from_topic`` tells whether a scan has set the row; only later arrivals are new then.
+        """
+        entries = self._without(self._entries(), source, batch)
+        bucket = F.pmod(F.xxhash64("baggage_id"), F.lit(entries[0].bucket_count)).cast("int")
+        touched = [row[0] for row in scans.select(bucket).distinct().collect()]
+        return self._folded(self._stored(entries, touched))
+
     def add_scans(self, scans: DataFrame, source: str = "", batch: int | None = None) -> int:
         """Commit the last-arrived scan of every bag in a batch; returns the batches since the base.
 
@@ -143,9 +157,7 @@ class BagTable:
             before = self._stored(entries, touched).select("baggage_id", "airport_code", "status", "seq", "from_topic")
             counts = self._write_counts(moved_status_counts(self._counts(counts), self._folded(before), changed))
         written = self._entry(BATCH, folder, touched, source, batch)
-        replaced = (BATCH, source, batch)
-        kept = [e for e in entries if e.kind != COUNTS and (batch is None or (e.kind, e.source, e.batch) != replaced)]
-        entries = [*kept, written, counts]
+        entries = [*(e for e in self._without(entries, source, batch) if e.kind != COUNTS), written, counts]
         since = sum(entry.kind == BATCH for entry in entries)
         self._commit(entries)
         return since
@@ -161,9 +173,14 @@ class BagTable:
         """Bags per airport code and status, as of the last commit."""
         return self._counts(next(entry for entry in self._entries() if entry.kind == COUNTS))
 
-    def compact(self) -> None:
-        """Fold the batches into the base.  Buckets that no batch has touched are neither read nor written."""
-        entries = self._entries()
+    def compact(self, source: str = "", but: int | None = None) -> None:
+        """Fold the batches into the base, all but one that may be repeated.
+
+        Buckets that no batch has touched are neither read nor written.
+        """
+        everything = self._entries()
+        entries = self._without(everything, source, but)
+        spared = [entry for entry in everything if entry not in entries]
         touched = {bucket for entry in entries if entry.kind == BATCH for bucket in entry.buckets}
         self._buckets = entries[0].bucket_count
         kept = [
@@ -173,4 +190,4 @@ class BagTable:
         ]
         if touched:
             kept.append(self._entry(BASE, self._write_bags(self._folded(self._stored(entries, touched))), touched))
-        self._commit(kept + [entry for entry in entries if entry.kind == COUNTS])
+        self._commit(kept + spared + [entry for entry in entries if entry.kind == COUNTS])

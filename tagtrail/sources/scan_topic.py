@@ -78,7 +78,8 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(location)
 
 
-def _file_stream(spark: SparkSession, path: str, schema, fmt: str, options: dict[str, str]) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema, fmt: str, options: dict[str, str]) -> DataFrame:
+    """New files of a folder, or a single file, as a stream."""
     reader = spark.readStream.schema(schema).format(fmt)
     if _is_file(spark, path):
         # Streams watch folders: watch the file's own and keep only that file.
@@ -102,12 +103,12 @@ def read_scan_stream(
             .load()
         )
         return _from_kafka(raw, keyed)
-    return _file_stream(spark, path, RAW_SCANS, fmt, options).select(*[f.name for f in RAW_SCANS.fields])
+    return file_stream(spark, path, RAW_SCANS, fmt, options).select(*[f.name for f in RAW_SCANS.fields])
 
 
 def read_scan_log_stream(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """The typed scan export read as a stream of new rows."""
-    return _file_stream(spark, path, SCAN_LOG, fmt, options)
+    return file_stream(spark, path, SCAN_LOG, fmt, options)
 
 
 def publish_messages(messages: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:

@@ -7,13 +7,16 @@ trigger (30 seconds by default), takes the new messages as one micro-batch:
 2. the batch is decoded once and written to shared storage, valid and rejected messages apart, so a
    first batch that holds all a topic retains needs no cache, and a lost executor repeats only its own tasks;
 3. rejected messages go to the quarantine table, one folder per batch id, written in overwrite mode so
-   that a replayed batch replaces its own rows instead of adding copies;
+   that a replayed batch replaces its own rows instead of adding copies, and so do alerts for bags
+   newly delayed or lost, if a folder for them is named;
 4. the last-arrived valid scan of every bag in the batch is added to the bag
    table in one commit, which is as large as the batch and not as the table
    (see ``sources.bag_table``);
 5. the batch's input rows, valid and rejected messages, observed while it was decoded, are kept in
    a table of counts, if one is named;
-6. optional ``on_commit`` callbacks renew reports from the table, which is compacted now and then.
+6. optional ``on_commit`` callbacks renew reports from the table.
+
+The table is compacted before a batch once enough others have gathered.
 
 Progress is kept in a checkpoint, so a restart resumes after the last
 committed batch.  If a failure strikes after the snapshot is published but
@@ -39,6 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtrail.operators import scans
+from tagtrail.operators.history import delayed_lost_alerts
 from tagtrail.schemas import SCAN_COLUMNS
 from tagtrail.sources.scan_topic import spread_over_cores
 from tagtrail.sources.bag_table import COMPACT_AFTER, BagTable
@@ -67,6 +71,7 @@ def apply_scan_batch(
     on_commit: tuple[OnCommit, ...] = (),
     counts_root: str | None = None,
     source: str = "",
+    alerts_root: str | None = None,
 ) -> int | None:
     """Apply one batch of raw messages to the bag table; returns the number of batches since its base.
 
@@ -75,6 +80,8 @@ def apply_scan_batch(
     if batch.isEmpty():
         log.info("scan batch %s is empty; skipped", batch_id)
         return None
+    if table.batches() >= COMPACT_AFTER:
+        table.compact(source, but=batch_id)
     valid = F.col("reason").isNull()
     observed, counts = with_load_metrics(
         scans.decode_scans(spread_over_cores(batch)), f"scan_batch_{batch_id}", valid=valid, rejected=~valid
@@ -86,7 +93,11 @@ def apply_scan_batch(
     if quarantine_root is not None:
         rejected = scans.one_row_per_message(decoded.where("not accepted").select("seq", "value", "reason"))
         rejected.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
-    version = table.add_scans(decoded.where("accepted").select(*SCAN_COLUMNS), source, batch_id)
+    accepted = decoded.where("accepted").select(*SCAN_COLUMNS)
+    if alerts_root is not None:
+        alerts = delayed_lost_alerts(accepted, table.before_batch(accepted, source, batch_id))
+        alerts.write.mode("overwrite").parquet(f"{alerts_root}/batch={batch_id}")
+    version = table.add_scans(accepted, source, batch_id)
     counted = counts.get
     log.info(
         "scan batch %s: %s input rows, %s valid, %s rejected; batch %s since the table's base",
@@ -101,8 +112,6 @@ def apply_scan_batch(
         )
     for callback in on_commit:
         callback(table, version)
-    if version >= COMPACT_AFTER:
-        table.compact()
     return version
 
 
@@ -115,6 +124,7 @@ def start_ingest(
     on_commit: tuple[OnCommit, ...] = (),
     query_name: str | None = None,
     counts_root: str | None = None,
+    alerts_root: str | None = None,
 ) -> StreamingQuery:
     """Start the consumer on a streaming frame of raw messages ``(seq, broker_ts, value)``.
 
@@ -125,7 +135,7 @@ def start_ingest(
     source = hashlib.sha256(checkpoint.encode()).hexdigest()
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_scan_batch(batch, batch_id, table, quarantine_root, on_commit, counts_root, source)
+        apply_scan_batch(batch, batch_id, table, quarantine_root, on_commit, counts_root, source, alerts_root)
 
     writer = (
         _with_batch_metrics(raw)

@@ -91,7 +91,10 @@ def test_repeated_batch_replaces_its_entry_and_batches_are_folded(spark, scratch
         apply_scan_batch(raw_messages(spark, [scan(f"BAG{batch}", "BBB", "Lost")], first_seq=batch + 1), batch, table, source="a")
     assert table.batches() == 2
     apply_scan_batch(raw_messages(spark, [scan("BAG3", "BBB", "Lost")]), 1, table, source="b")
-    assert table.batches() == 0
+    assert table.batches() == 3
+    # The next batch folds the others first, and a repeated batch all but itself.
+    apply_scan_batch(raw_messages(spark, [scan("BAG3", "BBB", "Lost")]), 1, table, source="b")
+    assert table.batches() == 1
     assert rows_of(table.status_counts()) == [("AAA", "In Transit", 2), ("BBB", "Lost", 3)]
 
 
