@@ -100,7 +100,7 @@ class MinHasher:
 
 
 def hash_texts(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """One row per document: its shingle set, what identifies the set, and its band keys and signature."""
+    """One row per document: what identifies its shingle set, the set's size and its band keys."""
 
     def build() -> Callable[[bytes], tuple]:
         hasher = MinHasher(band_count(percent))
@@ -108,25 +108,33 @@ def hash_texts(documents: DataFrame, shingle_words: int, percent: int) -> DataFr
         def measure(body: bytes) -> tuple:
             shingles = shingle_set(body, shingle_words)
             if not len(shingles):
-                return None, None, 0, None, None, None
-            packed = shingles.tobytes()
-            digest = xxhash.xxh3_128_digest(packed)
-            minima = hasher.minima(shingles)
-            signature = minima[:SIGNATURE_BYTES].astype(np.uint8).tobytes()
+                return None, None, 0, None
+            digest = xxhash.xxh3_128_digest(shingles.tobytes())
             node = int.from_bytes(digest[:8], "big", signed=True)
-            return digest, node, len(shingles), hasher.band_keys(minima), signature, packed
+            return digest, node, len(shingles), hasher.band_keys(hasher.minima(shingles))
+
+        return measure
+
+    return map_texts(documents, build, {"digest": "binary", "node": "bigint", "n_shingles": "bigint", "bands": "array<bigint>"})
+
+
+def whole_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The shingle set of every document with words, with its digest and signature."""
+
+    def build() -> Callable[[bytes], tuple]:
+        hasher = MinHasher(band_count(percent))
+
+        def measure(body: bytes) -> tuple:
+            shingles = shingle_set(body, shingle_words)
+            if not len(shingles):
+                return None, None, None
+            packed = shingles.tobytes()
+            return xxhash.xxh3_128_digest(packed), hasher.minima(shingles)[:SIGNATURE_BYTES].astype(np.uint8).tobytes(), packed
 
         return measure
 
-    columns = {
-        "digest": "binary",
-        "node": "bigint",
-        "n_shingles": "bigint",
-        "bands": "array<bigint>",
-        "signature": "binary",
-        "shingles": "binary",
-    }
-    return map_texts(documents, build, columns)
+    found = map_texts(documents, build, {"digest": "binary", "signature": "binary", "shingles": "binary"})
+    return found.drop("doc_id").where("digest is not null")
 
 
 def agreeing_pairs(signatures: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -216,15 +224,26 @@ def _families(prints: DataFrame) -> DataFrame:
     return found.union(found.select("family", "family").distinct())
 
 
-def link_texts(prints: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the digests of similar sets, enough to connect all that belong together."""
+def link_texts(documents: DataFrame, prints: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) between the digests of similar sets, enough to connect all that belong together.
+
+    Only the sets of families are taken from the texts once more, each from one document that has it.
+    """
     families = _families(prints)
     sizes = sets.join(families, "node").groupBy("family").agg(F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("size"))
     pieces = F.ceil(F.greatest(F.col("sets") / PIECE_SETS, F.col("size") / PIECE_SHINGLES)).cast("int")
-    places = saved(families.join(sizes.select("family", pieces.alias("pieces")), "family"), "families")
+    places = saved(
+        sets.join(families, "node").join(sizes.select("family", pieces.alias("pieces")), "family").select(
+            "digest", "family", "pieces", F.col("id").alias("doc_id")
+        ),
+        "families",
+    )
+    likely = possible_matches(documents.select("doc_id", "text"), "doc_id", places)[0]
+    if not places.where("doc_id is null").isEmpty():
+        likely = likely.union(documents.where("doc_id is null").select("doc_id", "text"))
     members = (
-        possible_matches(prints, "node", places)[0]
-        .join(places, "node")
+        whole_sets(likely, shingle_words, percent)
+        .join(places.drop("doc_id"), "digest")
         .groupBy("digest", "family", "pieces")
         .agg(F.any_value(F.struct("signature", "shingles")).alias("set"))
         .withColumn("piece", F.expr("pmod(xxhash64(digest), pieces)"))
@@ -271,7 +290,7 @@ def group_similar_texts(
         ),
         "distinct_sets",
     )
-    components = component_of(link_texts(prints, sets, percent)).toDF("digest", "component")
+    components = component_of(link_texts(documents, prints, sets, shingle_words, percent)).toDF("digest", "component")
     members = saved(
         sets.join(components, "digest", "left").select("digest", "id", F.coalesce("component", "digest").alias("component")),
         "set_components",
