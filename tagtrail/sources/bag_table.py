@@ -58,6 +58,7 @@ class BagTable:
         self.root = root
         self._buckets = buckets
         self._log = SnapshotTable(spark, f"{root}/log", LOG)
+        self._known: dict[int, list[Row]] = {}  # the log's entries as of the version last seen
         # The base also remembers which rows the topic has set; only later arrivals replace those.
         self._schema = StructType([field for field in BAGS.fields if field.name != "seq"])
         self._schema = self._schema.add("seq", arrival or LongType()).add("from_topic", BooleanType())
@@ -66,13 +67,17 @@ class BagTable:
         return self._log.exists()
 
     def _entries(self) -> list[Row]:
-        return self._log.read().collect()
+        version = self._log.current_version()
+        if version not in self._known:
+            self._known = {version: self._log.read(version).collect()}
+        return self._known[version]
 
     def _entry(self, kind: str, folder: str, buckets: Iterable[int] = (), source: str = "", batch: int | None = None) -> Row:
         return Row(**dict(zip(LOG.names, (kind, source, batch, folder, sorted(buckets), self._buckets))))
 
     def _commit(self, entries: list[Row]) -> None:
-        self._log.write(self._spark.createDataFrame(entries, LOG).coalesce(1))
+        version = self._log.write(self._spark.createDataFrame(entries, LOG).coalesce(1))
+        self._known = {version: entries}
 
     def _write_bags(self, bags: DataFrame) -> str:
         """Write rows in a new folder, one part for each bucket."""
