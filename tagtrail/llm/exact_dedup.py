@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.llm.texts import read_documents, saved, whole_text
+from tagtrail.llm.texts import possible_matches, read_documents, saved, whole_text, without_ids
 
 #: Documents in a block: 2 to this power at most.
 BLOCK_BITS = 17
@@ -162,11 +162,13 @@ def group_exact_copies(documents: DataFrame) -> DataFrame:
     )
     suspect = suspect_rows(prints.select("row", "fingerprint"))
     suspects = saved(prints.join(suspect, "row").select("doc_id").distinct(), "suspects")
-    groups = (
-        source.join(suspects, "doc_id", "left_semi")
-        .groupBy("body")
+    likely = possible_matches(documents.select("doc_id", "text"), "doc_id", suspects)[0]
+    groups = saved(
+        likely.join(suspects, "doc_id", "left_semi")
+        .groupBy(normal_text().alias("body"))
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select(F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
+        .select(F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"),
+        "copy_groups",
     )
     return prints.join(groups, "text_sha256", "left").select(
         "doc_id",
@@ -182,8 +184,7 @@ def drop_exact_copies(documents: DataFrame) -> DataFrame:
 
     Of rows that share a doc_id, all stay or all go.
     """
-    copies = group_exact_copies(documents).where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    return without_ids(documents, group_exact_copies(documents).where(~F.col("kept")))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtrail.llm.texts import map_texts, read_documents, saved
+from tagtrail.llm.texts import map_texts, read_documents, saved, without_ids
 from tagtrail.sources.tables import table_path
 
 #: Words of a window that counts as repeated when the text has it twice.
@@ -216,8 +216,7 @@ def drop_low_quality(documents: DataFrame, labels: DataFrame, stratum: str = "la
 
     Rows that share a doc_id go together when one of them fails; a row without doc_id stays.
     """
-    rejected = judge_quality(documents, labels, stratum).where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
+    return without_ids(documents, judge_quality(documents, labels, stratum).where(~F.col("kept")))
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:

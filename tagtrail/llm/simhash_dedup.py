@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.llm.components import component_of
-from tagtrail.llm.texts import map_texts, read_documents, saved
+from tagtrail.llm.texts import map_texts, read_documents, saved, without_ids
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -258,8 +258,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """The document with the smallest doc_id of every group of near copies, with its own columns."""
     grouped = group_near_copies(documents, shingle_words, max_distance)
-    copies = grouped.where("component_id <> doc_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    return without_ids(documents, grouped.where("component_id <> doc_id"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

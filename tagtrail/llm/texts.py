@@ -78,6 +78,16 @@ def possible_matches(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFr
     return rows.join(F.broadcast(table), matches, "left_semi"), rows.join(F.broadcast(table), matches, "left_anti")
 
 
+def without_ids(documents: DataFrame, removed: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not in ``removed``, with their own columns; those without doc_id stay.
+
+    Only documents that may have to go are shuffled, and not the texts of all others.
+    """
+    ids = saved(removed.select("doc_id").distinct(), "removed_ids")
+    likely, others = possible_matches(documents, "doc_id", ids)
+    return others.unionByName(likely.join(ids, "doc_id", "left_anti")).select(*documents.columns)
+
+
 def map_texts(
     documents: DataFrame,
     build: Callable[[], Callable[[bytes], tuple]],

@@ -19,3 +19,18 @@ def test_every_match_passes_the_filter(spark, monkeypatch, bits):
     if bits > 64:
         assert len(found) < 60
     assert texts.possible_matches(rows, "doc_id", keys.limit(0))[0].count() == 0
+
+
+def test_texts_of_documents_that_stay_are_not_shuffled(spark):
+    documents = spark.createDataFrame([(i or None, f"text {i}", i) for i in range(300)], "doc_id bigint, text string, filter_mask int")
+    removed = spark.createDataFrame([(7,), (7,), (9,), (None,)], "doc_id bigint")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = texts.possible_matches(documents, "doc_id", removed)[1]._jdf.queryExecution().executedPlan().toString()
+        left = texts.without_ids(documents, removed)
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert left.columns == documents.columns
+        assert sorted(row.filter_mask for row in left.collect()) == [i for i in range(300) if i not in (7, 9)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
