@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Characters that the network sees before, of and after a candidate.
 BEFORE, INSIDE, AFTER = 24, 40, 8
@@ -14,6 +18,10 @@ LENGTH = BEFORE + INSIDE + AFTER
 SYMBOLS, EMBEDDING, WIDTH, FILTERS = 128, 8, 5, 16
 #: Windows that are scored together.
 AT_ONCE = 1024
+#: Passes over the examples, and after how many of them the tasks' weights are averaged.
+EPOCHS, EPOCHS_APART = 12, 3
+#: Held-out scores are counted in steps of this size, up to a limit where all are equally certain.
+SCORE_STEP, MAX_SCORE = 0.01, 100.0
 #: The parts of the window that are pooled on their own.
 REGIONS = (slice(0, BEFORE), slice(BEFORE, BEFORE + INSIDE - WIDTH + 1), slice(BEFORE + INSIDE - WIDTH + 1, None))
 
@@ -39,7 +47,7 @@ def _codes(windows: list[str]) -> np.ndarray:
     return np.minimum(flat, SYMBOLS - 1).astype(np.int64).reshape(len(windows), LENGTH)
 
 
-def _is_held_out(shown: str) -> bool:
+def is_held_out(shown: str) -> bool:
     """True for a third of the candidates, whatever text is around them or punctuation at their ends."""
     candidate = shown[BEFORE : BEFORE + INSIDE].strip("\0+/_.=-")
     return zlib.crc32(candidate.encode()) % 3 == 2
@@ -95,17 +103,21 @@ class SecretModel:
         return pooled @ self.weights["out"] + self.weights["out_bias"]
 
 
-def _fit_weights(codes: np.ndarray, labels: np.ndarray, epochs: int, rng: np.random.Generator) -> SecretModel:
-    """Minimise the log loss by Adam over shuffled batches."""
-    model = SecretModel(
-        {
-            "embedding": rng.normal(0, 0.3, (SYMBOLS, EMBEDDING)),
-            "filters": rng.normal(0, 0.15, (EMBEDDING * WIDTH, FILTERS)),
-            "bias": np.zeros(FILTERS),
-            "out": rng.normal(0, 0.1, FILTERS * len(REGIONS)),
-            "out_bias": np.zeros(()),
-        }
-    )
+def _first_weights(rng: np.random.Generator) -> dict[str, np.ndarray]:
+    return {
+        "embedding": rng.normal(0, 0.3, (SYMBOLS, EMBEDDING)),
+        "filters": rng.normal(0, 0.15, (EMBEDDING * WIDTH, FILTERS)),
+        "bias": np.zeros(FILTERS),
+        "out": rng.normal(0, 0.1, FILTERS * len(REGIONS)),
+        "out_bias": np.zeros(()),
+    }
+
+
+def _fit_weights(
+    codes: np.ndarray, labels: np.ndarray, epochs: int, rng: np.random.Generator, weights: dict[str, np.ndarray] | None = None
+) -> SecretModel:
+    """Minimise the log loss by Adam over shuffled batches, from the given weights or random ones."""
+    model = SecretModel(dict(weights or _first_weights(rng)))
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.weights.items()}
     step = 0
     for _ in range(epochs):
@@ -118,12 +130,11 @@ def _fit_weights(codes: np.ndarray, labels: np.ndarray, epochs: int, rng: np.ran
             rows = np.arange(len(batch))[:, None]
             chosen = patches[rows, at]
             by_filter = np.tile(np.arange(FILTERS), len(REGIONS))
-            filters = np.zeros((FILTERS, EMBEDDING * WIDTH))
-            np.add.at(filters, by_filter, np.einsum("bp,bpk->pk", back, chosen))
+            filters = np.einsum("bp,bpk->pk", back, chosen).reshape(len(REGIONS), FILTERS, -1).sum(axis=0)
             to_patch = (back[:, :, None] * model.weights["filters"].T[by_filter]).reshape(len(batch), -1, EMBEDDING, WIDTH)
-            embedding = np.zeros((SYMBOLS, EMBEDDING))
-            for k in range(WIDTH):
-                np.add.at(embedding, x[rows, at + k], to_patch[..., k])
+            symbols = x[rows[..., None], at[..., None] + np.arange(WIDTH)]
+            cells = symbols[:, :, None] + SYMBOLS * np.arange(EMBEDDING)[:, None]
+            embedding = np.bincount(cells.ravel(), to_patch.ravel(), SYMBOLS * EMBEDDING).reshape(EMBEDDING, SYMBOLS).T
             gradients = {
                 "embedding": embedding,
                 "filters": filters.T,
@@ -141,29 +152,86 @@ def _fit_weights(codes: np.ndarray, labels: np.ndarray, epochs: int, rng: np.ran
     return model
 
 
-def train(windows: list[str], labels: list[int], min_recall: float = 0.98, epochs: int = 12) -> SecretModel | None:
-    """Learn from labelled windows; None when there are too few of either label.
+def _calibrate(model: SecretModel, scores: np.ndarray, truth: np.ndarray, uses: np.ndarray, min_recall: float) -> SecretModel:
+    """Fit the model's probabilities and threshold to held-out scores, each of which counts ``uses`` times.
 
-    A third of the candidates is held out, each with all its windows.  On those, the scores are calibrated
-    by a logistic fit, and the threshold is the highest one that still finds ``min_recall`` of the secrets.
+    The scores are calibrated by a logistic fit, and the threshold is the highest one that still finds
+    ``min_recall`` of the secrets.
     """
-    y = np.array(labels, float)
-    held_out = np.array([_is_held_out(shown) for shown in windows], bool)
-    if min(y[held_out].sum(), (1 - y[held_out]).sum()) < 5:
-        return None
-    codes = _codes(windows)
-    model = _fit_weights(codes[~held_out], y[~held_out], epochs, np.random.default_rng(7))
-    scores, truth = model._forward(codes[held_out])[3], y[held_out]
     # Smoothed targets keep the calibration finite when the labels are separable.
-    positive, negative = truth.sum(), (1 - truth).sum()
+    positive, negative = uses[truth == 1].sum(), uses[truth == 0].sum()
     target = np.where(truth == 1, (positive + 1) / (positive + 2), 1 / (negative + 2))
     design = np.stack([scores, np.ones_like(scores)], axis=1)
     beta = np.zeros(2)
     for _ in range(30):
         p = _sigmoid(design @ beta)
-        curvature = (design * (p * (1 - p))[:, None]).T @ design + 1e-6 * np.eye(2)
-        beta -= np.linalg.solve(curvature, design.T @ (p - target) + 1e-6 * beta)
+        curvature = (design * (uses * p * (1 - p))[:, None]).T @ design + 1e-6 * np.eye(2)
+        beta -= np.linalg.solve(curvature, design.T @ (uses * (p - target)) + 1e-6 * beta)
     model.scale, model.shift = float(beta[0]), float(beta[1])
-    found = np.sort(_sigmoid(design @ beta)[truth == 1])
-    model.threshold = float(found[int((1 - min_recall) * len(found))])
+    chances = _sigmoid(design @ beta)[truth == 1]
+    order = np.argsort(chances)
+    below = np.cumsum(uses[truth == 1][order])
+    model.threshold = float(chances[order][np.searchsorted(below, int((1 - min_recall) * positive), side="right")])
     return model
+
+
+def train(windows: list[str], labels: list[int], min_recall: float = 0.98, epochs: int = EPOCHS) -> SecretModel | None:
+    """Learn from labelled windows in memory; None when there are too few of either label.
+
+    A third of the candidates is held out, each with all its windows, for calibration and threshold.
+    """
+    y = np.array(labels, float)
+    held_out = np.array([is_held_out(shown) for shown in windows], bool)
+    if min(y[held_out].sum(), (1 - y[held_out]).sum()) < 5:
+        return None
+    codes = _codes(windows)
+    model = _fit_weights(codes[~held_out], y[~held_out], epochs, np.random.default_rng(7))
+    scores, truth = model._forward(codes[held_out])[3], y[held_out]
+    return _calibrate(model, scores, truth, np.ones(len(truth)), min_recall)
+
+
+def _fit_parts(examples: DataFrame, weights: dict[str, np.ndarray], done: int) -> dict[str, np.ndarray]:
+    """The mean of what the parts make of the weights in the next passes over their examples."""
+
+    def fit(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["shown", "secret"])
+        rng = np.random.default_rng([7, done, int(key[0])])
+        model = _fit_weights(_codes(part["shown"].tolist()), part["secret"].to_numpy(float), EPOCHS_APART, rng, weights)
+        values = np.concatenate([value.ravel() for value in model.weights.values()])
+        return pd.DataFrame({"place": np.arange(len(values)), "value": values})
+
+    # Decimals have the same sum in any order.
+    mean = F.avg(F.col("value").cast("decimal(24,12)")).cast("double").alias("value")
+    fitted = examples.groupBy("part").applyInPandas(fit, "place bigint, value double").groupBy("place").agg(mean)
+    values = fitted.toPandas().sort_values("place")["value"].to_numpy()
+    parts = np.split(values, np.cumsum([value.size for value in weights.values()])[:-1])
+    return {name: part.reshape(weights[name].shape) for name, part in zip(weights, parts)}
+
+
+def train_on_table(examples: DataFrame, min_recall: float = 0.98) -> SecretModel | None:
+    """Learn from a table of labelled windows: (part, shown, secret, held_out); None when there are too few.
+
+    Each part must fit into one task.  The tasks start from the same weights, learn from their parts and
+    are averaged, and the mean is where all of them go on.  Every window that is not held out is learned
+    from, and all that are held out decide on calibration and threshold.
+    """
+    learned = examples.where("not held_out")
+    if learned.isEmpty():
+        return None
+    weights = _first_weights(np.random.default_rng(7))
+    for done in range(0, EPOCHS, EPOCHS_APART):
+        weights = _fit_parts(learned, weights, done)
+    model = SecretModel(weights)
+
+    def score(tables: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for table in tables:
+            if len(table):
+                scores = np.clip(model._scores(_codes(table["shown"].tolist())), -MAX_SCORE, MAX_SCORE)
+                yield pd.DataFrame({"step": np.floor(scores / SCORE_STEP).astype(np.int64), "secret": table["secret"]})
+
+    scored = examples.where("held_out").select("shown", "secret").mapInPandas(score, "step bigint, secret boolean")
+    counts = scored.groupBy("step", "secret").count().toPandas().sort_values(["step", "secret"])
+    truth, uses = counts["secret"].to_numpy(float), counts["count"].to_numpy(float)
+    if min(uses[truth == 1].sum(), uses[truth == 0].sum()) < 5:
+        return None
+    return _calibrate(model, counts["step"].to_numpy(float) * SCORE_STEP, truth, uses, min_recall)

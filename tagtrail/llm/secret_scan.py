@@ -10,12 +10,14 @@ counter-examples are tokens known to be harmless: long words and numbers of the
 paths, names and numbers put together from their words.  What the patterns merely miss is no
 counter-example, since it may be a secret.
 
-Training uses a bounded sample of examples, the first by a hash of their text.
+Every finding of the corpus is learned from.  The examples are dealt to as many tasks as their number needs,
+and the tasks' networks are averaged.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import string
@@ -25,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.llm.secret_model import AFTER, BEFORE, SecretModel, place, train, window
+from tagtrail.llm.secret_model import AFTER, BEFORE, SecretModel, is_held_out, place, train_on_table, window
 from tagtrail.llm.texts import map_texts, read_documents, saved
 
 ASSIGN = re.compile(
@@ -55,14 +57,16 @@ ALPHABETS = (
     string.digits + string.ascii_letters + "-_",
 )
 LENGTHS = [*range(MIN_CANDIDATE, 24), *range(MIN_CANDIDATE, 65)]
-#: Random keys that the findings stand for together, and as many harmless tokens made of words.
+#: Windows of the corpus that one task learns from, on average.
+TASK_WINDOWS = 20_000
+#: Random keys that a task's findings stand for together, and as many harmless tokens made of words.
 MADE_EXAMPLES = 6_000
 
 KINDS = ("assign", "access", "hex", "model")
 REPLACEMENT = "[secret]"
 
-#: Examples of secrets to train on, and as many counter-examples.
-MAX_EXAMPLES = 2_000
+#: What a text with findings gives to learn from.
+WINDOWS = ("secrets", "harmless", "words")
 
 Span = tuple[int, int, int]  # start, place in KINDS, end
 
@@ -148,32 +152,53 @@ def put_into(shown: str, token: str, rng: random.Random) -> str:
     return place(before, token, after)
 
 
-def learn_secrets(documents: DataFrame, max_examples: int = MAX_EXAMPLES, min_recall: float = 0.98) -> SecretModel | None:
-    """Train the network on the patterns' findings; None when there are too few examples.
-
-    At most ``max_examples`` findings, as many harmless tokens and as many words are collected.  Repeated rows
-    count once.
+def _with_made_examples(key: tuple, windows: pd.DataFrame) -> pd.DataFrame:
+    """A part's labelled windows: its own, and random keys and harmless tokens put into them."""
+    rng = random.Random(7 + int(key[0]))
+    secrets, harmless, places = (sorted(windows["shown"][windows["kind"] == kind]) for kind in WINDOWS)
+    if places:
+        words = [shown[BEFORE:-AFTER].rstrip("\0") for shown in places]
+        contexts = secrets + places * (3 * len(secrets) // len(places) + 1)
+        for _ in range(MADE_EXAMPLES):
+            secrets.append(put_into(rng.choice(contexts), random_key(rng), rng))
+            harmless.append(put_into(rng.choice(places), harmless_token(words, rng), rng))
+    shown = secrets + harmless
+    return pd.DataFrame(
+        {
+            "part": key[0],
+            "shown": shown,
+            "secret": [True] * len(secrets) + [False] * len(harmless),
+            "held_out": [is_held_out(window) for window in shown],
+        }
+    )
+
+
+def labelled_examples(documents: DataFrame) -> DataFrame | None:
+    """What the network learns from: (part, shown, secret, held_out); None without findings or words.
+
+    Has every finding of the patterns and every harmless token in the same texts.  Repeated windows count once.
     """
 
     def build() -> Callable[[bytes], tuple]:
         return _examples_of
 
-    kinds = ("secrets", "harmless", "words")
-    found = saved(map_texts(documents, build, dict.fromkeys(kinds, "array<string>")).where("size(secrets) > 0"), "secret_examples")
-    sample = []
-    for kind in kinds:
-        shown = found.select(F.explode(kind).alias("shown")).distinct()
-        sample.append([row.shown for row in shown.orderBy(F.xxhash64("shown"), "shown").limit(max_examples).collect()])
-    secrets, harmless, places = sample
-    if not secrets or not places:
+    found = map_texts(documents, build, dict.fromkeys(WINDOWS, "array<string>")).where("size(secrets) > 0")
+    by_kind = F.explode(F.create_map(*(x for kind in WINDOWS for x in (F.lit(kind), F.col(kind))))).alias("kind", "all")
+    windows = saved(found.select(by_kind).select("kind", F.explode("all").alias("shown")).distinct(), "secret_windows")
+    counts = {row.kind: row["count"] for row in windows.groupBy("kind").count().collect()}
+    if not counts.get("secrets") or not counts.get("words"):
         return None
-    rng = random.Random(7)
-    words = [shown[BEFORE:-AFTER].rstrip("\0") for shown in places]
-    contexts = secrets + places * (3 * len(secrets) // len(places) + 1)
-    for _ in range(MADE_EXAMPLES):
-        secrets.append(put_into(rng.choice(contexts), random_key(rng), rng))
-        harmless.append(put_into(rng.choice(places), harmless_token(words, rng), rng))
-    return train(secrets + harmless, [1] * len(secrets) + [0] * len(harmless), min_recall)
+    part = F.pmod(F.xxhash64("shown"), F.lit(math.ceil(sum(counts.values()) / TASK_WINDOWS)))
+    made = windows.groupBy(part.alias("part")).applyInPandas(
+        _with_made_examples, "part bigint, shown string, secret boolean, held_out boolean"
+    )
+    return saved(made, "secret_examples")
+
+
+def learn_secrets(documents: DataFrame, min_recall: float = 0.98) -> SecretModel | None:
+    """Train the network on all findings of the patterns; None when there are too few examples."""
+    examples = labelled_examples(documents)
+    return None if examples is None else train_on_table(examples, min_recall)
 
 
 def _listed(spans: list[Span]) -> str:

@@ -171,3 +171,22 @@ def test_no_held_out_secret_is_trained_on(monkeypatch):
         sides.setdefault(shown[secret_model.BEFORE : -secret_model.AFTER], set()).add(shown in seen)
     assert all(len(side) == 1 for side in sides.values())
     assert {True} in sides.values() and {False} in sides.values()
+
+
+def test_every_finding_is_learned_from(corpus):
+    # Made-up passwords, each in a text of its own.
+    texts = {k: f"some ordinary words before password=made{k:05d}up and after it" for k in range(2_500)}
+    examples = secret_scan.labelled_examples(corpus(texts))
+    shown = " ".join(row.shown for row in examples.where("secret").select("shown").distinct().collect())
+    assert all(f"made{k:05d}up" in shown for k in texts)
+
+
+def test_tasks_learn_together(corpus, monkeypatch):
+    # Made-up keys; every task sees a part of the findings, and the mean of their networks tells keys from cards.
+    monkeypatch.setattr(secret_scan, "TASK_WINDOWS", 100)
+    documents = corpus(made_up_corpus())
+    assert secret_scan.labelled_examples(documents).select("part").distinct().count() > 2
+    model = secret_scan.learn_secrets(documents)
+    hidden, card = "some words 9f3a77c01be2d4458aa1 and more", "the card 4929123412341234 was used here"
+    chances = model.probabilities([secret_model.window(hidden, 11, 31), secret_model.window(card, 9, 25)])
+    assert chances[0] >= model.threshold > chances[1]
