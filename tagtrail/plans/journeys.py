@@ -111,3 +111,30 @@ SELECT as_of, airport_code, count(*) AS total_baggage,
        count(*) FILTER (WHERE status IN ('Delayed', 'Lost')) AS delayed_lost_baggage,
        100.0::DOUBLE * count(*) FILTER (WHERE status IN ('Delayed', 'Lost')) / count(*) AS delayed_lost_percentage
 FROM bags GROUP BY as_of, airport_code"""
+
+DELAY_RISK_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+arrived AS (
+    SELECT DISTINCT baggage_id, seq, status, coalesce(status IN ('Delayed', 'Lost'), false) AS missing,
+           broker_ts < TIMESTAMPTZ '2026-03-23 00:00:00+00' AS known
+    FROM decoded WHERE reason IS NULL
+),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY baggage_id ORDER BY seq) AS place,
+           coalesce(seq < max(seq) FILTER (WHERE missing AND known) OVER (PARTITION BY baggage_id), false) AS ends_badly
+    FROM arrived
+),
+usual AS (
+    SELECT seq, baggage_id, status, known, ends_badly, CASE WHEN place < 8 THEN place WHEN place < 16 THEN 8 ELSE 16 END AS stage
+    FROM placed WHERE NOT missing
+),
+overall AS (SELECT (count(*) FILTER (WHERE ends_badly) + 0.5::DOUBLE) / (count(*) + 1) AS share FROM usual WHERE known),
+rated AS (
+    SELECT seq, baggage_id, known,
+           count(*) FILTER (WHERE known) OVER same_stage AS stage_n,
+           count(*) FILTER (WHERE known AND ends_badly) OVER same_stage AS stage_bad,
+           count(*) FILTER (WHERE known) OVER same_status AS n,
+           count(*) FILTER (WHERE known AND ends_badly) OVER same_status AS bad
+    FROM usual WINDOW same_stage AS (PARTITION BY stage), same_status AS (PARTITION BY stage, status)
+)
+SELECT seq, baggage_id, (bad + 10 * (stage_bad + 10 * share) / (stage_n + 10)) / (n + 10) AS risk
+FROM rated, overall WHERE NOT known"""
