@@ -1,17 +1,18 @@
 """Scoring texts with a probabilistic suffix tree, next to a plain word-frequency score.
 
-The tree spells every word byte by byte, each byte predicted from up to ``DEPTH`` bytes before it in the
-word.  A longer context is kept only when what follows it differs from what follows its suffix by more than
-chance would give (likelihood-ratio test); elsewhere the longest kept suffix speaks for it.  A kept
-context's distribution is smoothed with that of its suffix, so every byte has a probability everywhere.
+The tree spells a text byte by byte, each byte predicted from up to ``DEPTH`` bytes before it, also across
+words: how a word starts depends on how the words before it end.  A longer context is kept only when what
+follows it differs from what follows its suffix by more than chance would give (likelihood-ratio test);
+elsewhere the longest kept suffix speaks for it.  A kept context's distribution is smoothed with that of its
+suffix, so every byte has a probability everywhere.
 
-Since a word's spelling has the same probability wherever it stands, the tree is learned from and applied
-to the table of different words.  It stays a table itself, one row per context and next byte, and grows
-with the corpus: no context is left out because its language is rare.
+The tree is a table, one row per context and next byte, and grows with the corpus: no context is left out
+because its language is rare.
 
 The tree knows how words are spelled, not how common long ones are.  A text's next token is therefore its
-end or a word, and a word's probability is the mean of the tree's and its frequency in the corpus; a word
-that the corpus lacks has the tree's half alone.  The probabilities of all texts add up to one.
+end or a word, and a word's probability is the mean of the tree's, given the bytes before the word, and its
+frequency in the corpus; a word that the corpus lacks has the tree's half alone.  The probabilities of all
+texts add up to one.
 
 Tables of words and contexts grow without bound.  Each task therefore knows only the most frequent rows,
 which are most of any text, and the rest are looked up in a join.
@@ -21,15 +22,15 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from itertools import compress
+from collections.abc import Iterable, Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtrail.llm.texts import map_texts, read_documents, saved, training_fold, whole_text
+from tagtrail.llm.texts import read_documents, saved, training_fold, whole_text
 
 #: Bytes of context; with the next byte they fit into a 64-bit key.
 DEPTH = 6
@@ -40,10 +41,16 @@ MIN_GAIN = 2.0
 #: Observations that the suffix's distribution counts as.
 PRIOR = 8.0
 #: Words and contexts that every task knows.
-COMMON_WORDS = 100_000
-COMMON_GRAMS = 200_000
+COMMON_WORDS = 300_000
+COMMON_GRAMS = 2_000_000
 #: Different words that a task counts before it passes them on.
 COUNTED_WORDS = 500_000
+#: Bytes of text whose grams a task counts at once.
+COUNTED_BYTES = 8_000_000
+#: Different grams that a task counts before it passes them on.
+COUNTED_GRAMS = 4_000_000
+#: Bytes of text that a task scores at once.
+SCORED_BYTES = 500_000
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -68,51 +75,89 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 def all_words(documents: DataFrame, training: DataFrame) -> DataFrame:
-    """The words of both: (id, word, n), with n the count in ``training``.
+    """The words of both: (word, n), with n the count in ``training``.
 
     Documents that ``training`` holds too need not be given again.
     """
     seen = count_words(training).union(count_words(documents).select("word", F.lit(0).cast("bigint")))
-    counted = seen.groupBy("word").agg(F.sum("n").alias("n"))
-    return saved(counted.select(F.monotonically_increasing_id().alias("id"), "word", "n"), "word_counts")
+    return saved(seen.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
 
 
-def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the words and the space after them, with the ``DEPTH`` bytes before it, as one number.
+def spaced(words: list[bytes]) -> bytes:
+    """The words with a space after each, and ``DEPTH`` spaces before the first."""
+    return b" ".join([b" " * (DEPTH - 1), *words, b""])
 
-    Before a word are spaces.  Also returns how many numbers each word has.
-    """
-    text = np.frombuffer(b"".join(b" " * DEPTH + word + b" " for word in words), np.uint8).astype(np.int64)
-    grams = np.zeros(max(0, len(text) - DEPTH), np.int64)
-    for k in range(DEPTH + 1):
-        grams = (grams << 8) | text[k : k + len(grams)]
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    return grams[np.arange(sizes.sum()) + np.repeat(DEPTH * np.arange(len(words)), sizes)], sizes
 
+def byte_grams(text: bytes) -> np.ndarray:
+    """Each byte from the ``DEPTH``-th on, with the ``DEPTH`` bytes before it, as one number."""
+    unused = 7 - DEPTH
+    eight_bytes = np.ndarray(max(0, len(text) - DEPTH), ">u8", text + bytes(unused), strides=(1,))
+    return (eight_bytes >> np.uint64(8 * unused)).view(np.int64)
 
-def count_grams(words: DataFrame) -> DataFrame:
-    """How often the training texts have each gram, and how many words have it: (gram, n, words)."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_grams(grams: np.ndarray) -> np.ndarray:
+    """The grams without those that end before a text, in the second of two spaces."""
+    return grams[grams & 0xFFFF != 0x2020]
+
+
+def first_places(grams: np.ndarray) -> np.ndarray:
+    """Where each gram first stands in a sorted array."""
+    return np.flatnonzero(np.concatenate([[True] * min(1, len(grams)), grams[1:] != grams[:-1]]))
+
+
+def count_grams(documents: DataFrame) -> DataFrame:
+    """The grams of all texts: (gram, n), with n the count in those that are ``learned``."""
+
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, bool]]:
+        texts, sizes = {True: [], False: []}, {True: 0, False: 0}
         for batch in batches:
-            grams, sizes = word_grams(batch.column("word").to_pylist())
-            found, place, used = np.unique(grams, return_inverse=True, return_counts=True)
-            order = np.argsort(place, kind="stable")
-            n = np.repeat(batch.column("n").to_numpy(), sizes)[order]
-            n = np.add.reduceat(n, np.cumsum(used) - used) if len(n) else n
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(used)], names=["gram", "n", "words"])
+            for body, learned in zip(batch.column("body"), batch.column("learned").to_pylist()):
+                text = spaced(body.as_py().lower().split())
+                texts[learned].append(text)
+                sizes[learned] += len(text)
+                if sizes[learned] >= COUNTED_BYTES:
+                    text = b"".join(texts[learned])
+                    yield from ((text[at : at + COUNTED_BYTES + DEPTH], learned) for at in range(0, len(text), COUNTED_BYTES))
+                    texts[learned], sizes[learned] = [], 0
+        yield from ((b"".join(texts[learned]), learned) for learned in texts)
+
+    def rows(marked: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        grams = marked >> 1
+        first = first_places(grams)
+        learned = np.add.reduceat(n * (marked & 1), first) if len(n) else n
+        return pa.RecordBatch.from_arrays([pa.array(grams[first]), pa.array(learned)], names=["gram", "n"])
 
-    source = words.select(F.col("word").cast("binary").alias("word"), "n")
-    counted = source.mapInArrow(count, "gram bigint, n bigint, words bigint")
-    return counted.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last bit of a marked gram tells whether its text is learned from.
+        marked = n = np.zeros(0, np.int64)
+        for text, learned in pieces(batches):
+            grams = text_grams(byte_grams(text))
+            grams.sort()
+            first = first_places(grams)
+            both = np.concatenate([marked, grams[first] << 1 | learned])
+            n = np.concatenate([n, np.diff(first, append=len(grams))])
+            order = np.argsort(both, kind="stable")
+            both, n = both[order], n[order]
+            first = first_places(both)
+            marked, n = both[first], np.add.reduceat(n, first) if len(n) else n
+            if len(marked) > COUNTED_GRAMS:
+                yield rows(marked, n)
+                marked = n = np.zeros(0, np.int64)
+        yield rows(marked, n)
+
+    source = documents.select(whole_text().cast("binary").alias("body"), "learned")
+    counted = source.mapInArrow(count, "gram bigint, n bigint")
+    # A task's grams are all different, so they are added up only after the shuffle.
+    counted = counted.repartition("gram").groupBy("gram")
+    return saved(counted.agg(F.sum("n").alias("n")), "suffix_tree_grams")
 
 
 def suffix_tree(grams: DataFrame) -> DataFrame:
-    """The log10 probability of every gram's last byte after the ones before it: (gram, chance).
+    """The log10 probability of every gram's last byte after the ones before it: (gram, chance, n).
 
     Goes from short contexts to long ones.  A context has at most 256 rows, one for each next byte.
     """
-    levels = [grams.select("gram", "n")]
+    levels = [grams]
     for depth in range(DEPTH - 1, -1, -1):
         short = F.col("gram").bitwiseAND(F.lit(256 ** (depth + 1) - 1)).alias("gram")
         levels.append(saved(levels[-1].groupBy(short).agg(F.sum("n").alias("n")), "suffix_tree_counts"))
@@ -130,109 +175,177 @@ def suffix_tree(grams: DataFrame) -> DataFrame:
         kept = (F.col("total") >= MIN_COUNT) & (gain >= MIN_GAIN * F.count_if(F.col("n") > 0).over(context))
         smoothed = (F.col("n") + PRIOR * F.col("p")) / (F.col("total") + PRIOR)
         chance = smoothed if tree is None else F.when(kept, smoothed).otherwise(F.col("p"))
-        tree = saved(rows.select("gram", "share", chance.alias("chance")), "suffix_tree")
-    return tree.select("gram", F.log10("chance").alias("chance"))
+        if depth < DEPTH:
+            tree = saved(rows.select("gram", "share", chance.alias("chance")), "suffix_tree")
+    return saved(rows.select("gram", F.log10(chance).alias("chance"), "n"), "suffix_tree")
 
 
-def spell_words(words: DataFrame) -> DataFrame:
-    """The log10 probability that the suffix tree gives each word: (word, n, spelled)."""
-    grams = saved(count_grams(words), "suffix_tree_grams")
-    tree = saved(suffix_tree(grams).join(grams.select("gram", "words"), "gram"), "suffix_tree")
-    common = tree.orderBy(F.desc("words"), "gram").limit(COMMON_GRAMS).select("gram", "chance").toPandas().sort_values("gram")
-    # The last entry is larger than any gram, so that every search ends at an entry.
-    known = np.append(common["gram"].to_numpy(np.int64), np.iinfo(np.int64).max)
-    shared = words.sparkSession.sparkContext.broadcast((known, np.append(common["chance"].to_numpy(float), 0.0)))
+def most_frequent(rows: DataFrame, limit: int) -> tuple[pa.Table, DataFrame]:
+    """About ``limit`` rows with the largest counts ``n``, in ascending order, and the other rows."""
+    total = rows.count()
+    least = -1
+    if total > limit:
+        least = rows.select(F.percentile_approx("n", 1 - limit / total, 100_000)).first()[0]
+    return rows.where(F.col("n") > least).toArrow().sort_by("n"), rows.where(F.col("n") <= least)
 
-    def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, chance = shared.value
-        for batch in batches:
-            grams, sizes = word_grams(batch.column("word").cast(pa.binary()).to_pylist())
-            place = np.searchsorted(known, grams)
-            is_known = known[place] == grams
-            ends = np.cumsum(sizes)
-            sums = np.add.reduceat(np.where(is_known, chance[place], 0.0), ends - sizes) if len(sizes) else np.zeros(0)
-            rare_ends = np.concatenate([[0], np.cumsum(~is_known)[ends - 1]]) if len(sizes) else [0]
-            rare = pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(grams[~is_known]))
-            columns = [*(batch.column(name) for name in ("id", "word", "n")), pa.array(sums), rare]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "word", "n", "sum", "rare"])
-
-    spelled = saved(words.mapInArrow(spell, "id bigint, word string, n bigint, sum double, rare array<bigint>"), "spelled_words")
-    rest = (
-        spelled.select("id", F.explode("rare").alias("gram"))
-        .join(tree, "gram")
-        .groupBy("id")
-        .agg(F.sum("chance").alias("rest"))
-    )
-    return spelled.join(rest, "id", "left").select("word", "n", (F.col("sum") + F.coalesce("rest", F.lit(0.0))).alias("spelled"))
 
+class GramTable:
+    """A hash table from grams to their log10 probabilities, for many lookups at once.
+
+    A gram stands at its own place or, where others were there first, at the next free one.
+    """
 
-def score_documents(documents: DataFrame, training: DataFrame, held_out: DataFrame | None = None) -> DataFrame:
+    def __init__(self, grams: np.ndarray, chances: np.ndarray):
+        bits = max(1, (2 * len(grams)).bit_length())
+        self.shift, self.last = np.uint64(64 - bits), 2**bits - 1
+        # A gram and its probability stand side by side, so that both are read at once.
+        self.entries = np.full((2**bits, 2), -1, np.int64)
+        taken, values = self.entries[:, 0], self.entries[:, 1].view(float)
+        place = self.own_place(grams)
+        while len(grams):
+            free = taken[place] < 0
+            taken[place[free]] = grams[free]
+            placed = taken[place] == grams
+            values[place[placed]] = chances[placed]
+            grams, chances, place = grams[~placed], chances[~placed], place[~placed] + 1 & self.last
+
+    def own_place(self, grams: np.ndarray) -> np.ndarray:
+        return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).view(np.int64)
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The grams' log10 probabilities, and the places of those that the table lacks; these have 0."""
+        place = self.own_place(grams)
+        entries = self.entries.take(place, axis=0)
+        found = entries[:, 1].view(float)
+        left = np.flatnonzero(entries[:, 0] != grams)
+        found[left] = 0.0
+        free = entries[left, 0] < 0
+        lacking = [left[free]]
+        left = left[~free]
+        place = place[left]
+        while len(left):
+            place = place + 1 & self.last
+            entries = self.entries.take(place, axis=0)
+            here, free = entries[:, 0] == grams[left], entries[:, 0] < 0
+            found[left[here]] = entries[here, 1].view(float)
+            lacking.append(left[free])
+            left, place = left[~(here | free)], place[~(here | free)]
+        return found, np.sort(np.concatenate(lacking))
+
+
+def score_documents(documents: DataFrame, training: DataFrame | Column) -> DataFrame:
     """Score every document by models learned from ``training``.
 
-    Where ``training`` is a part of the documents, ``held_out`` may name the rest, so that no text is counted twice.
+    Where these are a part of the documents, ``training`` is the condition for them, so that no text is counted twice.
 
     One row per document, repeated rows included: doc_id, n_tokens (words and one end), n_known (those that
     training has), train_tokens, and three log10 probabilities: base_score (word frequencies, add-half
     smoothing), score (the mean of suffix tree and frequency for each word) and tree_score (the tree alone).
     A null text is empty: its end alone.
     """
-    words = all_words(documents if held_out is None else held_out, training)
-    ends = training.count()
+    if isinstance(training, Column):
+        marked = documents.select("text", F.coalesce(training, F.lit(False)).alias("learned"))
+    else:
+        marked = training.select("text", F.lit(True).alias("learned")).union(documents.select("text", F.lit(False)))
+    words = all_words(marked.where(~F.col("learned")), marked.where("learned"))
+    ends = marked.where("learned").count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     n_words, total, distinct = total, total + ends, distinct + (ends > 0)
     scale = math.log10(total + 0.5 * (distinct + 1))
     end_base = math.log10(ends + 0.5) - scale
     # The chance that a token is a text's end, and that it is not.
     end, no_end = math.log10((ends + 0.5) / (total + 1)), math.log10((n_words + 0.5) / (total + 1))
-    mean = (F.pow(F.lit(10.0), "spelled") + F.col("n") / max(1, n_words)) / 2
-    # A very long word may be too improbable for a number that is no logarithm.
-    mixed = F.when(F.col("n") > 0, F.log10(mean)).otherwise(F.col("spelled") - math.log10(2))
-    scores = saved(
-        spell_words(words).select(
-            "word",
-            "n",
-            (F.log10(F.col("n") + 0.5) - scale).alias("base"),
-            (mixed + no_end).alias("mixed"),
-            (F.col("spelled") + no_end).alias("tree"),
-        ),
-        "word_scores",
-    )
-    common = scores.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
-    places = {row.word.encode(): place for place, row in enumerate(common)}
-    values = np.array([(row.n > 0, row.base, row.mixed, row.tree) for row in common], float).reshape(-1, 4)
-    shared = documents.sparkSession.sparkContext.broadcast((places, values))
 
-    def build() -> Callable[[bytes], tuple]:
-        places, values = shared.value
+    known_grams, rare_tree = most_frequent(suffix_tree(count_grams(marked)), COMMON_GRAMS)
+    table = GramTable(known_grams["gram"].to_numpy(), known_grams["chance"].to_numpy())
+    known_words, _ = most_frequent(words, COMMON_WORDS)
+    places = {word.encode(): place for place, word in enumerate(known_words["word"].to_pylist())}
+    shared = documents.sparkSession.sparkContext.broadcast((places, known_words["n"].to_numpy(), table))
 
-        def measure(body: bytes) -> tuple:
-            words = body.lower().split()
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum([body.as_buffer().size for body in batch.column("body")]) // SCORED_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1), batch.num_rows]
+            yield from (batch.slice(start, stop - start) for start, stop in zip(cuts, cuts[1:]))
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, counts, table = shared.value
+        bases = np.log10(counts + 0.5) - scale
+        with np.errstate(divide="ignore"):
+            shares = np.log(counts / max(1, n_words))
+        for piece in pieces(batches):
+            texts = [body.as_py().lower().split() for body in piece.column("body")]
+            words = list(chain.from_iterable(texts))
+            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+            text_of = np.repeat(np.arange(len(texts)), sizes)
             place = np.fromiter((places.get(word, -1) for word in words), np.int64, len(words))
-            known, base, mixed, tree = values[place[place >= 0]].sum(axis=0).tolist()
-            rare = b" ".join(compress(words, place < 0)).decode()
-            return len(words) + 1, int(known) + (ends > 0), base + end_base, mixed + end, tree + end, rare
-
-        return measure
-
-    columns = {
-        "n_tokens": "bigint",
-        "known": "bigint",
-        "base": "double",
-        "mixed": "double",
-        "tree": "double",
-        "rare": "string",
-    }
-    scored = saved(
-        map_texts(documents, build, columns).withColumn("row", F.monotonically_increasing_id()), "suffix_tree_scores"
+            ends_at = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+            grams = text_grams(byte_grams(b"".join(map(spaced, texts))))
+            chance, missing = table.find(grams)
+            spelled = np.add.reduceat(chance, np.concatenate([[0], ends_at[:-1]])) if words else chance
+            missing_in = np.searchsorted(ends_at, missing, "right")
+            rare = place < 0
+            rare[missing_in] = True
+            place, sure, sure_of = place[~rare], spelled[~rare], text_of[~rare]
+            mixed = np.logaddexp(sure * math.log(10), shares[place]) / math.log(10) - math.log10(2)
+
+            def by_text(values: np.ndarray) -> np.ndarray:
+                return np.bincount(sure_of, values, len(texts))
+
+            def lists(owners: np.ndarray, values) -> pa.ListArray:
+                ends = np.cumsum(np.bincount(owners, minlength=len(texts)))
+                return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
+
+            rare_of = text_of[rare]
+            # Rare words are numbered within their text.
+            number = np.cumsum(rare)[missing_in] - 1 - np.searchsorted(rare_of, text_of[missing_in])
+            columns = {
+                "doc_id": piece.column("doc_id"),
+                "n_tokens": pa.array(sizes + 1),
+                "known": pa.array(by_text(counts[place] > 0).astype(np.int64) + (ends > 0)),
+                "base": pa.array(by_text(bases[place]) + end_base),
+                "mixed": pa.array(by_text(mixed + no_end) + end),
+                "tree": pa.array(by_text(sure + no_end) + end),
+                "word": lists(rare_of, pa.array(list(compress(words, rare)), pa.binary()).cast(pa.string())),
+                "spelled": lists(rare_of, spelled[rare]),
+                "at": lists(text_of[missing_in], number.astype(np.int32)),
+                "gram": lists(text_of[missing_in], grams[missing]),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    source = documents.select("doc_id", whole_text().cast("binary").alias("body"))
+    scored = source.mapInArrow(
+        score,
+        f"doc_id {source.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, known bigint, base double, mixed double, "
+        "tree double, word array<string>, spelled array<double>, at array<int>, gram array<bigint>",
     )
+    scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "suffix_tree_scores")
+    rare_words = (
+        scored.select("row", F.posexplode(F.arrays_zip("word", "spelled")).alias("at", "rare"))
+        .select("row", "at", "rare.word", "rare.spelled")
+        .join(words, "word")
+        .select("row", "at", "spelled", "n")
+    )
+    rare_grams = (
+        scored.select("row", F.explode(F.arrays_zip("at", "gram")).alias("rare"))
+        .select("row", "rare.at", "rare.gram")
+        .join(rare_tree, "gram")
+        .select("row", "at", F.col("chance").alias("spelled"), F.lit(None).cast("bigint").alias("n"))
+    )
+    mean = (F.pow(F.lit(10.0), "spelled") + F.col("n") / max(1, n_words)) / 2
+    # A very long word may be too improbable for a number that is no logarithm.
+    mixed = F.when(F.col("n") > 0, F.log10(mean)).otherwise(F.col("spelled") - math.log10(2))
     rare = (
-        scored.where("rare <> ''")
-        .select("row", F.explode(F.split("rare", " ")).alias("word"))
-        .join(scores, "word")
+        rare_words.union(rare_grams)
+        .repartition("row")
+        .groupBy("row", "at")
+        .agg(F.sum("spelled").alias("spelled"), F.max("n").alias("n"))
         .groupBy("row")
         .agg(
             F.count_if(F.col("n") > 0).alias("rare_known"),
-            *(F.sum(name).alias(f"rare_{name}") for name in ("base", "mixed", "tree")),
+            F.sum(F.log10(F.col("n") + 0.5) - scale).alias("rare_base"),
+            F.sum(mixed + no_end).alias("rare_mixed"),
+            F.sum(F.col("spelled") + no_end).alias("rare_tree"),
         )
     )
     both = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in ("known", "base", "mixed", "tree")}
@@ -251,5 +364,5 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of every document; a fifth of them, ``held_out``, is not learned from."""
     documents = read_documents(spark, data_dir)
     learned = training_fold(5, 1)
-    scores = score_documents(documents, documents.where(learned), documents.where(~F.coalesce(learned, F.lit(False))))
+    scores = score_documents(documents, learned)
     return scores.select("doc_id", (~learned).alias("held_out"), *scores.columns[1:])

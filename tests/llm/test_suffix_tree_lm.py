@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import functools
 import math
 import random
 
@@ -57,27 +58,31 @@ def test_scores_do_not_depend_on_what_tasks_know(corpus, odd_texts, monkeypatch,
     monkeypatch.setattr(suffix_tree_lm, "COMMON_WORDS", common)
     monkeypatch.setattr(suffix_tree_lm, "COMMON_GRAMS", common)
     found = suffix_tree_lm.score_documents(corpus(odd_texts), corpus(training)).collect()
-    words = collections.Counter(w for text in training.values() for w in (text or "").encode().lower().split())
+    learned = [(text or "").encode().lower().split() for text in training.values()]
+    words = collections.Counter(word for text in learned for word in text)
     seen, ends = sum(words.values()), len(training)
-    spell = plain_tree(words)
+    spell = plain_tree(learned)
     for row in found:
         end, no_end = (math.log10((n + 0.5) / (seen + ends + 1)) for n in (ends, seen))
         expected = end
-        for word in (odd_texts[row.doc_id] or "").encode().lower().split():
-            mean = math.log10((10 ** spell(word) + words[word] / seen) / 2) if words[word] else spell(word) - math.log10(2)
+        text = (odd_texts[row.doc_id] or "").encode().lower().split()
+        for word, spelled in zip(text, spell(text)):
+            mean = math.log10((10**spelled + words[word] / seen) / 2) if words[word] else spelled - math.log10(2)
             expected += mean + no_end
         assert row.score == pytest.approx(expected, rel=1e-9)
 
 
-def plain_tree(words: dict[bytes, int]):
+def plain_tree(texts: list[list[bytes]]):
     """The suffix tree by its definition, with a dictionary from context to the bytes that follow."""
+    depth = suffix_tree_lm.DEPTH
     following = collections.defaultdict(collections.Counter)
-    for word, n in words.items():
-        padded = b" " * suffix_tree_lm.DEPTH + word + b" "
-        for at in range(suffix_tree_lm.DEPTH, len(padded)):
-            for depth in range(suffix_tree_lm.DEPTH + 1):
-                following[padded[at - depth : at]][padded[at]] += n
+    for words in texts:
+        padded = b" " * depth + b"".join(word + b" " for word in words)
+        for at in range(depth, len(padded)):
+            for size in range(depth + 1):
+                following[padded[at - size : at]][padded[at]] += 1
 
+    @functools.cache
     def chance(context: bytes, byte: int) -> float:
         own = following[context]
         total = sum(own.values())
@@ -90,13 +95,45 @@ def plain_tree(words: dict[bytes, int]):
             return p
         return (own[byte] + suffix_tree_lm.PRIOR * p) / (total + suffix_tree_lm.PRIOR)
 
-    def spell(word: bytes) -> float:
-        padded = b" " * suffix_tree_lm.DEPTH + word + b" "
-        return sum(math.log10(chance(padded[at - suffix_tree_lm.DEPTH : at], padded[at])) for at in range(suffix_tree_lm.DEPTH, len(padded)))
+    def spell(words: list[bytes]) -> list[float]:
+        """The log10 probability of each word after the ones before it."""
+        before, spelled = b" " * depth, []
+        for word in words:
+            padded = before + word + b" "
+            spelled.append(sum(math.log10(chance(padded[at - depth : at], padded[at])) for at in range(depth, len(padded))))
+            before = padded[-depth:]
+        return spelled
 
     return spell
 
 
+def test_words_are_predicted_from_the_words_before_them(corpus):
+    # Made-up texts in which "xa" is always followed by "one" and "xb" by "two".
+    texts = {k: "xa one xb two " * 20 if k % 2 else "xb two xa one " * 20 for k in range(20)}
+    found = suffix_tree_lm.score_documents(corpus({1: "xa one xb two", 2: "xa two xb one"}), corpus(texts)).collect()
+    rows = {row.doc_id: row for row in found}
+    assert rows[1].base_score == pytest.approx(rows[2].base_score)
+    assert rows[1].tree_score > rows[2].tree_score + 1
+    assert rows[1].score > rows[2].score + 0.3
+
+
+def test_grams_do_not_depend_on_how_texts_are_cut(corpus, monkeypatch):
+    texts = {1: "one two  three", 2: None, 3: "", 4: "Two\nthree", 5: "é"}
+
+    def counts():
+        found = {}
+        for row in suffix_tree_lm.count_grams(corpus(texts).selectExpr("text", "doc_id <> 4 as learned").coalesce(1)).collect():
+            found[row.gram] = row.n
+        return found
+
+    whole = counts()
+    learned = len("one two three ") + len("é ".encode())
+    assert sum(whole.values()) == learned
+    assert whole[int.from_bytes(b"      t")] == 0
+    monkeypatch.setattr(suffix_tree_lm, "COUNTED_BYTES", 5)
+    assert counts() == whole
+
+
 def test_probabilities_add_up_to_at_most_one(corpus):
     training = corpus({k: f"some words {k} about éa thing ab ba aab" for k in range(50)})
     letters = "abcdefghijklmnopqrstuvwxyz0123456789"
