@@ -27,7 +27,7 @@ from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.llm.texts import read_documents, saved, training_fold, whole_text
@@ -49,6 +49,12 @@ COUNTED_WORDS = 500_000
 COUNTED_BYTES = 8_000_000
 #: Different grams that a task counts before it passes them on.
 COUNTED_GRAMS = 4_000_000
+#: Bytes at the end of a context that decide which task has it.
+ENDING = 3
+#: Different grams for which a task computes probabilities, on average.
+TASK_GRAMS = 250_000
+#: Two to this power is the number of bits that tell which contexts the tree may keep.
+CONTEXT_BITS = 26
 #: Bytes of text that a task scores at once.
 SCORED_BYTES = 500_000
 
@@ -152,41 +158,123 @@ def count_grams(documents: DataFrame) -> DataFrame:
     return saved(counted.agg(F.sum("n").alias("n")), "suffix_tree_grams")
 
 
-def suffix_tree(grams: DataFrame) -> DataFrame:
-    """The log10 probability of every gram's last byte after the ones before it: (gram, chance, n).
+def node(grams: np.ndarray, size: int) -> np.ndarray:
+    """The last ``size`` bytes of each gram, marked with how many are left out."""
+    return grams & 256**size - 1 | DEPTH + 1 - size << 56
 
-    Goes from short contexts to long ones.  A context has at most 256 rows, one for each next byte.
+
+def next_byte(
+    grams: np.ndarray, n: np.ndarray, size: int, endings: tuple[np.ndarray, ...] | None = None
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """One level of the tree after the other, from short contexts to long ones, up to grams of ``size`` bytes.
+
+    A level has its grams, how often each follows, the share and the probability of the last byte after the ones
+    before it, and whether the tree keeps that context.  The grams are sorted and include all that begin like
+    one of them; their suffixes must be complete, too, down to the level ``endings``.
     """
-    levels = [grams]
-    for depth in range(DEPTH - 1, -1, -1):
-        short = F.col("gram").bitwiseAND(F.lit(256 ** (depth + 1) - 1)).alias("gram")
-        levels.append(saved(levels[-1].groupBy(short).agg(F.sum("n").alias("n")), "suffix_tree_counts"))
-    context = Window.partitionBy(F.shiftright("gram", 8))
-    total = F.sum("n").over(context)
-    tree = None
-    for depth, level in enumerate(reversed(levels)):
-        if tree is None:
-            rows = level.select("*", F.lit(1 / 256).alias("p"), F.lit(None).cast("double").alias("suffix_share"))
-        else:
-            suffix = tree.select(F.col("gram").alias("suffix"), F.col("chance").alias("p"), F.col("share").alias("suffix_share"))
-            rows = level.join(suffix, F.col("gram").bitwiseAND(F.lit(256**depth - 1)) == F.col("suffix")).drop("suffix")
-        rows = rows.withColumn("total", total).withColumn("share", F.try_divide("n", "total"))
-        gain = F.sum(F.when(F.col("n") > 0, F.col("n") * F.log(F.col("share") / F.col("suffix_share")))).over(context)
-        kept = (F.col("total") >= MIN_COUNT) & (gain >= MIN_GAIN * F.count_if(F.col("n") > 0).over(context))
-        smoothed = (F.col("n") + PRIOR * F.col("p")) / (F.col("total") + PRIOR)
-        chance = smoothed if tree is None else F.when(kept, smoothed).otherwise(F.col("p"))
-        if depth < DEPTH:
-            tree = saved(rows.select("gram", "share", chance.alias("chance")), "suffix_tree")
-    return saved(rows.select("gram", F.log10(chance).alias("chance"), "n"), "suffix_tree")
-
-
-def most_frequent(rows: DataFrame, limit: int) -> tuple[pa.Table, DataFrame]:
-    """About ``limit`` rows with the largest counts ``n``, in ascending order, and the other rows."""
+    if size == 1:
+        total = n.sum()
+        yield grams, n, n / max(total, 1), (n + PRIOR / 256) / (total + PRIOR), np.ones(len(grams), bool)
+        return
+    suffixes = grams & 256 ** (size - 1) - 1
+    if endings and size - 1 == ENDING:
+        suffix, level = np.searchsorted(endings[0], suffixes), endings
+    else:
+        suffixes, suffix = np.unique(suffixes, return_inverse=True)
+        for level in next_byte(suffixes, np.bincount(suffix, n), size - 1, endings):
+            yield level
+    suffix_share, p = level[2][suffix], level[3][suffix]
+    first = first_places(grams >> 8)
+
+    def by_context(values: np.ndarray) -> np.ndarray:
+        return np.repeat(np.add.reduceat(values, first), np.diff(first, append=len(grams)))
+
+    seen, total = n > 0, by_context(n)
+    share, gain = n / np.maximum(total, 1), np.zeros(len(grams))
+    gain[seen] = n[seen] * np.log(share[seen] / suffix_share[seen])
+    kept = (total >= MIN_COUNT) & (by_context(gain) >= MIN_GAIN * by_context(seen.astype(np.int64)))
+    yield grams, n, share, np.where(kept, (n + PRIOR * p) / (total + PRIOR), p), kept
+
+
+def suffix_tree(grams: DataFrame) -> tuple[DataFrame, tuple[np.ndarray, np.ndarray]]:
+    """The log10 probability of every gram's last byte after the ones before it: (gram, chance, n, kept).
+
+    Where the tree keeps no context of full length, a shorter gram has the same probability.  Those of kept
+    contexts have rows of their own, as ``node`` marks them; the shortest are few and returned apart.
+
+    Contexts that end in the same bytes are in one task, so it has all their suffixes but the shortest.
+    """
+    ending = F.col("gram").bitwiseAND(F.lit(256**ENDING - 1))
+    counts = grams.groupBy(ending.alias("gram")).agg(F.sum("n").alias("n")).toArrow().sort_by("gram")
+    endings = None
+    if len(counts):
+        *_, endings = next_byte(counts["gram"].to_numpy(), counts["n"].to_numpy(), ENDING)
+    shared = grams.sparkSession.sparkContext.broadcast(endings)
+
+    def grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = [batch for batch in batches if batch.num_rows]
+        if received:
+            table = pa.Table.from_batches(received).sort_by("gram")
+            levels = next_byte(table["gram"].to_numpy(), table["n"].to_numpy(), DEPTH + 1, shared.value)
+            for size, (grams, n, _, chance, kept) in enumerate(levels, ENDING + 1):
+                used = kept | (size > DEPTH)
+                columns = [node(grams, size)[used], np.log10(chance[used]), n[used].astype(np.int64), kept[used]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["gram", "chance", "n", "kept"])
+
+    tasks = math.ceil(grams.count() / TASK_GRAMS) or 1
+    context_end = F.shiftright("gram", 8).bitwiseAND(F.lit(256**ENDING - 1))
+    grown = grams.repartition(tasks, context_end).mapInArrow(grow, "gram bigint, chance double, n bigint, kept boolean")
+    shortest = (node(endings[0], ENDING), np.log10(endings[3])) if endings else (np.zeros(0, np.int64), np.zeros(0))
+    return saved(grown, "suffix_tree"), shortest
+
+
+class ContextFilter:
+    """Tells which contexts the tree may keep: all that it does, and very few others.
+
+    Two bits stand for each context.  The table has the same size for any number of them.
+    """
+
+    def __init__(self, tree: DataFrame):
+        def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                places = np.unique(np.concatenate(self.places(np.unique(batch.column("gram").to_numpy() >> 8))))
+                first = first_places(places >> 6)
+                masks = np.bitwise_or.reduceat(1 << (places & 63), first) if len(places) else places
+                yield pa.RecordBatch.from_arrays([pa.array(places[first] >> 6), pa.array(masks)], names=["word", "mask"])
+
+        marked = tree.where("kept").select("gram").mapInArrow(mark, "word bigint, mask bigint")
+        words = marked.groupBy("word").agg(F.bit_or("mask").alias("mask")).toArrow()
+        self.words = np.zeros(2 ** (CONTEXT_BITS - 6), np.int64)
+        self.words[words["word"].to_numpy()] = words["mask"].to_numpy()
+
+    @staticmethod
+    def places(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        mixed = contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= np.uint64(0xD6E8FEB86659FD93)
+        first, second = mixed >> np.uint64(64 - CONTEXT_BITS), mixed >> np.uint64(8) & np.uint64(2**CONTEXT_BITS - 1)
+        return first.view(np.int64), second.view(np.int64)
+
+    def nodes(self, grams: np.ndarray) -> np.ndarray:
+        """For each gram, the node of the longest context that the tree may keep."""
+        found = node(grams, ENDING)
+        left = np.arange(len(grams))
+        for size in range(DEPTH + 1, ENDING, -1):
+            nodes = node(grams[left], size)
+            first, second = self.places(nodes >> 8)
+            kept = (self.words[first >> 6] >> (first & 63)) & (self.words[second >> 6] >> (second & 63)) & 1 == 1
+            found[left[kept]] = nodes[kept]
+            left = left[~kept]
+        return found
+
+
+def most_frequent(rows: DataFrame, limit: int) -> pa.Table:
+    """About ``limit`` rows with the largest counts ``n``, in ascending order."""
     total = rows.count()
     least = -1
     if total > limit:
         least = rows.select(F.percentile_approx("n", 1 - limit / total, 100_000)).first()[0]
-    return rows.where(F.col("n") > least).toArrow().sort_by("n"), rows.where(F.col("n") <= least)
+    return rows.where(F.col("n") > least).toArrow().sort_by("n")
 
 
 class GramTable:
@@ -256,11 +344,14 @@ def score_documents(documents: DataFrame, training: DataFrame | Column) -> DataF
     # The chance that a token is a text's end, and that it is not.
     end, no_end = math.log10((ends + 0.5) / (total + 1)), math.log10((n_words + 0.5) / (total + 1))
 
-    known_grams, rare_tree = most_frequent(suffix_tree(count_grams(marked)), COMMON_GRAMS)
-    table = GramTable(known_grams["gram"].to_numpy(), known_grams["chance"].to_numpy())
-    known_words, _ = most_frequent(words, COMMON_WORDS)
+    tree, (endings, ending_chances) = suffix_tree(count_grams(marked))
+    known = most_frequent(tree.where("kept").select("gram", "chance", "n"), COMMON_GRAMS)
+    table = GramTable(
+        np.concatenate([known["gram"].to_numpy(), endings]), np.concatenate([known["chance"].to_numpy(), ending_chances])
+    )
+    known_words = most_frequent(words, COMMON_WORDS)
     places = {word.encode(): place for place, word in enumerate(known_words["word"].to_pylist())}
-    shared = documents.sparkSession.sparkContext.broadcast((places, known_words["n"].to_numpy(), table))
+    shared = documents.sparkSession.sparkContext.broadcast((places, known_words["n"].to_numpy(), table, ContextFilter(tree)))
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -269,7 +360,7 @@ def score_documents(documents: DataFrame, training: DataFrame | Column) -> DataF
             yield from (batch.slice(start, stop - start) for start, stop in zip(cuts, cuts[1:]))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, counts, table = shared.value
+        places, counts, table, contexts = shared.value
         bases = np.log10(counts + 0.5) - scale
         with np.errstate(divide="ignore"):
             shares = np.log(counts / max(1, n_words))
@@ -281,7 +372,7 @@ def score_documents(documents: DataFrame, training: DataFrame | Column) -> DataF
             place = np.fromiter((places.get(word, -1) for word in words), np.int64, len(words))
             ends_at = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
             grams = text_grams(byte_grams(b"".join(map(spaced, texts))))
-            chance, missing = table.find(grams)
+            chance, missing = table.find(contexts.nodes(grams))
             spelled = np.add.reduceat(chance, np.concatenate([[0], ends_at[:-1]])) if words else chance
             missing_in = np.searchsorted(ends_at, missing, "right")
             rare = place < 0
@@ -329,7 +420,7 @@ def score_documents(documents: DataFrame, training: DataFrame | Column) -> DataF
     rare_grams = (
         scored.select("row", F.explode(F.arrays_zip("at", "gram")).alias("rare"))
         .select("row", "rare.at", "rare.gram")
-        .join(rare_tree, "gram")
+        .join(tree.where(F.col("gram") < 256 ** (DEPTH + 1)).select("gram", "chance"), "gram")
         .select("row", "at", F.col("chance").alias("spelled"), F.lit(None).cast("bigint").alias("n"))
     )
     mean = (F.pow(F.lit(10.0), "spelled") + F.col("n") / max(1, n_words)) / 2
