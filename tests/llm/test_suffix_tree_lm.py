@@ -6,10 +6,12 @@ import collections
 import functools
 import math
 import random
+from pathlib import Path
 
 import pytest
 
 from tagtrail.llm import suffix_tree_lm
+from tagtrail.session import work_dir
 
 
 def plain_scores(texts: dict, training: dict) -> dict:
@@ -154,3 +156,24 @@ def test_nothing_to_learn_from(corpus):
     found = suffix_tree_lm.score_documents(corpus({1: "a b"}), corpus({})).first()
     assert (found.n_tokens, found.n_known, found.train_tokens) == (3, 0, 0)
     assert found.base_score == 0.0 and math.isfinite(found.score)
+
+
+def test_saved_tables_are_small(spark, corpus):
+    # Random letters have the most different strings that a text can have.
+    rng = random.Random(3)
+    texts = {k: "".join(rng.choices("abcdefgh ", k=2000)) for k in range(100)}
+
+    def saved_bytes():
+        return sum(path.stat().st_size for path in Path(work_dir(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    before = saved_bytes()
+    documents = corpus(texts)
+    assert suffix_tree_lm.score_documents(documents, documents.doc_id % 5 != 1).count() == 100
+    assert saved_bytes() - before < 18 * 200_000
+
+
+def test_texts_without_words(corpus):
+    documents = corpus({1: None, 2: "", 3: " \n"})
+    found = suffix_tree_lm.score_documents(documents, documents.doc_id < 3).collect()
+    assert {(row.n_tokens, row.n_known, row.train_tokens) for row in found} == {(1, 1, 2)}
+    assert all(math.isfinite(row.score) for row in found)
