@@ -23,7 +23,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain, compress
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -57,36 +57,35 @@ TASK_GRAMS = 250_000
 CONTEXT_BITS = 26
 #: Bytes of text that a task scores at once.
 SCORED_BYTES = 500_000
+#: Two to this power is the number of grams whose probabilities a task remembers.
+RECENT_BITS = 20
 
 
 def count_words(documents: DataFrame) -> DataFrame:
-    """How often the texts have each word: (word, n), A-Z in lower case."""
+    """The words of all texts, A-Z in lower case: (word, n), with n the count in those that are ``learned``."""
 
-    def rows(counts: Counter[bytes]) -> pa.RecordBatch:
-        words = pa.array(list(counts), pa.binary()).cast(pa.string())
-        return pa.RecordBatch.from_arrays([words, pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+    def rows(counts: Counter[bytes], others: set[bytes]) -> pa.RecordBatch:
+        unlearned = others - counts.keys()
+        words = pa.array([*counts, *unlearned], pa.binary()).cast(pa.string())
+        n = pa.array([*counts.values(), *[0] * len(unlearned)], pa.int64())
+        return pa.RecordBatch.from_arrays([words, n], names=["word", "n"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
+        others: set[bytes] = set()
         for batch in batches:
-            for body in batch.column("body"):
-                counts.update(body.as_py().lower().split())
-                if len(counts) > COUNTED_WORDS:
-                    yield rows(counts)
+            for body, learned in zip(batch.column("body"), batch.column("learned").to_pylist()):
+                (counts if learned else others).update(body.as_py().lower().split())
+                if len(counts) + len(others) > COUNTED_WORDS:
+                    yield rows(counts, others)
                     counts.clear()
-        yield rows(counts)
-
-    source = documents.select(whole_text().cast("binary").alias("body"))
-    return source.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
+                    others.clear()
+        yield rows(counts, others)
 
-def all_words(documents: DataFrame, training: DataFrame) -> DataFrame:
-    """The words of both: (word, n), with n the count in ``training``.
-
-    Documents that ``training`` holds too need not be given again.
-    """
-    seen = count_words(training).union(count_words(documents).select("word", F.lit(0).cast("bigint")))
-    return saved(seen.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    source = documents.select(whole_text().cast("binary").alias("body"), "learned")
+    # A task's words are all different, so they are added up only after the shuffle.
+    counted = source.mapInArrow(count, "word string, n bigint").repartition("word").groupBy("word")
+    return saved(counted.agg(F.sum("n").alias("n")), "word_counts")
 
 
 def spaced(words: list[bytes]) -> bytes:
@@ -249,22 +248,42 @@ class ContextFilter:
 
     @staticmethod
     def places(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        mixed = ContextFilter.mixed(contexts)
+        return ContextFilter.first_place(mixed), ContextFilter.second_place(mixed)
+
+    @staticmethod
+    def mixed(contexts: np.ndarray) -> np.ndarray:
         mixed = contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
         mixed *= np.uint64(0xD6E8FEB86659FD93)
-        first, second = mixed >> np.uint64(64 - CONTEXT_BITS), mixed >> np.uint64(8) & np.uint64(2**CONTEXT_BITS - 1)
-        return first.view(np.int64), second.view(np.int64)
+        return mixed
+
+    @staticmethod
+    def first_place(mixed: np.ndarray) -> np.ndarray:
+        return (mixed >> np.uint64(64 - CONTEXT_BITS)).view(np.int64)
+
+    @staticmethod
+    def second_place(mixed: np.ndarray) -> np.ndarray:
+        return (mixed >> np.uint64(8) & np.uint64(2**CONTEXT_BITS - 1)).view(np.int64)
+
+    def marked(self, places: np.ndarray) -> np.ndarray:
+        """Which of the places have their bit set, by number."""
+        return np.flatnonzero(self.words.take(places >> 6) >> (places & 63) & 1)
 
     def nodes(self, grams: np.ndarray) -> np.ndarray:
         """For each gram, the node of the longest context that the tree may keep."""
         found = node(grams, ENDING)
         left = np.arange(len(grams))
         for size in range(DEPTH + 1, ENDING, -1):
-            nodes = node(grams[left], size)
-            first, second = self.places(nodes >> 8)
-            kept = (self.words[first >> 6] >> (first & 63)) & (self.words[second >> 6] >> (second & 63)) & 1 == 1
-            found[left[kept]] = nodes[kept]
-            left = left[~kept]
+            nodes = node(grams, size)
+            mixed = self.mixed(nodes >> 8)
+            # Most contexts that the tree lacks fail at their first bit.
+            kept = self.marked(self.first_place(mixed))
+            kept = kept[self.marked(self.second_place(mixed.take(kept)))]
+            found[left.take(kept)] = nodes.take(kept)
+            others = np.ones(len(left), bool)
+            others[kept] = False
+            left, grams = left[others], grams[others]
         return found
 
 
@@ -321,6 +340,30 @@ class GramTable:
         return found, np.sort(np.concatenate(lacking))
 
 
+class RecentGrams:
+    """Finds the log10 probabilities of grams in a table and remembers them, as texts repeat most of theirs.
+
+    A gram has one place, from which it drives out the one before.
+    """
+
+    def __init__(self, table: GramTable, contexts: ContextFilter):
+        self.table, self.contexts = table, contexts
+        self.entries = np.full((2**RECENT_BITS, 2), -1, np.int64)
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The grams' log10 probabilities, and the places of those that the table lacks; these have 0."""
+        place = (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - RECENT_BITS)).view(np.int64)
+        entries = self.entries.take(place, axis=0)
+        found = entries[:, 1].view(float)
+        new = np.flatnonzero(entries[:, 0] != grams)
+        new_grams = grams.take(new)
+        found[new], lacking = self.table.find(self.contexts.nodes(new_grams))
+        entries = np.stack([new_grams, found[new].view(np.int64)], axis=1)
+        entries[lacking, 0] = -1
+        self.entries[place.take(new)] = entries
+        return found, new[lacking]
+
+
 def score_documents(documents: DataFrame, training: DataFrame | Column) -> DataFrame:
     """Score every document by models learned from ``training``.
 
@@ -335,7 +378,7 @@ def score_documents(documents: DataFrame, training: DataFrame | Column) -> DataF
         marked = documents.select("text", F.coalesce(training, F.lit(False)).alias("learned"))
     else:
         marked = training.select("text", F.lit(True).alias("learned")).union(documents.select("text", F.lit(False)))
-    words = all_words(marked.where(~F.col("learned")), marked.where("learned"))
+    words = count_words(marked)
     ends = marked.where("learned").count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     n_words, total, distinct = total, total + ends, distinct + (ends > 0)
@@ -362,6 +405,7 @@ def score_documents(documents: DataFrame, training: DataFrame | Column) -> DataF
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, counts, table, contexts = shared.value
         bases = np.log10(counts + 0.5) - scale
+        recent = RecentGrams(table, contexts)
         with np.errstate(divide="ignore"):
             shares = np.log(counts / max(1, n_words))
         for piece in pieces(batches):
@@ -369,10 +413,10 @@ def score_documents(documents: DataFrame, training: DataFrame | Column) -> DataF
             words = list(chain.from_iterable(texts))
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
             text_of = np.repeat(np.arange(len(texts)), sizes)
-            place = np.fromiter((places.get(word, -1) for word in words), np.int64, len(words))
+            place = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
             ends_at = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
             grams = text_grams(byte_grams(b"".join(map(spaced, texts))))
-            chance, missing = table.find(contexts.nodes(grams))
+            chance, missing = recent.find(grams)
             spelled = np.add.reduceat(chance, np.concatenate([[0], ends_at[:-1]])) if words else chance
             missing_in = np.searchsorted(ends_at, missing, "right")
             rare = place < 0

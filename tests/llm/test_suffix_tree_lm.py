@@ -8,6 +8,7 @@ import math
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from tagtrail.llm import suffix_tree_lm
@@ -172,6 +173,37 @@ def test_saved_tables_are_small(spark, corpus):
     assert saved_bytes() - before < 18 * 200_000
 
 
+@pytest.mark.parametrize("bits", [1, 20])
+def test_repeated_grams_are_searched_once(monkeypatch, bits):
+    monkeypatch.setattr(suffix_tree_lm, "RECENT_BITS", bits)
+    searched = []
+
+    class Contexts:
+        def nodes(self, grams):
+            searched.append(len(grams))
+            return grams
+
+    grams = np.array([7, 5, 7, 9, 6, 5], np.int64)
+    table = suffix_tree_lm.GramTable(np.array([5, 6, 7]), np.array([-0.5, -0.6, -0.7]))
+    recent = suffix_tree_lm.RecentGrams(table, Contexts())
+    for _ in range(3):
+        found, lacking = recent.find(grams)
+        assert found.tolist() == [-0.7, -0.5, -0.7, 0, -0.6, -0.5]
+        assert lacking.tolist() == [3]
+    if bits == 20:
+        # Only the gram that the table lacks is searched again.
+        assert searched == [6, 1, 1]
+
+
+def test_words_are_counted_in_one_pass(corpus, monkeypatch):
+    texts = {1: "one Two two", 2: "two three", 3: None, 4: "ONE four"}
+    documents = corpus(texts).selectExpr("text", "doc_id % 2 = 1 or doc_id = 4 as learned").coalesce(1)
+    for limit in (500_000, 1):
+        monkeypatch.setattr(suffix_tree_lm, "COUNTED_WORDS", limit)
+        found = {row.word: row.n for row in suffix_tree_lm.count_words(documents).collect()}
+        assert found == {"one": 2, "two": 2, "three": 0, "four": 1}
+
+
 def test_texts_without_words(corpus):
     documents = corpus({1: None, 2: "", 3: " \n"})
     found = suffix_tree_lm.score_documents(documents, documents.doc_id < 3).collect()
